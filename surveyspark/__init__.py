@@ -14,3 +14,13 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+# Python workers receive this package's UDF and applyInPandas functions by value, so executors
+# need pyspark, numpy and pandas but not an installed copy of the package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -189,3 +189,28 @@ def chi_square_independence(spark, base_dir):
 def effect_sizes(spark, base_dir):
     from ..operators.models import effect_sizes as es
     return es(person_frame(spark, base_dir))
+
+
+def bootstrap_ratio_ci(spark, base_dir, replicates: int = 1000, seed: int = 42):
+    from ..operators.resample import bootstrap_ratio_ci as boot
+    return boot(person_frame(spark, base_dir), replicates=replicates, seed=seed)
+
+
+def inject_missing(spark, base_dir, seed: int = 7):
+    from ..operators.impute import inject_missing as mask
+    return mask(person_frame(spark, base_dir), seed=seed).drop("agep")
+
+
+def impute_chained_pmm(spark, base_dir, seed: int = 11):
+    from ..operators.impute import impute_chained_pmm as pmm, inject_missing as mask
+    return pmm(mask(person_frame(spark, base_dir)), seed=seed)
+
+
+def pooled_imputation_ratio(spark, base_dir):
+    from ..operators.impute import pooled_imputation_ratio as pooled
+    return pooled(impute_chained_pmm(spark, base_dir))
+
+
+def matched_ratio(spark, base_dir, seed: int = 5):
+    from ..operators.match import matched_ratio as match
+    return match(person_frame(spark, base_dir, ["occp"]), seed=seed)

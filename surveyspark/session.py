@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # single-machine session: a fresh local folder is shared by every task
+        d = tempfile.mkdtemp(prefix="surveyspark-")
+        spark.conf.set(CHECKPOINT_CONF, d)
     if not d:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: configure a shared folder (HDFS/S3/NFS) for "
