@@ -26,6 +26,8 @@ FRAME_INPUTS = ["year", "state", "puma", "agep", "rac1p", "hisp", "schl", "mar",
                 "np", "hincp"]
 AGE_BREAKS = [0, 25, 35, 45, 55, 65]
 TIE_BREAK = ["serialno", "sporder"]
+# survey years are four-digit calendar years: an upper bound on distinct year values
+MAX_YEARS = 1000
 
 
 def recode_persons(persons: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def build_analysis_frame(persons: DataFrame, extra: Sequence[str] = (), keep_ran
     base = eligible(recode_persons(persons))
     ranked = rank_within(base, ["year"], ["per_capita_income", *TIE_BREAK],
                          tiles={"income_decile": 10, "income_quintile": 5},
-                         rank_col="_rank" if keep_rank else None, count_col="_n" if keep_rank else None)
+                         rank_col="_rank" if keep_rank else None, count_col="_n" if keep_rank else None,
+                         max_groups=MAX_YEARS)
     cols = FRAME_COLUMNS + [c for c in extra if c not in FRAME_COLUMNS]
     if keep_rank:
         cols += ["_rank", "_n"]
@@ -72,13 +75,17 @@ def build_analysis_frame(persons: DataFrame, extra: Sequence[str] = (), keep_ran
 
 
 def add_deciles(df: DataFrame, value: str, partition: Sequence[str] = ("year",),
-                decile_col: str = "decile", quintile_col: str | None = None) -> DataFrame:
-    """Re-rank ``value`` into deciles (and optionally quintiles) within ``partition``."""
+                decile_col: str = "decile", quintile_col: str | None = None,
+                groups_per_year: int = 1) -> DataFrame:
+    """Re-rank ``value`` into deciles (and optionally quintiles) within ``partition``.
+
+    ``groups_per_year`` bounds how many ``partition`` values share one year.
+    """
     tiles = {decile_col: 10}
     if quintile_col:
         tiles[quintile_col] = 5
     return rank_within(df, list(partition), [value, *TIE_BREAK], tiles=tiles,
-                       rank_col=None, count_col=None)
+                       rank_col=None, count_col=None, max_groups=MAX_YEARS * groups_per_year)
 
 
 def level_of(cred: Column, decile: Column, hi: int = 7, lo: int = 4) -> Column:

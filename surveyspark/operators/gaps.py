@@ -25,37 +25,38 @@ from .frame import add_deciles, classify, level_of
 OUTCOME = "per_capita_income"
 
 
-def cell_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUTCOME,
-                 min_cell: int | str | None = None) -> DataFrame:
-    """(keys, group_label, level) -> n, median outcome; cells under ``min_cell`` rows dropped.
+def group_level_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUTCOME,
+                        min_cell: int | str | None = None) -> DataFrame:
+    """(keys, group_label) -> n and median outcome of its high and low rows, in one conditional
+    aggregation; a level with fewer than ``min_cell`` rows counts as absent.
 
     ``min_cell`` is a constant or the name of a column constant within each key.
     """
-    aggs = [F.count(F.lit(1)).alias("n"), median(outcome).alias("med")]
+    hi, lo = F.col("level") == "high", F.col("level") == "low"
+    aggs = [F.count(F.when(hi, True)).alias("n_h"), F.count(F.when(lo, True)).alias("n_l"),
+            median(F.when(hi, F.col(outcome))).alias("mh"), median(F.when(lo, F.col(outcome))).alias("ml")]
     if isinstance(min_cell, str):
         aggs.append(F.first(min_cell).alias("_min_cell"))
-    cells = rows.groupBy(*keys, "group_label", "level").agg(*aggs)
-    if isinstance(min_cell, str):
-        cells = cells.where(F.col("n") >= F.col("_min_cell")).drop("_min_cell")
-    elif min_cell:
-        cells = cells.where(F.col("n") >= min_cell)
-    return cells
-
-
-def ratio_from_cells(cells: DataFrame, keys: Sequence[str], min_high_groups: int = 0) -> DataFrame:
-    """Collapse a (keys, group, level) cell table into the ratio per key."""
-    per_group = cells.groupBy(*keys, "group_label").agg(
-        F.max(F.when(F.col("level") == "high", F.col("med"))).alias("med_high"),
-        F.max(F.when(F.col("level") == "low", F.col("med"))).alias("med_low"),
-        F.sum(F.when(F.col("level") == "high", F.col("n"))).alias("n_high"),
-        F.sum(F.when(F.col("level") == "low", F.col("n"))).alias("n_low"))
-    gap = F.col("med_high") - F.col("med_low")
+    g = rows.groupBy(*keys, "group_label").agg(*aggs)
+    if min_cell is None:
+        return g
+    m = F.col("_min_cell") if isinstance(min_cell, str) else F.lit(int(min_cell))
+    keep_h, keep_l = F.col("n_h") >= m, F.col("n_l") >= m
+    g = g.select(*keys, "group_label", F.when(keep_h, F.col("n_h")).otherwise(F.lit(0)).alias("n_h"),
+                 F.when(keep_l, F.col("n_l")).otherwise(F.lit(0)).alias("n_l"),
+                 F.when(keep_h, F.col("mh")).alias("mh"), F.when(keep_l, F.col("ml")).alias("ml"))
+    return g
+
+
+def ratio_from_groups(per_group: DataFrame, keys: Sequence[str], min_high_groups: int = 0) -> DataFrame:
+    """Collapse per-(key, group) high/low medians into the ratio per key."""
+    gap = F.col("mh") - F.col("ml")
     out = per_group.groupBy(*keys).agg(
-        F.coalesce(F.sum("n_high"), F.lit(0)).cast("long").alias("n_high"),
-        F.coalesce(F.sum("n_low"), F.lit(0)).cast("long").alias("n_low"),
-        F.count("med_high").cast("int").alias("groups_high"),
+        F.coalesce(F.sum("n_h"), F.lit(0)).cast("long").alias("n_high"),
+        F.coalesce(F.sum("n_l"), F.lit(0)).cast("long").alias("n_low"),
+        F.count("mh").cast("int").alias("groups_high"),
         F.count(gap).cast("int").alias("groups_paired"),
-        (F.max("med_high") - F.min("med_high")).alias("between_range"),
+        (F.max("mh") - F.min("mh")).alias("between_range"),
         F.avg(gap).alias("avg_within_gap"))
     ok = (F.col("between_range") != 0) & (F.col("groups_paired") > 0)
     if min_high_groups:
@@ -63,9 +64,19 @@ def ratio_from_cells(cells: DataFrame, keys: Sequence[str], min_high_groups: int
     return out.withColumn("ratio", F.when(ok, F.col("avg_within_gap") / F.col("between_range")))
 
 
+def ratio_from_cells(cells: DataFrame, keys: Sequence[str], min_high_groups: int = 0) -> DataFrame:
+    """Same collapse from a (keys, group_label, level, n, med) cell table."""
+    per_group = cells.groupBy(*keys, "group_label").agg(
+        F.max(F.when(F.col("level") == "high", F.col("med"))).alias("mh"),
+        F.max(F.when(F.col("level") == "low", F.col("med"))).alias("ml"),
+        F.sum(F.when(F.col("level") == "high", F.col("n"))).alias("n_h"),
+        F.sum(F.when(F.col("level") == "low", F.col("n"))).alias("n_l"))
+    return ratio_from_groups(per_group, keys, min_high_groups)
+
+
 def gap_ratio(rows: DataFrame, keys: Sequence[str], outcome: str = OUTCOME,
               min_cell: int | str | None = None, min_high_groups: int = 0) -> DataFrame:
-    return ratio_from_cells(cell_medians(rows, keys, outcome, min_cell), keys, min_high_groups)
+    return ratio_from_groups(group_level_medians(rows, keys, outcome, min_cell), keys, min_high_groups)
 
 
 def core_strength(ratio: Column) -> Column:
@@ -147,9 +158,8 @@ def robustness_scoreboard(frame: DataFrame) -> DataFrame:
     a = adjacent_segment_ratio(frame).select("year", F.col("segment_pair").alias("scenario"), "ratio")
     s = subpopulation_ratio(frame).select("year", F.col("subpopulation").alias("scenario"), "ratio")
     ratios = t.unionByName(a).unionByName(s)
-    spark = frame.sparkSession
-    scen = spark.createDataFrame([(x,) for x in SCENARIOS], "scenario string")
-    grid = frame.select("year").distinct().crossJoin(F.broadcast(scen))
+    grid = frame.select("year").distinct() \
+        .withColumn("scenario", F.explode(F.array(*[F.lit(x) for x in SCENARIOS])))
     out = grid.join(ratios, ["year", "scenario"], "left") \
         .withColumn("score", F.coalesce(F.col("ratio"), F.lit(0.0)))
     out = out.withColumn("supports", F.col("score") > 1.5)
@@ -227,10 +237,10 @@ def trim_sweep(ranked_frame: DataFrame, levels: Sequence[int] = TRIM_LEVELS) ->
     from .ranking import value_at_ranks
     probs = sorted({round((1 - k / 100) / 2, 6) for k in levels} | {round(1 - (1 - k / 100) / 2, 6) for k in levels})
     qs = value_at_ranks(ranked_frame, ["year"], OUTCOME, probs)
-    spark = ranked_frame.sparkSession
-    lv = spark.createDataFrame([(int(k), round((1 - k / 100) / 2, 6), round(1 - (1 - k / 100) / 2, 6))
-                                for k in levels], "keep_pct int, p_lo double, p_hi double")
-    bounds = lv.crossJoin(qs.select("year").distinct()) \
+    lv = F.inline(F.array(*[F.struct(F.lit(int(k)).alias("keep_pct"),
+                                     F.lit(round((1 - k / 100) / 2, 6)).alias("p_lo"),
+                                     F.lit(round(1 - (1 - k / 100) / 2, 6)).alias("p_hi")) for k in levels]))
+    bounds = qs.select("year").distinct().select("year", lv) \
         .join(qs.select("year", F.col("p").alias("p_lo"), F.col("q").alias("lo")), ["year", "p_lo"]) \
         .join(qs.select("year", F.col("p").alias("p_hi"), F.col("q").alias("hi")), ["year", "p_hi"]) \
         .select("year", "keep_pct", "lo", "hi")
@@ -238,7 +248,8 @@ def trim_sweep(ranked_frame: DataFrame, levels: Sequence[int] = TRIM_LEVELS) ->
     kept = ranked_frame.drop("_rank", "_n", "income_decile", "income_quintile") \
         .join(F.broadcast(bounds), "year") \
         .where((F.col(OUTCOME) >= F.col("lo")) & (F.col(OUTCOME) <= F.col("hi")))
-    kept = add_deciles(kept, OUTCOME, ["year", "keep_pct"], decile_col="income_decile")
+    kept = add_deciles(kept, OUTCOME, ["year", "keep_pct"], decile_col="income_decile",
+                       groups_per_year=len(levels))
     n_kept = kept.groupBy("year", "keep_pct").agg(F.count(F.lit(1)).alias("n_kept"))
     r = gap_ratio(classify(kept), ["year", "keep_pct"])
     out = bounds.join(n_kept, ["year", "keep_pct"], "left").join(r, ["year", "keep_pct"], "left")
@@ -266,11 +277,12 @@ def ratio_per_sector(frame: DataFrame, min_rows: int = 100) -> DataFrame:
     """Ratio inside each industry sector with deciles formed within the sector."""
     from ..functions.recode import industry_sector
     from .ranking import rank_within
-    from .frame import TIE_BREAK
+    from .frame import MAX_YEARS, TIE_BREAK
     rows = frame.where(F.col("indp").isNotNull()).withColumn("sector", industry_sector("indp", None)) \
         .drop("income_decile", "income_quintile")
+    # a sector is one character of the code: at most 256 per year
     ranked = rank_within(rows, ["year", "sector"], [OUTCOME, *TIE_BREAK], tiles={"income_decile": 10},
-                         rank_col=None, count_col="n")
+                         rank_col=None, count_col="n", max_groups=MAX_YEARS * 256)
     ranked = ranked.where(F.col("n") >= min_rows)
     sizes = ranked.groupBy("year", "sector").agg(F.max("n").alias("n"))
     r = gap_ratio(classify(ranked), ["year", "sector"])

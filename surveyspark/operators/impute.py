@@ -26,9 +26,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frame import TIE_BREAK, classify
+from .frame import MAX_YEARS, TIE_BREAK, classify
 from .gaps import gap_ratio
 from .ranking import rank_within
+from ..session import scratch_path
 from .resample import hash_uniform
 
 
@@ -94,7 +95,7 @@ def _fit_and_draw(seed: int, salt: int):
 
 
 def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed: int, salt: int,
-             donors: int = 5) -> DataFrame:
+             donors: int = 5, copies: int = 5) -> DataFrame:
     """Replace ``filled`` for rows whose ``target`` is NULL by a PMM donor value."""
     keys = ["year", "imputation"]
     obs = rows.where(F.col(target).isNotNull())
@@ -111,9 +112,10 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
         .otherwise(F.col("d0") + F.col("d1") * a + F.col("d2") * b)
     scored = scored.withColumn("_pred", F.coalesce(pred, F.lit(0.0))).drop("b0", "b1", "b2", "d0", "d1", "d2")
     order = ["_pred", *TIE_BREAK]
-    all_r = rank_within(scored, keys, order, rank_col="_r_all", count_col=None)
-    o_r = rank_within(all_r.where(is_obs), keys, order, rank_col="_r_obs", count_col="_n_obs")
-    m_r = rank_within(all_r.where(~is_obs), keys, order, rank_col="_r_mis", count_col=None)
+    bound = MAX_YEARS * copies
+    all_r = rank_within(scored, keys, order, rank_col="_r_all", count_col=None, max_groups=bound)
+    o_r = rank_within(all_r.where(is_obs), keys, order, rank_col="_r_obs", count_col="_n_obs", max_groups=bound)
+    m_r = rank_within(all_r.where(~is_obs), keys, order, rank_col="_r_mis", count_col=None, max_groups=bound)
     n_obs = o_r.groupBy(*keys).agg(F.max("_n_obs").alias("_n_obs"))
     u = hash_uniform(seed, F.lit(salt), "imputation", *TIE_BREAK)
     below = F.col("_r_all") - F.col("_r_mis")
@@ -124,7 +126,10 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
     filled_missing = missing.join(donor_vals, [*keys, "_at"], "left") \
         .withColumn(filled, F.col("_donor")).drop("_donor", "_at", "_n_obs", "_r_mis", "_r_all", "_pred")
     kept = o_r.withColumn(filled, F.col(target)).drop("_r_obs", "_n_obs", "_r_all", "_pred")
-    return kept.unionByName(filled_missing).checkpoint(eager=True)
+    out = kept.unionByName(filled_missing)
+    path = scratch_path(rows.sparkSession, "pmm-step")
+    out.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def impute_chained_pmm(masked: DataFrame, m: int = 5, iterations: int = 2, donors: int = 5,
@@ -139,8 +144,8 @@ def impute_chained_pmm(masked: DataFrame, m: int = 5, iterations: int = 2, donor
         "income_filled": F.coalesce(F.col("income_masked"), F.col("_mi")),
         "degree_filled": F.coalesce(F.col("degree_masked").cast("double"), F.round("_md"))}).drop("_mi", "_md")
     for it in range(iterations):
-        rows = pmm_step(rows, "income_masked", "income_filled", "agep", "degree_filled", seed, 2 * it, donors)
-        rows = pmm_step(rows, "degree_masked", "degree_filled", "agep", "income_filled", seed, 2 * it + 1, donors)
+        rows = pmm_step(rows, "income_masked", "income_filled", "agep", "degree_filled", seed, 2 * it, donors, m)
+        rows = pmm_step(rows, "degree_masked", "degree_filled", "agep", "income_filled", seed, 2 * it + 1, donors, m)
     return rows.select("imputation", "serialno", "sporder", "year", "group_label", "agep", "income_masked",
                        "degree_masked", "income_filled", F.col("degree_filled").cast("int").alias("degree_filled"),
                        F.col("income_masked").isNull().alias("income_imputed"),
@@ -153,7 +158,7 @@ def pooled_imputation_ratio(completed: DataFrame, threshold: float = 1.5) -> Dat
                          F.col("income_filled").alias("per_capita_income"),
                          F.col("degree_filled").alias("has_bachelors"))
     r = rank_within(r, ["year", "imputation"], ["per_capita_income", *TIE_BREAK], tiles={"income_decile": 10},
-                    rank_col=None, count_col=None)
+                    rank_col=None, count_col=None, max_groups=MAX_YEARS * 100)
     per_copy = gap_ratio(classify(r), ["year", "imputation"])
     return per_copy.groupBy("year").agg(
         F.count(F.lit(1)).cast("int").alias("imputations"), F.avg("ratio").alias("mean_ratio"),

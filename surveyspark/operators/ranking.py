@@ -6,11 +6,13 @@ billions of rows that does not scale. Here instead:
 
 1. ``repartitionByRange`` on (group..., order...) - Spark samples the composite key, so even a
    value shared by a third of the rows is split across partitions by the tie-break columns;
-2. ``sortWithinPartitions`` on the same key and a reliable ``checkpoint`` (partition layout and
-   row order become fixed, and lineage is cut);
-3. ``monotonically_increasing_id`` then encodes (partition index, position in partition);
+2. ``sortWithinPartitions`` on the same key, and in the same task ``monotonically_increasing_id``
+   records (partition index, position in partition) as stored columns;
+3. the rows are written once as a table in the shared folder (``spark.checkpoint.dir``): this
+   cuts the lineage, survives executor loss, and makes the ids plain data, so re-reading the
+   table with any file split layout gives the same answer;
 4. a tiny table of row counts per (partition, group) gives each partition's offset inside its
-   group; it has at most ``partitions + groups`` rows and is broadcast after its size is checked;
+   group; it has at most ``partitions + groups`` rows and is broadcast (its size is checked);
 5. global 0-based rank = offset + position - first position of the group in the partition, and
    the ntile bucket follows from rank and the group's row count exactly like SQL ``NTILE``
    (earlier buckets take the extra rows).
@@ -26,11 +28,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import scratch_path
 
 _POS_MASK = (1 << 33) - 1
-# the per-(partition, group) count table is broadcast only below this many rows
-MAX_BROADCAST_OFFSETS = 200_000
+# the per-(partition, group) offsets table is broadcast only below this many rows
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def _file_count(spark, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getFileCount())
 
 
 def ntile_bucket(rank0: Column, n: Column, k: int) -> Column:
@@ -44,13 +53,14 @@ def ntile_bucket(rank0: Column, n: Column, k: int) -> Column:
 
 def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str | Column],
                 tiles: Mapping[str, int] | None = None, rank_col: str | None = "_rank",
-                count_col: str | None = "_n", num_partitions: int | None = None) -> DataFrame:
+                count_col: str | None = "_n", num_partitions: int | None = None,
+                max_groups: int | None = None) -> DataFrame:
     """Add exact per-group 0-based rank, group size and NTILE columns.
 
-    ``order_cols`` may be names or ascending/descending Column sort expressions.
+    ``order_cols`` may be names or ascending/descending Column sort expressions. ``max_groups``
+    is an upper bound on the number of distinct ``partition_cols`` values, when known.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     tiles = dict(tiles or {})
     part = list(partition_cols)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -62,19 +72,23 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     sort_key = [F.col(c) for c in part] + order_exprs
     ranged = valid.repartitionByRange(num_partitions, *sort_key) if num_partitions \
         else valid.repartitionByRange(*sort_key)
-    ranged = ranged.sortWithinPartitions(*sort_key).checkpoint(eager=True)
-
-    ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id())
+    path = scratch_path(spark, "ranked")
+    ranged.write.parquet(path)
+    ids = spark.read.parquet(path)
     ids = ids.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))).drop("_mid")
-    stats = ids.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_cnt"),
-                                            F.min("_pos").alias("_first"))
+    stats = ids.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     grp = Window.partitionBy(*part) if part else Window.partitionBy()
     stats = stats.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(grp.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))) \
-        .withColumn("_grp_n", F.sum("_cnt").over(grp)).drop("_cnt").cache()
-    small = stats.count() <= MAX_BROADCAST_OFFSETS
+        .withColumn("_grp_n", F.sum("_cnt").over(grp)).drop("_cnt")
+    # the offsets table has one row per (partition, group) pair: at most files + groups - 1 rows.
+    # With a caller-stated bound on the number of groups it is broadcast; otherwise AQE picks the
+    # join from the measured size at run time.
+    n_files = _file_count(spark, path)
+    small = max_groups is not None and n_files + max_groups <= MAX_BROADCAST_ROWS
     right = F.broadcast(stats) if small else stats
     cond = [ids["_pid"] == right["_pid"]] + [ids[c].eqNullSafe(right[c]) for c in part]
     joined = ids.join(right, cond, "inner").select(
@@ -111,8 +125,8 @@ def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col:
     """
     part = list(partition_cols)
     sizes = ranked.groupBy(*part).agg(F.max(count_col).alias("_n"))
-    ps = ranked.sparkSession.createDataFrame([(float(p),) for p in probs], [prob_col])
-    pos = sizes.crossJoin(F.broadcast(ps)).withColumn("_h", (F.col("_n") - 1) * F.col(prob_col)) \
+    pos = sizes.withColumn(prob_col, F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
+        .withColumn("_h", (F.col("_n") - 1) * F.col(prob_col)) \
         .withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
     need = pos.select(*part, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_at"))
     vals = ranked.select(*part, F.col(rank_col).alias("_at"), F.col(value_col).alias("_v")) \
