@@ -134,14 +134,15 @@ def adjacent_segment_ratio(frame: DataFrame, pairs=SEGMENT_PAIRS) -> DataFrame:
                       .alias("ratio"))
 
 
-# subpopulation name -> predicate on frame columns
-SUBPOPULATIONS = [("childless", F.col("children_at_home") == 0),
-                  ("never_married", F.col("never_married") == 1)]
+# subpopulation name, frame column, value that selects it
+SUBPOPULATIONS = [("childless", "children_at_home", 0),
+                  ("never_married", "never_married", 1)]
 
 
 def subpopulation_ratio(frame: DataFrame, subpops=SUBPOPULATIONS, min_cell: int = 3) -> DataFrame:
     rows = classify(frame)
-    tags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in subpops]), lambda x: x.isNotNull())
+    tags = F.filter(F.array(*[F.when(F.col(c) == v, F.lit(name)) for name, c, v in subpops]),
+                    lambda x: x.isNotNull())
     rows = rows.select("year", "group_label", "level", OUTCOME, F.explode(tags).alias("subpopulation"))
     r = gap_ratio(rows, ["year", "subpopulation"], min_cell=min_cell)
     return r.select("year", "subpopulation", (F.col("n_high") + F.col("n_low")).alias("n"),

@@ -80,7 +80,7 @@ def effect_sizes(frame: DataFrame) -> DataFrame:
     rows = classify(frame)
     high = rows.where(F.col("level") == "high")
     eta = anova_sums(high, ["year"], "group_label", OUTCOME).select(
-        "year", (F.col("ss_between") / (F.col("ss_between") + F.col("ss_within"))).alias("eta_squared"))
+        "year", F.try_divide(F.col("ss_between"), F.col("ss_between") + F.col("ss_within")).alias("eta_squared"))
     st = rows.groupBy("year", "group_label").agg(
         F.count(F.when(F.col("level") == "high", True)).alias("n_high"),
         F.count(F.when(F.col("level") == "low", True)).alias("n_low"),
