@@ -28,7 +28,8 @@ OUTCOME = "per_capita_income"
 def group_level_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUTCOME,
                         min_cell: int | str | None = None) -> DataFrame:
     """(keys, group_label) -> n and median outcome of its high and low rows, in one conditional
-    aggregation; a level with fewer than ``min_cell`` rows counts as absent.
+    aggregation; a level with fewer than ``min_cell`` rows counts as absent, and a group with
+    neither level kept is dropped.
 
     ``min_cell`` is a constant or the name of a column constant within each key.
     """
@@ -42,6 +43,8 @@ def group_level_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUT
         return g
     m = F.col("_min_cell") if isinstance(min_cell, str) else F.lit(int(min_cell))
     keep_h, keep_l = F.col("n_h") >= m, F.col("n_l") >= m
+    # a group with no kept cell is gone, and a key with no kept cell has no row
+    g = g.where(keep_h | keep_l)
     g = g.select(*keys, "group_label", F.when(keep_h, F.col("n_h")).otherwise(F.lit(0)).alias("n_h"),
                  F.when(keep_l, F.col("n_l")).otherwise(F.lit(0)).alias("n_l"),
                  F.when(keep_h, F.col("mh")).alias("mh"), F.when(keep_l, F.col("ml")).alias("ml"))
