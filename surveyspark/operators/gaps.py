@@ -18,37 +18,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.semantics import band_by_thresholds, first_match, median
+from ..functions.semantics import band_by_thresholds, first_match
 from ..functions.recode import education_pathway, generation_cohort
 from .frame import add_deciles, classify, level_of
+from .ranking import exact_medians, value_at_ranks
 
 OUTCOME = "per_capita_income"
 
 
 def group_level_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUTCOME,
                         min_cell: int | str | None = None) -> DataFrame:
-    """(keys, group_label) -> n and median outcome of its high and low rows, in one conditional
-    aggregation; a level with fewer than ``min_cell`` rows counts as absent, and a group with
-    neither level kept is dropped.
+    """(keys, group_label) -> n and median outcome of its high and low rows; a level with fewer
+    than ``min_cell`` rows counts as absent, and a group with neither level kept is dropped.
 
-    ``min_cell`` is a constant or the name of a column constant within each key.
+    ``min_cell`` is a constant or the name of a column constant within each key. The medians
+    are exact cell medians from ``exact_medians`` (a size-checked aggregation); the cell table
+    has one row per (key, group, level), so folding it per group is a small aggregation.
     """
+    keys = list(keys)
+    extra = [min_cell] if isinstance(min_cell, str) else []
+    cells = exact_medians(rows.where(F.col("level").isin("high", "low")),
+                          [*keys, *extra, "group_label", "level"], outcome)
     hi, lo = F.col("level") == "high", F.col("level") == "low"
-    aggs = [F.count(F.when(hi, True)).alias("n_h"), F.count(F.when(lo, True)).alias("n_l"),
-            median(F.when(hi, F.col(outcome))).alias("mh"), median(F.when(lo, F.col(outcome))).alias("ml")]
-    if isinstance(min_cell, str):
+    aggs = [F.sum(F.when(hi, F.col("n"))).alias("n_h"), F.sum(F.when(lo, F.col("n"))).alias("n_l"),
+            F.max(F.when(hi, F.col("med"))).alias("mh"), F.max(F.when(lo, F.col("med"))).alias("ml")]
+    if extra:
         aggs.append(F.first(min_cell).alias("_min_cell"))
-    g = rows.groupBy(*keys, "group_label").agg(*aggs)
+    g = cells.groupBy(*keys, "group_label").agg(*aggs) \
+        .withColumns({"n_h": F.coalesce("n_h", F.lit(0)), "n_l": F.coalesce("n_l", F.lit(0))})
     if min_cell is None:
-        return g
-    m = F.col("_min_cell") if isinstance(min_cell, str) else F.lit(int(min_cell))
+        return g.select(*keys, "group_label", "n_h", "n_l", "mh", "ml")
+    m = F.col("_min_cell") if extra else F.lit(int(min_cell))
     keep_h, keep_l = F.col("n_h") >= m, F.col("n_l") >= m
     # a group with no kept cell is gone, and a key with no kept cell has no row
     g = g.where(keep_h | keep_l)
-    g = g.select(*keys, "group_label", F.when(keep_h, F.col("n_h")).otherwise(F.lit(0)).alias("n_h"),
-                 F.when(keep_l, F.col("n_l")).otherwise(F.lit(0)).alias("n_l"),
-                 F.when(keep_h, F.col("mh")).alias("mh"), F.when(keep_l, F.col("ml")).alias("ml"))
-    return g
+    return g.select(*keys, "group_label", F.when(keep_h, F.col("n_h")).otherwise(F.lit(0)).alias("n_h"),
+                    F.when(keep_l, F.col("n_l")).otherwise(F.lit(0)).alias("n_l"),
+                    F.when(keep_h, F.col("mh")).alias("mh"), F.when(keep_l, F.col("ml")).alias("ml"))
 
 
 def ratio_from_groups(per_group: DataFrame, keys: Sequence[str], min_high_groups: int = 0) -> DataFrame:
@@ -122,7 +128,7 @@ def adjacent_segment_ratio(frame: DataFrame, pairs=SEGMENT_PAIRS) -> DataFrame:
     rows = frame.where(F.col("agep").between(30, 50)) \
         .select("year", "group_label", OUTCOME, pair.alias("segment_pair"), side.alias("side")) \
         .where(F.col("segment_pair").isNotNull())
-    cells = rows.groupBy("year", "segment_pair", "group_label", "side").agg(median(OUTCOME).alias("med"))
+    cells = exact_medians(rows, ["year", "segment_pair", "group_label", "side"], OUTCOME)
     per_group = cells.groupBy("year", "segment_pair", "group_label").agg(
         F.max(F.when(F.col("side") == "lower", F.col("med"))).alias("m_lo"),
         F.max(F.when(F.col("side") == "upper", F.col("med"))).alias("m_hi"))
@@ -238,7 +244,6 @@ def trim_sweep(ranked_frame: DataFrame, levels: Sequence[int] = TRIM_LEVELS) ->
     ``ranked_frame`` is the frame built with ``keep_rank=True``: trim bounds are exact type-7
     quantiles read off the per-year income rank (no per-year value map).
     """
-    from .ranking import value_at_ranks
     probs = sorted({round((1 - k / 100) / 2, 6) for k in levels} | {round(1 - (1 - k / 100) / 2, 6) for k in levels})
     qs = value_at_ranks(ranked_frame, ["year"], OUTCOME, probs)
     lv = F.inline(F.array(*[F.struct(F.lit(int(k)).alias("keep_pct"),
@@ -265,8 +270,8 @@ def sector_adjusted_ratio(frame: DataFrame) -> DataFrame:
     """Remove industry-sector median differences, re-rank, ratio on the adjusted income."""
     from ..functions.recode import industry_sector
     rows = frame.withColumn("sector", industry_sector("indp", "None"))
-    overall = rows.groupBy("year").agg(median(OUTCOME).alias("overall_median"))
-    sect = rows.groupBy("year", "sector").agg(median(OUTCOME).alias("sector_median"))
+    overall = exact_medians(rows, ["year"], OUTCOME, out="overall_median").drop("n")
+    sect = exact_medians(rows, ["year", "sector"], OUTCOME, out="sector_median").drop("n")
     # per-year and per-(year, sector) medians: small tables bounded by years x sectors
     adj = rows.join(F.broadcast(overall), "year").join(F.broadcast(sect), ["year", "sector"]) \
         .withColumn("adjusted", F.col(OUTCOME) - (F.col("sector_median") - F.col("overall_median")))

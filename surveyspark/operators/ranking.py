@@ -120,8 +120,8 @@ def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col:
     """Exact type-7 quantiles (linear interpolation at 0-based position (n-1)p) per group, read
     off a frame ranked by ``value_col`` - no per-group value map is built.
 
-    Only the 2 rows around each requested position are touched: the positions form a small
-    table (groups x probs) broadcast against the ranked rows.
+    Only the 2 rows around each requested position are touched: the positions form a table of
+    groups x probs rows that the ranked rows are semi-joined with.
     """
     part = list(partition_cols)
     sizes = ranked.groupBy(*part).agg(F.max(count_col).alias("_n"))
@@ -129,11 +129,52 @@ def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col:
         .withColumn("_h", (F.col("_n") - 1) * F.col(prob_col)) \
         .withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
     need = pos.select(*part, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_at"))
-    vals = ranked.select(*part, F.col(rank_col).alias("_at"), F.col(value_col).alias("_v")) \
-        .join(F.broadcast(need.distinct()), [*part, "_at"], "left_semi")
-    lo = vals.select(*part, F.col("_at").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = vals.select(*part, F.col("_at").alias("_hi"), F.col("_v").alias("_vhi"))
-    res = pos.join(lo, [*part, "_lo"], "left").join(hi, [*part, "_hi"], "left")
+    need = need.distinct()
+    # one row per (group, position) wanted: AQE broadcasts it when it is small, and the
+    # semi-join key includes the position, so a large group spreads over many tasks
+    vals = ranked.select(*part, F.col(rank_col).alias("_at"), F.col(value_col).alias("_v"))
+    vals = vals.join(need, [vals[c].eqNullSafe(need[c]) for c in part] + [vals["_at"] == need["_at"]],
+                     "left_semi")
+    lo = vals.select(*[F.col(c).alias(f"_lo_{c}") for c in part], F.col("_at").alias("_lo"),
+                     F.col("_v").alias("_vlo"))
+    hi = vals.select(*[F.col(c).alias(f"_hi_{c}") for c in part], F.col("_at").alias("_hi"),
+                     F.col("_v").alias("_vhi"))
+    res = pos.join(lo, [pos[c].eqNullSafe(lo[f"_lo_{c}"]) for c in part] + [pos["_lo"] == lo["_lo"]], "left") \
+        .drop(lo["_lo"])
+    res = res.join(hi, [res[c].eqNullSafe(hi[f"_hi_{c}"]) for c in part] + [res["_hi"] == hi["_hi"]], "left") \
+        .drop(hi["_hi"])
     return res.select(*part, prob_col,
                       (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
                       .alias(out_col))
+
+
+# a median cell with at most this many rows uses Spark's exact ``median`` aggregate, whose buffer
+# holds the cell's distinct values in one task; larger cells are ranked across the cluster
+MEDIAN_BUFFER_ROWS = 2_000_000
+MEDIAN_BUFFER_CONF = "surveyspark.median.maxBufferRows"
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out: str = "med",
+                  count_col: str = "n", max_buffer_rows: int | None = None) -> DataFrame:
+    """(keys, n, med) per key: ``n`` rows and the exact median of the non-NULL values (mean of
+    the middle two for an even count; NULL when every value is NULL).
+
+    The largest cell is measured first (one aggregation over the input). When it fits the
+    buffer bound the medians are one grouped aggregation; otherwise every cell is ranked with
+    the distributed rank of ``rank_within`` and the middle values are read off their positions,
+    so no cell is ever gathered into one task.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    bound = max_buffer_rows or int(spark.conf.get(MEDIAN_BUFFER_CONF, str(MEDIAN_BUFFER_ROWS)))
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.select(*keys, v.alias("_v"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    largest = sizes.agg(F.max(count_col)).first()[0]
+    if largest is None or largest <= bound:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col), F.median("_v").alias(out))
+    ranked = rank_within(rows.where(F.col("_v").isNotNull()), keys, ["_v"], rank_col="_rank",
+                         count_col="_n")
+    meds = value_at_ranks(ranked, keys, "_v", [0.5], out_col=out).drop("p")
+    return sizes.join(meds, [sizes[k].eqNullSafe(meds[k]) for k in keys], "left") \
+        .select(*[sizes[k] for k in keys], sizes[count_col], meds[out])
