@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.recode import group_label, is_owner, poverty_band
-from ..functions.semantics import median, to_int
+from ..functions.semantics import to_int
+from .ranking import MedianOf, agg_with_medians
 
 COMPLIANCE_INPUTS = ["year", "agep", "schl", "msp", "fer", "esr", "wkhp", "rac1p", "hisp", "povpip",
                      "pincp", "ten"]
@@ -42,18 +43,18 @@ def adult_compliance(persons: DataFrame) -> DataFrame:
 
 
 def compliance_by_demographics(persons: DataFrame, min_cell: int = 30) -> DataFrame:
-    out = adult_compliance(persons).groupBy("year", "group_label", "poverty_band").agg(
-        F.count(F.lit(1)).alias("n"), F.count("total").alias("scored"),
-        median("total").alias("median_total"),
+    out = agg_with_medians(
+        adult_compliance(persons), ["year", "group_label", "poverty_band"],
+        F.count(F.lit(1)).alias("n"), F.count("total").alias("scored"), MedianOf("total", "median_total"),
         (F.count(F.when(F.col("category").startswith("High"), True)) * 100.0 / F.count(F.lit(1))).alias("pct_high"))
     return out.where(F.col("n") >= min_cell)
 
 
 def composite_success(persons: DataFrame) -> DataFrame:
     rows = adult_compliance(persons).where(F.col("category") == HIGH_BAND)
-    out = rows.groupBy("year", "group_label", "poverty_band").agg(
-        F.count(F.lit(1)).alias("n"), median("pincp").alias("median_income"),
-        F.percentile("pincp", 0.75).alias("p75_income"),
+    out = agg_with_medians(
+        rows, ["year", "group_label", "poverty_band"],
+        F.count(F.lit(1)).alias("n"), MedianOf("pincp", "median_income"), MedianOf("pincp", "p75_income", 0.75),
         (F.avg(F.when(to_int("schl") >= 21, 1.0).otherwise(0.0)) * 100.0).alias("pct_bachelor"),
         (F.avg(is_owner("ten").cast("double")) * 100.0).alias("pct_homeowner"))
     bonus = F.when(F.col("median_income") > 50000, 30.0).otherwise(0.0)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.recode import (FIELD_BASELINE, GROUP_LABELS, STEM_FIELDS, adequacy_band,
                                 degree_field, immigrant_generation, is_owner, language_band,
                                 occupation_group, property_value_band, work_intensity)
-from ..functions.semantics import median, rate_pct
+from ..functions.semantics import rate_pct
 from .frame import classify
+from .ranking import MedianOf, agg_with_medians
 
 OUTCOME = "per_capita_income"
 
@@ -25,8 +26,8 @@ def _share_of_parent(cells: DataFrame, parent: list[str], n_col: str = "n", out:
 
 
 def group_profile(frame: DataFrame) -> DataFrame:
-    return frame.groupBy("year", "group_label").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("median_income"),
+    return agg_with_medians(
+        frame, ["year", "group_label"], F.count(F.lit(1)).alias("n"), MedianOf(OUTCOME, "median_income"),
         F.avg(OUTCOME).alias("mean_income"), rate_pct("has_bachelors").alias("pct_bachelors"),
         rate_pct("has_graduate").alias("pct_graduate"), rate_pct("is_married").alias("pct_married"),
         rate_pct("full_time").alias("pct_full_time"), rate_pct("children_at_home").alias("pct_children"))
@@ -47,8 +48,9 @@ def high_achievers(frame: DataFrame) -> DataFrame:
 
 
 def high_achiever_comparison(frame: DataFrame) -> DataFrame:
-    cells = high_achievers(frame).groupBy("year", "group_label").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("median_income"),
+    cells = agg_with_medians(
+        high_achievers(frame), ["year", "group_label"],
+        F.count(F.lit(1)).alias("n"), MedianOf(OUTCOME, "median_income"),
         F.avg(OUTCOME).alias("mean_income"), rate_pct("has_graduate").alias("pct_graduate"),
         rate_pct("is_married").alias("pct_married"), rate_pct("full_time").alias("pct_full_time"),
         rate_pct("children_at_home").alias("pct_children"))
@@ -82,8 +84,9 @@ def _degree_holders(frame: DataFrame) -> DataFrame:
 
 
 def degree_field_premium(frame: DataFrame, min_cell: int = 10) -> DataFrame:
-    cells = _degree_holders(frame).groupBy("year", "group_label", "field").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("median_income")).where(F.col("n") >= min_cell)
+    cells = agg_with_medians(
+        _degree_holders(frame), ["year", "group_label", "field"], F.count(F.lit(1)).alias("n"),
+        MedianOf(OUTCOME, "median_income")).where(F.col("n") >= min_cell)
     base = cells.where(F.col("field") == FIELD_BASELINE) \
         .select("year", "group_label", F.col("median_income").alias("baseline"))
     out = cells.where(F.col("field") != FIELD_BASELINE).join(base, ["year", "group_label"], "left")
@@ -102,19 +105,21 @@ def stem_field_share(frame: DataFrame) -> DataFrame:
 
 def disability_rate_and_gap(frame: DataFrame) -> DataFrame:
     rows = classify(frame).withColumn("disabled", F.when(F.col("dis") == "1", 1).otherwise(0))
-    out = rows.groupBy("year", "group_label", "level").agg(
-        F.count(F.lit(1)).alias("n"), (F.avg("disabled") * 100.0).alias("disability_rate"),
-        median(F.when(F.col("disabled") == 1, F.col(OUTCOME))).alias("median_disabled"),
-        median(F.when(F.col("disabled") == 0, F.col(OUTCOME))).alias("median_not_disabled"))
+    out = agg_with_medians(
+        rows, ["year", "group_label", "level"], F.count(F.lit(1)).alias("n"),
+        (F.avg("disabled") * 100.0).alias("disability_rate"),
+        MedianOf(F.when(F.col("disabled") == 1, F.col(OUTCOME)), "median_disabled"),
+        MedianOf(F.when(F.col("disabled") == 0, F.col(OUTCOME)), "median_not_disabled"))
     return out.withColumn("gap", F.col("median_not_disabled") - F.col("median_disabled"))
 
 
 def immigrant_generation_gap(frame: DataFrame, min_cell: int = 20) -> DataFrame:
     rows = classify(frame).withColumn("generation", immigrant_generation("cit"))
-    cells = rows.groupBy("year", "group_label", "generation").agg(
+    cells = agg_with_medians(
+        rows, ["year", "group_label", "generation"],
         F.count(F.lit(1)).alias("total"),
         (F.avg((F.col("level") == "high").cast("double")) * 100.0).alias("success_rate"),
-        median(OUTCOME).alias("median_income")).where(F.col("total") >= min_cell)
+        MedianOf(OUTCOME, "median_income")).where(F.col("total") >= min_cell)
     nat = F.col("generation") == "Native_Born"
     imm = F.col("generation") == "First_Generation_Immigrant"
     out = cells.groupBy("year", "group_label").agg(
@@ -132,8 +137,9 @@ def immigrant_generation_gap(frame: DataFrame, min_cell: int = 20) -> DataFrame:
 
 def language_band_medians(frame: DataFrame, min_cell: int = 10) -> DataFrame:
     rows = frame.withColumn("band", language_band("lanx", "eng"))
-    return rows.groupBy("year", "group_label", "band").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("median_income"),
+    return agg_with_medians(
+        rows, ["year", "group_label", "band"],
+        F.count(F.lit(1)).alias("n"), MedianOf(OUTCOME, "median_income"),
         rate_pct("has_bachelors").alias("pct_bachelors")).where(F.col("n") >= min_cell)
 
 
@@ -151,8 +157,9 @@ def ownership_and_value_bands(frame: DataFrame) -> DataFrame:
 def same_occupation_range(frame: DataFrame, min_cell: int = 5, large_gap: float = 15000) -> DataFrame:
     rows = frame.where(F.col("agep").between(30, 50) & (F.col("wagp") > 0) & (F.col("wkhp") >= 35)
                        & (F.col("never_married") == 1)).withColumn("occupation", occupation_group("occp"))
-    cells = rows.groupBy("year", "occupation", "group_label").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("mi"), median("wagp").alias("mw"),
+    cells = agg_with_medians(
+        rows, ["year", "occupation", "group_label"],
+        F.count(F.lit(1)).alias("n"), MedianOf(OUTCOME, "mi"), MedianOf("wagp", "mw"),
         F.avg("wkhp").alias("mh")).where(F.col("n") >= min_cell)
     out = cells.groupBy("year", "occupation").agg(
         F.count(F.lit(1)).cast("int").alias("groups"),
@@ -176,8 +183,9 @@ def indicator_profile(frame: DataFrame) -> DataFrame:
 
 
 def cells_by_family_structure(frame: DataFrame, min_cell: int = 100) -> DataFrame:
-    return frame.groupBy("year", "group_label", "is_married", "children_at_home").agg(
-        F.count(F.lit(1)).alias("n"), median(OUTCOME).alias("median_income"),
+    return agg_with_medians(
+        frame, ["year", "group_label", "is_married", "children_at_home"],
+        F.count(F.lit(1)).alias("n"), MedianOf(OUTCOME, "median_income"),
         rate_pct("has_bachelors").alias("pct_bachelors")).where(F.col("n") >= min_cell)
 
 
