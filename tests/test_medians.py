@@ -49,3 +49,22 @@ def test_ranked_path_matches_aggregate_on_frame(spark, sf0001):
     assert a.keys() == b.keys() and len(a) > 10
     for k in a:
         assert a[k][0] == b[k][0] and math.isclose(a[k][1], b[k][1], rel_tol=1e-12), k
+
+
+RANKED_PATH_REPORTS = ["group_profile", "degree_field_premium", "disability_rate_and_gap",
+                       "same_occupation_range", "composite_success", "within_between_ratio",
+                       "adjacent_segment_ratio", "sector_adjusted_ratio"]
+
+
+@pytest.mark.parametrize("name", RANKED_PATH_REPORTS)
+def test_reports_on_ranked_median_path(spark, sf0001, name):
+    """With a one-row buffer bound every median takes the distributed rank path."""
+    from compare import assert_same, duck
+    from surveyspark.operators.ranking import MEDIAN_BUFFER_CONF
+    from surveyspark.plans import person
+    from surveyspark.plans.sql import oracle_queries
+    spark.conf.set(MEDIAN_BUFFER_CONF, "1")
+    try:
+        assert_same(getattr(person, name)(spark, sf0001), duck(sf0001), oracle_queries()[name])
+    finally:
+        spark.conf.unset(MEDIAN_BUFFER_CONF)
