@@ -155,7 +155,8 @@ MEDIAN_BUFFER_CONF = "surveyspark.median.maxBufferRows"
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out: str = "med",
-                  count_col: str = "n", max_buffer_rows: int | None = None, p: float = 0.5) -> DataFrame:
+                  count_col: str = "n", max_buffer_rows: int | None = None, p: float = 0.5,
+                  largest_cell: int | None = None) -> DataFrame:
     """(keys, n, med) per key: ``n`` rows and the exact median of the non-NULL values (mean of
     the middle two for an even count; NULL when every value is NULL). Another ``p`` gives the
     exact linearly interpolated quantile, as SQL ``percentile`` does.
@@ -163,7 +164,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
     The largest cell is measured first (one aggregation over the input). When it fits the
     buffer bound the medians are one grouped aggregation; otherwise every cell is ranked with
     the distributed rank of ``rank_within`` and the middle values are read off their positions,
-    so no cell is ever gathered into one task.
+    so no cell is ever gathered into one task. ``largest_cell`` is an upper bound on the cell
+    size that the caller already knows; it replaces the measuring pass.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -171,7 +173,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
     v = F.col(value) if isinstance(value, str) else value
     rows = df.select(*keys, v.alias("_v"))
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    largest = sizes.agg(F.max(count_col)).first()[0]
+    largest = largest_cell if largest_cell is not None else sizes.agg(F.max(count_col)).first()[0]
     if largest is None or largest <= bound:
         return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col), _quantile(F.col("_v"), p).alias(out))
     ranked = rank_within(rows.where(F.col("_v").isNotNull()), keys, ["_v"], rank_col="_rank",

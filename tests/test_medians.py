@@ -68,3 +68,19 @@ def test_reports_on_ranked_median_path(spark, sf0001, name):
         assert_same(getattr(person, name)(spark, sf0001), duck(sf0001), oracle_queries()[name])
     finally:
         spark.conf.unset(MEDIAN_BUFFER_CONF)
+
+
+def test_bootstrap_same_on_both_median_paths(spark, sf0001):
+    from surveyspark.operators.ranking import MEDIAN_BUFFER_CONF
+    from surveyspark.plans import person
+    a = person.bootstrap_ratio_ci(spark, sf0001, replicates=20, seed=4).orderBy("year").collect()
+    spark.conf.set(MEDIAN_BUFFER_CONF, "1")
+    try:
+        b = person.bootstrap_ratio_ci(spark, sf0001, replicates=20, seed=4).orderBy("year").collect()
+    finally:
+        spark.conf.unset(MEDIAN_BUFFER_CONF)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for f in x.__fields__:
+            u, v = x[f], y[f]
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12), f
