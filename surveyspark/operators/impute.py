@@ -9,9 +9,9 @@ One PMM step for a target column:
    per-(year, imputation, group) sufficient statistics (a small table), then draw perturbed
    coefficients (normal draw around the estimate, residual variance from a chi-square draw);
 2. predict with the estimate for observed rows and with the draw for missing rows;
-3. rank predictions per (year, imputation) with the distributed exact rank: observed rows among
-   themselves, and every row in the union, so each missing row knows how many observed rows sort
-   below it;
+3. rank predictions per (year, imputation) with the distributed exact rank: every row, then
+   observed and missing rows each among themselves (one pass, two groups per key), so each missing
+   row knows how many observed rows sort below it;
 4. each missing row takes the observed value of one of the ``donors`` observed rows around its
    position (chosen by a hash of the seed and the row key) through an equi-join on the observed
    rank - no cross join and no per-group collection.
@@ -114,18 +114,23 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
     order = ["_pred", *TIE_BREAK]
     bound = MAX_YEARS * copies
     all_r = rank_within(scored, keys, order, rank_col="_r_all", count_col=None, max_groups=bound)
-    o_r = rank_within(all_r.where(is_obs), keys, order, rank_col="_r_obs", count_col="_n_obs", max_groups=bound)
-    m_r = rank_within(all_r.where(~is_obs), keys, order, rank_col="_r_mis", count_col=None, max_groups=bound)
+    # observed and missing rows ranked among themselves in one pass: they are separate groups
+    sides = rank_within(all_r.withColumn("_obs", is_obs), [*keys, "_obs"], order, rank_col="_r_side",
+                        count_col="_n_side", max_groups=2 * bound)
+    o_r = sides.where(F.col("_obs")).withColumnsRenamed({"_r_side": "_r_obs", "_n_side": "_n_obs"})
+    m_r = sides.where(~F.col("_obs")).withColumnRenamed("_r_side", "_r_mis").drop("_n_side")
     n_obs = o_r.groupBy(*keys).agg(F.max("_n_obs").alias("_n_obs"))
     u = hash_uniform(seed, F.lit(salt), "imputation", *TIE_BREAK)
     below = F.col("_r_all") - F.col("_r_mis")
     idx = below - donors // 2 + F.floor(u * donors).cast("long")
     idx = F.greatest(F.lit(0), F.least(idx, F.col("_n_obs") - 1))
-    missing = m_r.join(F.broadcast(n_obs), keys).withColumn("_at", idx)
+    # n_obs has years x copies rows; a key without observed rows keeps its current fill
+    missing = m_r.join(F.broadcast(n_obs), keys, "left").withColumn("_at", idx)
     donor_vals = o_r.select(*keys, F.col("_r_obs").alias("_at"), F.col(target).alias("_donor"))
     filled_missing = missing.join(donor_vals, [*keys, "_at"], "left") \
-        .withColumn(filled, F.col("_donor")).drop("_donor", "_at", "_n_obs", "_r_mis", "_r_all", "_pred")
-    kept = o_r.withColumn(filled, F.col(target)).drop("_r_obs", "_n_obs", "_r_all", "_pred")
+        .withColumn(filled, F.coalesce(F.col("_donor"), F.col(filled))) \
+        .drop("_donor", "_at", "_n_obs", "_r_mis", "_r_all", "_pred", "_obs")
+    kept = o_r.withColumn(filled, F.col(target)).drop("_r_obs", "_n_obs", "_r_all", "_pred", "_obs")
     out = kept.unionByName(filled_missing)
     path = scratch_path(rows.sparkSession, "pmm-step")
     out.write.parquet(path)
