@@ -179,3 +179,50 @@ def adequacy_band(n: Column) -> Column:
         (n >= 30, "Good - Adequate sample size"),
         (n >= 15, "Fair - Minimum acceptable size"),
     ], "Poor - Small sample size")
+
+
+# --- selection-bias strata: immigration era, wealth indicators, employment stability ----------
+def immigration_era(yoep: str = "yoep", cit: str = "cit") -> Column:
+    """Native-born (no year of entry, or citizenship codes 1-3) or era of entry."""
+    y = F.col(yoep)
+    return first_match([
+        (y.isNull() | in_set(cit, ["1", "2", "3"]), "Native_Born_US_Citizen"),
+        (y >= 2010, "Recent_Immigrant_2010_Plus"),
+        ((y >= 2000) & (y < 2010), "Established_Immigrant_2000s"),
+        (y < 2000, "Long_Term_Immigrant_Pre_2000"),
+    ], "Unknown_Immigration_Status")
+
+
+def wealth_band(ten: str = "ten", veh: str = "veh") -> Column:
+    """Tenure (owner codes 1, 2; renter 3) crossed with two or more vehicles."""
+    owner, renter = in_set(ten, ["1", "2"]), in_set(ten, ["3"])
+    v = F.col(veh)
+    many = v.isNotNull() & (v >= 2)
+    few = v.isNull() | (v <= 1)
+    return first_match([
+        (owner & many, "High_Wealth_Indicators"),
+        (owner & few, "Medium_Wealth_Homeowner"),
+        (renter & many, "Medium_Wealth_Renter"),
+        (renter & few, "Low_Wealth_Indicators"),
+    ], "Unknown_Wealth_Status")
+
+
+def employment_stability(wkhp: str = "wkhp") -> Column:
+    """Usual weekly hours: 35+ full time, 20-34 part time, under 20 limited, none not working."""
+    h = F.col(wkhp)
+    return first_match([
+        (h.isNotNull() & (h >= 35), "Stable_Full_Time_Employment"),
+        (h.isNotNull() & (h >= 20) & (h < 35), "Stable_Part_Time_Employment"),
+        (h.isNotNull() & (h < 20), "Limited_Hours_Employment"),
+        (h.isNull() | (h == 0), "Not_Working_Recently"),
+    ], "Unknown_Employment_Status")
+
+
+# --- place names ------------------------------------------------------------------------------
+def short_place_name(name: str | Column, short_names) -> Column:
+    """The first listed short name that the full place name contains, else the name itself."""
+    n = F.col(name) if isinstance(name, str) else name
+    out = n
+    for s in reversed(list(short_names)):
+        out = F.when(n.contains(s), F.lit(s)).otherwise(out)
+    return out

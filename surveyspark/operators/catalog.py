@@ -24,3 +24,14 @@ def area_boundary_changes(areas: DataFrame, old: int = 2012, new: int = 2022) ->
         F.first(F.trim("area_name")).alias("area_name"))
     return g.where(F.col("_old") + F.col("_new") == 1).select(
         "state", "puma", F.when(F.col("_old") == 1, "retired").otherwise("added").alias("change"), "area_name")
+
+
+def find_areas(areas: DataFrame, name_terms, vintage: int | None = None) -> DataFrame:
+    """(vintage, state, puma, area_name) of areas whose trimmed name contains any of the terms,
+    ignoring case: the lookup from a place or county name to the area codes to read."""
+    name = F.lower(F.trim("area_name"))
+    hit = F.lit(False)
+    for t in name_terms:
+        hit = hit | name.contains(str(t).strip().lower())
+    rows = areas if vintage is None else areas.where(F.col("vintage") == int(vintage))
+    return rows.where(hit).select("vintage", "state", "puma", F.trim("area_name").alias("area_name"))

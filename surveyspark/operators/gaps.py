@@ -266,8 +266,9 @@ def trim_sweep(ranked_frame: DataFrame, levels: Sequence[int] = TRIM_LEVELS) ->
                       "between_range", "avg_within_gap", "ratio")
 
 
-def sector_adjusted_ratio(frame: DataFrame) -> DataFrame:
-    """Remove industry-sector median differences, re-rank, ratio on the adjusted income."""
+def sector_adjusted_frame(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Frame rows with ``adjusted`` income (sector median differences removed) and deciles
+    re-ranked on it, plus the per-year overall medians."""
     from ..functions.recode import industry_sector
     rows = frame.withColumn("sector", industry_sector("indp", "None"))
     overall = exact_medians(rows, ["year"], OUTCOME, out="overall_median").drop("n")
@@ -277,6 +278,12 @@ def sector_adjusted_ratio(frame: DataFrame) -> DataFrame:
         .withColumn("adjusted", F.col(OUTCOME) - (F.col("sector_median") - F.col("overall_median")))
     adj = add_deciles(adj.drop("income_decile", "income_quintile"), "adjusted", ["year"],
                       decile_col="income_decile")
+    return adj, overall
+
+
+def sector_adjusted_ratio(frame: DataFrame) -> DataFrame:
+    """Remove industry-sector median differences, re-rank, ratio on the adjusted income."""
+    adj, overall = sector_adjusted_frame(frame)
     r = gap_ratio(classify(adj), ["year"], outcome="adjusted")
     return overall.join(r, "year", "left").select("year", "overall_median", "between_range",
                                                  "avg_within_gap", "ratio")
@@ -297,3 +304,39 @@ def ratio_per_sector(frame: DataFrame, min_rows: int = 100) -> DataFrame:
     r = gap_ratio(classify(ranked), ["year", "sector"])
     return sizes.join(r, ["year", "sector"], "left").select("year", "sector", "n", "between_range",
                                                             "avg_within_gap", "ratio")
+
+
+def adjustment_before_after(frame: DataFrame) -> DataFrame:
+    """Per year and group, the high and low medians and within-group gap before and after the
+    industry-sector adjustment, with the between-group range and ratio of each version."""
+    adj, _ = sector_adjusted_frame(frame)
+    before = classify(frame).select("year", "group_label", "level", F.col(OUTCOME).alias("y"),
+                                    F.lit("Original").alias("analysis_type"))
+    after = classify(adj).select("year", "group_label", "level", F.col("adjusted").alias("y"),
+                                 F.lit("Industry-Adjusted").alias("analysis_type"))
+    keys = ["year", "analysis_type"]
+    per_group = group_level_medians(before.unionByName(after), keys, outcome="y")
+    r = ratio_from_groups(per_group, keys)
+    return per_group.join(r, keys).select(
+        *keys, "group_label", F.col("mh").alias("high_median"), F.col("ml").alias("low_median"),
+        (F.col("mh") - F.col("ml")).alias("within_gap"), "between_range", "avg_within_gap", "ratio")
+
+
+# stratifier name -> recode of frame columns; every stratum keeps cells of at least 10 rows
+SELECTION_STRATA_MIN_CELL = 10
+
+
+def selection_strata_ratio(frame: DataFrame, min_cell: int = SELECTION_STRATA_MIN_CELL) -> DataFrame:
+    """The ratio inside immigration-era, wealth-indicator and employment-stability strata, to
+    test whether selection on entry timing, wealth or work hours explains the pattern."""
+    from ..functions.recode import employment_stability, immigration_era, wealth_band
+    strata = F.array(
+        F.struct(F.lit("immigration_era").alias("stratifier"), immigration_era("yoep", "cit").alias("stratum")),
+        F.struct(F.lit("wealth").alias("stratifier"), wealth_band("ten", "veh").alias("stratum")),
+        F.struct(F.lit("employment_stability").alias("stratifier"), employment_stability("wkhp").alias("stratum")))
+    rows = classify(frame).select("year", "group_label", "level", OUTCOME, F.inline(strata))
+    keys = ["year", "stratifier", "stratum"]
+    r = gap_ratio(rows, keys, min_cell=min_cell).where(F.col("groups_high") >= 3)
+    band = band_by_thresholds(F.col("ratio"), [(3, "Very Strong"), (2, "Strong"), (1.5, "Moderate")], "Weak")
+    return r.select(*keys, F.col("groups_high").alias("groups_present"), "n_high", "n_low",
+                    "between_range", "avg_within_gap", "ratio", band.alias("band"))

@@ -218,3 +218,28 @@ def growth_phases(series: DataFrame) -> DataFrame:
     return runs.select("geoid", "variable", F.col("phase").cast("int").alias("phase"),
                        F.col("start_year").cast("int").alias("start_year"), F.col("end_year").cast("int").alias("end_year"),
                        "direction", "change")
+
+
+def key_indicators(series: DataFrame, per_category: int = 2) -> DataFrame:
+    """(category, variable) of the ``per_category`` best-covered indicators of each category:
+    most (place, year) rows first, ties by variable name. The ranking runs on the per-variable
+    count table, whose size is the number of indicators."""
+    counts = series.groupBy("category", "variable").agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy("category").orderBy(F.desc("_rows"), "variable")
+    return counts.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= per_category) \
+        .select("category", "variable")
+
+
+def growth_summary(trend: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Start and end value, total percent growth and compound annual growth of the selected
+    indicators per place, from the per-series trend table."""
+    sel = trend.join(indicators.select("variable").distinct(), "variable", "left_semi")
+    return sel.select("geoid", "variable", "variable_label", F.col("first_value").alias("start_value"),
+                      F.col("last_value").alias("end_value"), "total_growth_pct",
+                      F.col("cagr").alias("annual_growth_rate")) \
+        .orderBy("variable_label", "variable", "geoid")
+
+
+def highlight_subset(table: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Rows of a comparison table for the named indicators only (a summary sheet)."""
+    return table.join(indicators.select("variable").distinct(), "variable", "left_semi")

@@ -113,3 +113,13 @@ def report_bundle(spark, base_dir, years, root, survey="acs5", roles=None):
 
 def longitudinal_report_bundle(spark, base_dir):
     return report_bundle(spark, base_dir, ALL_YEARS, scratch_path(spark, "bundles"))
+
+
+def growth_summary(spark, base_dir):
+    s = series(spark, base_dir)
+    return L.growth_summary(L.trend_analysis(s), L.key_indicators(s))
+
+
+def highlight_summary(spark, base_dir):
+    s, roles = _pair(spark, base_dir)
+    return L.highlight_subset(L.yearly_comparison(s, roles), L.key_indicators(s)).drop("variable")

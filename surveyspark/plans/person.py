@@ -214,3 +214,11 @@ def pooled_imputation_ratio(spark, base_dir):
 def matched_ratio(spark, base_dir, seed: int = 5):
     from ..operators.match import matched_ratio as match
     return match(person_frame(spark, base_dir, ["occp"]), seed=seed)
+
+
+def adjustment_before_after(spark, base_dir):
+    return gaps.adjustment_before_after(person_frame(spark, base_dir, ["indp"]))
+
+
+def selection_strata_ratio(spark, base_dir):
+    return gaps.selection_strata_ratio(person_frame(spark, base_dir, ["yoep", "cit", "ten", "veh", "wkhp"]))

@@ -45,3 +45,10 @@ def export_standard_long(spark: SparkSession, df: DataFrame, root: str, stem: st
     name = f"{stem}_{first}_{last}"
     return {"csv": write_csv(df, f"{root}/{name}_csv"), "parquet": write_parquet(df, f"{root}/{name}_parquet"),
             "first_year": first, "last_year": last}
+
+
+def write_per_key(df: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> str:
+    """One output folder per value of ``key`` (e.g. one series per place), rows sorted by
+    ``order`` within each: a partitioned write, so every key is written by many tasks."""
+    out = df.repartition(key).sortWithinPartitions(key, *order) if order else df
+    return write_parquet(out, path, [key])

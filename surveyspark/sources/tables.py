@@ -8,7 +8,7 @@ a map-side partial aggregation before the shuffle and repeated deliveries shrink
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +82,33 @@ def clean_estimates(df: DataFrame) -> DataFrame:
 
 def current_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_estimates(read_table(spark, base_dir, "estimates"))
+
+
+def read_waves(spark: SparkSession, paths_by_year: Mapping[int, str], schema=None,
+               year_col: str = "year") -> DataFrame:
+    """One file set per survey wave, tagged with its year and stacked by column name.
+
+    Waves may differ in columns (a variable added in a later year); missing columns are NULL.
+    Each wave keeps its own file splits, so the stack reads in parallel like one table.
+    """
+    frames = []
+    for year, path in sorted(paths_by_year.items()):
+        r = spark.read.schema(schema) if schema is not None else spark.read
+        df = r.parquet(path)
+        frames.append(df.withColumn(year_col, F.lit(int(year)).cast("int")))
+    if not frames:
+        raise ValueError("no waves given")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def read_present(spark: SparkSession, paths: Sequence[str], schema) -> DataFrame:
+    """Read the paths that exist; a missing one (a year that failed to load) contributes no rows
+    instead of failing the read. With none present the result is empty with ``schema``."""
+    from .store import path_exists
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*present)
