@@ -49,6 +49,7 @@ def export_standard_long(spark: SparkSession, df: DataFrame, root: str, stem: st
 
 def write_per_key(df: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> str:
     """One output folder per value of ``key`` (e.g. one series per place), rows sorted by
-    ``order`` within each: a partitioned write, so every key is written by many tasks."""
-    out = df.repartition(key).sortWithinPartitions(key, *order) if order else df
+    ``order`` within each file. Range partitioning on (key, order) keeps the files of a key in
+    order and splits a large key over several tasks."""
+    out = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order) if order else df
     return write_parquet(out, path, [key])

@@ -70,7 +70,9 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
         # scan prune partitions at run time
         affected = existing.join(F.broadcast(touched), part, "left_semi")
         merged = latest_rows(affected.unionByName(incoming), key, order)
-    (merged.repartition(*[F.col(c) for c in part])
+    # rows are already hash-spread by key (the latest-row aggregation); sorting each task by the
+    # partition columns keeps one open file per task, and no partition is funnelled into a task
+    (merged.sortWithinPartitions(*part)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*part).parquet(table_path))
     if log:
