@@ -157,6 +157,25 @@ SELECT o.output, yr.year_range, o.n_rows FROM (
   UNION ALL SELECT 'yoy_growth_wide', (SELECT n FROM yo)
 ) o CROSS JOIN yr"""
 
+_KEY_INDICATORS = """
+keyv AS (
+  SELECT variable FROM (
+    SELECT category, variable,
+      row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, variable) AS k
+    FROM series GROUP BY category, variable) t
+  WHERE k <= 2
+)"""
+
+GROWTH_SUMMARY = SERIES_CTES + "," + _KEY_INDICATORS + """
+SELECT geoid, variable, variable_label, first_value AS start_value, last_value AS end_value, total_growth_pct,
+  cagr AS annual_growth_rate
+FROM trend2 WHERE variable IN (SELECT variable FROM keyv)"""
+
+HIGHLIGHT_SUMMARY = SERIES_CTES + "," + _KEY_INDICATORS + """
+SELECT year, variable_label, value_a, value_b, value_b - value_a AS difference,
+  CASE WHEN value_a <> 0 THEN value_b / value_a END AS ratio
+FROM both_ WHERE variable IN (SELECT variable FROM keyv)"""
+
 LONGITUDINAL_ORACLES = {
     "longitudinal_series": LONGITUDINAL_SERIES,
     "yearly_comparison": YEARLY_COMPARISON,
@@ -172,4 +191,6 @@ LONGITUDINAL_ORACLES = {
     "peer_ranking": PEER_RANKING,
     "growth_phases": GROWTH_PHASES,
     "longitudinal_report_bundle": LONGITUDINAL_REPORT_BUNDLE,
+    "growth_summary": GROWTH_SUMMARY,
+    "highlight_summary": HIGHLIGHT_SUMMARY,
 }

@@ -527,6 +527,66 @@ SELECT a.year, a.income_quintile, p.pair, a.rate - b.rate AS gap
 FROM pairs p JOIN rt a ON a.group_label = p.g1
 JOIN rt b ON b.group_label = p.g2 AND b.year = a.year AND b.income_quintile = a.income_quintile"""
 
+_SECTOR_ADJUSTED_ROWS = """
+s AS (SELECT *, CASE WHEN indp IS NULL THEN 'None' ELSE substr(indp, 1, 1) END AS sector FROM frame),
+ov AS (SELECT year, median(per_capita_income) AS overall_median FROM s GROUP BY year),
+sm AS (SELECT year, sector, median(per_capita_income) AS sector_median FROM s GROUP BY ALL),
+a AS (SELECT s.*, s.per_capita_income - (sm.sector_median - ov.overall_median) AS adjusted
+      FROM s JOIN ov USING (year) JOIN sm USING (year, sector)),
+ad AS (SELECT *, ntile(10) OVER (PARTITION BY year ORDER BY adjusted, serialno, sporder) AS adj_decile FROM a),
+ac AS (SELECT *, CASE WHEN has_bachelors = 1 AND adj_decile >= 7 THEN 'high'
+                      WHEN has_bachelors = 0 AND adj_decile <= 4 THEN 'low' END AS lvl
+       FROM ad WHERE agep BETWEEN 30 AND 50)"""
+
+ADJUSTMENT_BEFORE_AFTER = ANALYSIS_FRAME_CTES + "," + _SECTOR_ADJUSTED_ROWS + """,
+ba_cells AS (
+  SELECT year, 'Original' AS analysis_type, group_label, level, count(*) AS n, median(per_capita_income) AS med
+  FROM classified GROUP BY ALL
+  UNION ALL
+  SELECT year, 'Industry-Adjusted', group_label, lvl, count(*), median(adjusted) FROM ac
+  WHERE lvl IS NOT NULL GROUP BY ALL
+),""" + ratio_ctes("ba_cells", "year, analysis_type", "ba").lstrip(",") + f"""
+SELECT p.year, p.analysis_type, p.group_label, p.mh AS high_median, p.ml AS low_median, p.mh - p.ml AS within_gap,
+  ba.between_range, ba.avg_within_gap, {RATIO_EXPR.replace("between_range", "ba.between_range").replace(
+      "groups_paired", "ba.groups_paired").replace("avg_within_gap", "ba.avg_within_gap")} AS ratio
+FROM ba_pg p JOIN ba USING (year, analysis_type)"""
+
+SELECTION_STRATA_RATIO = ANALYSIS_FRAME_CTES + """,
+srows AS (
+  SELECT year, group_label, level, per_capita_income, 'immigration_era' AS stratifier,
+    CASE WHEN yoep IS NULL OR coalesce(cit IN ('1', '2', '3'), false) THEN 'Native_Born_US_Citizen'
+         WHEN yoep >= 2010 THEN 'Recent_Immigrant_2010_Plus'
+         WHEN yoep >= 2000 AND yoep < 2010 THEN 'Established_Immigrant_2000s'
+         WHEN yoep < 2000 THEN 'Long_Term_Immigrant_Pre_2000'
+         ELSE 'Unknown_Immigration_Status' END AS stratum
+  FROM classified
+  UNION ALL
+  SELECT year, group_label, level, per_capita_income, 'wealth',
+    CASE WHEN coalesce(ten IN ('1', '2'), false) AND veh >= 2 THEN 'High_Wealth_Indicators'
+         WHEN coalesce(ten IN ('1', '2'), false) AND (veh IS NULL OR veh <= 1) THEN 'Medium_Wealth_Homeowner'
+         WHEN coalesce(ten = '3', false) AND veh >= 2 THEN 'Medium_Wealth_Renter'
+         WHEN coalesce(ten = '3', false) AND (veh IS NULL OR veh <= 1) THEN 'Low_Wealth_Indicators'
+         ELSE 'Unknown_Wealth_Status' END
+  FROM classified
+  UNION ALL
+  SELECT year, group_label, level, per_capita_income, 'employment_stability',
+    CASE WHEN wkhp >= 35 THEN 'Stable_Full_Time_Employment'
+         WHEN wkhp >= 20 AND wkhp < 35 THEN 'Stable_Part_Time_Employment'
+         WHEN wkhp < 20 THEN 'Limited_Hours_Employment'
+         WHEN wkhp IS NULL OR wkhp = 0 THEN 'Not_Working_Recently'
+         ELSE 'Unknown_Employment_Status' END
+  FROM classified
+),
+scells AS (
+  SELECT year, stratifier, stratum, group_label, level, count(*) AS n, median(per_capita_income) AS med
+  FROM srows GROUP BY ALL HAVING count(*) >= 10
+),""" + ratio_ctes("scells", "year, stratifier, stratum", "sr").lstrip(",") + f"""
+SELECT year, stratifier, stratum, groups_high AS groups_present, n_high, n_low, between_range, avg_within_gap,
+  {RATIO_EXPR} AS ratio,
+  CASE WHEN {RATIO_EXPR} > 3 THEN 'Very Strong' WHEN {RATIO_EXPR} > 2 THEN 'Strong'
+       WHEN {RATIO_EXPR} > 1.5 THEN 'Moderate' ELSE 'Weak' END AS band
+FROM sr WHERE groups_high >= 3"""
+
 PERSON_ORACLES = {
     "analysis_frame": ANALYSIS_FRAME,
     "within_between_ratio": WITHIN_BETWEEN_RATIO,
@@ -561,4 +621,6 @@ PERSON_ORACLES = {
     "effect_sizes": EFFECT_SIZES,
     "weighted_trend_cells": WEIGHTED_TREND_CELLS,
     "named_group_gaps": NAMED_GROUP_GAPS,
+    "adjustment_before_after": ADJUSTMENT_BEFORE_AFTER,
+    "selection_strata_ratio": SELECTION_STRATA_RATIO,
 }
