@@ -1,7 +1,5 @@
 """Every report with a SQL restatement matches DuckDB over the same tables."""
 
-import os
-
 import pytest
 
 from compare import assert_same, duck
@@ -40,8 +38,6 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(_fn(name)(spark, odd), duck(odd), ORACLES[name])
 
 
-def test_every_report_is_registered():
-    import surveyspark.plans.person as p
+def test_every_restated_report_exists():
+    """Each SQL restatement names a report function that the plans define."""
     assert all(callable(_fn(n)) for n in ORACLES)
-    assert p.within_between_ratio.__doc__ is None or isinstance(p.within_between_ratio.__doc__, str)
-    assert os.path.basename(__file__).startswith("test_")
