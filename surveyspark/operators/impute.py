@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from .frame import MAX_YEARS, TIE_BREAK, classify
 from .gaps import gap_ratio
 from .ranking import rank_within
-from ..session import scratch_path
+from ..session import ensure_checkpoint_dir, scratch_path
 from .resample import hash_uniform
 
 
@@ -104,8 +104,10 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
         F.count(F.lit(1)).cast("double").alias("n"), F.sum(a).alias("s1"), F.sum(b).alias("s2"),
         F.sum(a * a).alias("s11"), F.sum(b * b).alias("s22"), F.sum(a * b).alias("s12"),
         F.sum(y).alias("sy"), F.sum(a * y).alias("s1y"), F.sum(b * y).alias("s2y"), F.sum(y * y).alias("syy"))
-    coefs = moments.groupBy(*keys).applyInPandas(_fit_and_draw(seed, salt), FIT_SCHEMA)
-    # coefficients: years x imputations x groups rows
+    # coefficients: years x imputations x groups rows, checkpointed to the shared folder so the
+    # rank passes below reuse them instead of refitting
+    ensure_checkpoint_dir(rows.sparkSession)
+    coefs = moments.groupBy(*keys).applyInPandas(_fit_and_draw(seed, salt), FIT_SCHEMA).checkpoint(eager=True)
     scored = rows.join(F.broadcast(coefs), [*keys, "group_label"], "left")
     is_obs = F.col(target).isNotNull()
     pred = F.when(is_obs, F.col("b0") + F.col("b1") * a + F.col("b2") * b) \
@@ -148,6 +150,10 @@ def impute_chained_pmm(masked: DataFrame, m: int = 5, iterations: int = 2, donor
     rows = rows.join(F.broadcast(init), "year").withColumns({
         "income_filled": F.coalesce(F.col("income_masked"), F.col("_mi")),
         "degree_filled": F.coalesce(F.col("degree_masked").cast("double"), F.round("_md"))}).drop("_mi", "_md")
+    # the m copies are written once; every step reads them instead of re-deriving the frame
+    start = scratch_path(masked.sparkSession, "pmm-start")
+    rows.write.parquet(start)
+    rows = masked.sparkSession.read.parquet(start)
     for it in range(iterations):
         rows = pmm_step(rows, "income_masked", "income_filled", "agep", "degree_filled", seed, 2 * it, donors, m)
         rows = pmm_step(rows, "degree_masked", "degree_filled", "agep", "income_filled", seed, 2 * it + 1, donors, m)
