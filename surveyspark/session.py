@@ -11,11 +11,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "surveyspark", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  initial_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators rely on.
 
     UTC session time zone (landing timestamps compare across sources), AQE with partition
     coalescing and skew-join splitting, and the web UI off.
+
+    ``initial_partitions`` sets how many partitions every shuffle starts with before AQE merges
+    them to its advisory size. Range partitioning (the distributed rank) is never split by AQE,
+    so on large inputs this must be about input bytes / 128 MB (e.g. 800,000 for 100 TB).
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +35,9 @@ def build_session(app_name: str = "surveyspark", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if initial_partitions:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
+        conf.setdefault("spark.sql.shuffle.partitions", str(initial_partitions))
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
