@@ -29,7 +29,9 @@ def test_matches_sql(spark, sf0001, con, name):
 ODD = ["analysis_frame", "within_between_ratio", "threshold_sweep", "group_profile", "compliance_score",
        "ingest_person_records", "ingest_household_records", "current_estimates", "validate_person_codes",
        "code_frequency", "missingness_profile", "area_places", "trend_analysis", "growth_phases",
-       "replicate_weight_estimates", "label_drift", "code_label_drift", "person_household_merge"]
+       "replicate_weight_estimates", "label_drift", "code_label_drift", "person_household_merge",
+       "adjustment_before_after", "selection_strata_ratio", "growth_summary", "highlight_summary",
+       "subpopulation_ratio", "stratified_ratio", "degree_field_premium", "sector_adjusted_ratio"]
 
 
 @pytest.mark.parametrize("name", ODD)
