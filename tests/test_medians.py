@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from surveyspark.operators.ranking import exact_medians
 
@@ -84,3 +86,26 @@ def test_bootstrap_same_on_both_median_paths(spark, sf0001):
         for f in x.__fields__:
             u, v = x[f], y[f]
             assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12), f
+
+
+def test_hot_key_median_and_ntile_match_pandas(spark):
+    """One key holds a third of the rows (made-up values); the ranked path splits it over tasks."""
+    from surveyspark.operators.ranking import rank_within
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
+        .alias("k"), ((F.col("id") * 7919) % 10007).cast("double").alias("v"), F.col("id"))
+    pdf = df.toPandas()
+    got = {r["k"]: r["med"] for r in exact_medians(df, ["k"], "v", max_buffer_rows=1).collect()}
+    exp = pdf.groupby("k").v.median().to_dict()
+    assert got.keys() == exp.keys()
+    assert all(got[k] == pytest.approx(exp[k]) for k in exp)
+    ranked = rank_within(df, ["k"], ["v", "id"], tiles={"dec": 10}, num_partitions=8).toPandas()
+    pdf = pdf.sort_values(["k", "v", "id"])
+    pdf["rank"] = pdf.groupby("k").cumcount()
+    n = pdf.groupby("k").v.transform("size")
+    q, m = n // 10, n % 10
+    pdf["dec"] = np.where(pdf["rank"] < m * (q + 1), pdf["rank"] // (q + 1) + 1,
+                          m + (pdf["rank"] - m * (q + 1)) // q + 1)
+    merged = ranked.merge(pdf, on=["k", "id"], suffixes=("", "_exp"))
+    assert len(merged) == 30000
+    assert (merged["_rank"] == merged["rank"]).all() and (merged["dec"] == merged["dec_exp"]).all()
