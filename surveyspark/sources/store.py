@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from .tables import latest_rows
 
 MERGE_LOG = "_merged"
+# written after every successful merge: a dynamic partition overwrite leaves no _SUCCESS marker
+TABLE_MARKER = "_current"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,7 +63,7 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
     schema = schema or batch.schema
     incoming = latest_rows(batch.select(*schema.fieldNames()), key, order)
     part = list(partition_cols)
-    if not path_exists(spark, f"{table_path}/_SUCCESS"):
+    if not path_exists(spark, f"{table_path}/{TABLE_MARKER}"):
         merged = incoming
     else:
         existing = spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
@@ -75,6 +77,7 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
     (merged.sortWithinPartitions(*part)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*part).parquet(table_path))
+    touch(spark, f"{table_path}/{TABLE_MARKER}")
     if log:
         touch(spark, log)
     return True
