@@ -64,3 +64,16 @@ def test_stream_upsert_over_several_batches_equals_batch_current(spark, sf0001,
     exp = sorted(tuple(r) for r in current_estimates(spark, sf0001).select(*cols).collect())
     assert len(got) == len(exp) and got == exp
     assert len([d for d in (tmp_path / "table" / "_merged").iterdir() if not d.name.startswith(".")]) == 3
+
+
+def test_snapshot_ignores_incomplete_extract(spark, tmp_path):
+    """A version folder without its completion marker (a build stopped midway) is never reused."""
+    from surveyspark.sources.store import snapshot_key
+    params = {"year": 2021, "cols": ["a"]}
+    root = tmp_path / "snap"
+    broken = root / snapshot_key(params) / "v999999999999999"
+    spark.createDataFrame([("stale", 0)], "id string, build int").write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    got = snapshot(spark, str(root), params,
+                   lambda: spark.createDataFrame([("fresh", 1)], "id string, build int")).collect()
+    assert [r["id"] for r in got] == ["fresh"]
