@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -75,3 +75,49 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never reused location below the shared folder."""
     return "/".join([shared_dir(spark), "surveyspark", *parts, uuid.uuid4().hex])
+
+
+class Workspace:
+    """Written intermediate tables of one operator run, below the shared folder.
+
+    ``table`` writes a DataFrame and reads it back, which cuts its lineage: a lost executor costs a
+    re-read, never a recomputation. Leaving the ``with`` block deletes these tables. ``result``
+    does the same for a table that the caller still reads lazily; it lasts until the session's JVM
+    ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = scratch_path(spark, "work")
+        self._made = False
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def table(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{uuid.uuid4().hex}"
+        self._made = True
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        path = self.folder()
+        df.write.mode("append").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def folder(self) -> str:
+        """A new, empty folder that lasts until the session's JVM ends."""
+        path = scratch_path(self._spark, "results")
+        fs, jpath = self._fs(path)
+        fs.mkdirs(jpath)
+        fs.deleteOnExit(jpath)
+        return path
+
+    def _fs(self, path: str):
+        jpath = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self._spark._jsc.hadoopConfiguration()), jpath
+
+    def __exit__(self, *exc) -> None:
+        if self._made:
+            fs, jpath = self._fs(self._root)
+            fs.delete(jpath, True)
