@@ -78,7 +78,7 @@ def build_index(vectors: DataFrame, ws: Workspace, id_col: str = "vec_id", vecto
 
 
 def search(index: PermutationIndex, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
-           vector_col: str = "embedding", candidates: int = 800, query_rows: int = 1024) -> DataFrame:
+           vector_col: str = "embedding", candidates: int = 1200, query_rows: int = 1024) -> DataFrame:
     """The ``k`` nearest vectors of every query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id; a query never
