@@ -2,7 +2,9 @@
 
 Plain MinHash sees a text as a set of shingles. Order MinHash keeps, for every hash function, the
 shingles with the smallest hash values *in the order in which they stand in the text*, so that texts
-agree only if they share wording in the same order. Repeats of a shingle count as different shingles.
+agree only if they share wording in the same order. A shingle's second, fourth, eighth .. occurrence
+counts as another shingle: repeats tell texts apart, but a line that stands hundreds of times does not
+drown the rest of a text.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyspark.llm.components import connected_components
-from surveyspark.llm.words import WORD, hashed_words, label_occurrences, mix, slices, windows
+from surveyspark.llm.words import WORD, hashed_words, keep_values, mix, occurrences, slices, windows
 from surveyspark.session import Workspace
 
 
 def order_min_hashes(shingles: np.ndarray, counts: np.ndarray, functions: int) -> np.ndarray:
-    """One value per text and hash function, from its two smallest shingles in text order.
+    """Values per text: one for each hash function, from its two smallest shingles in text order, and one
+    for each function together with the next.
 
-    ``shingles`` are occurrence-labelled; every count is at least 1.
+    Texts that only share a common passage agree in single values now and then. The joint ones split
+    such crowds, so that close texts still meet in a small group. ``shingles`` are occurrence-labelled;
+    every count is at least 1.
     """
     starts = np.cumsum(counts) - counts
     out = np.empty((len(counts), functions), np.uint64)
@@ -44,7 +49,7 @@ def order_min_hashes(shingles: np.ndarray, counts: np.ndarray, functions: int) -
         (first, i), (second, j) = found
         pair = np.where(i <= j, first * np.uint64(3) + second, second * np.uint64(3) + first)
         out[:, f] = mix(pair + np.uint64(f))
-    return out
+    return np.c_[out, mix(out + np.roll(out, 1, axis=1) * np.uint64(5))]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, functions: int) -> Iterator[pa.RecordBatch]:
@@ -57,10 +62,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, functions: int) -> It
                 plain = " ".join(WORD.findall((text or "").lower())) or text
                 prints.append(None if plain is None else blake2b(plain.encode("utf-8", "replace"), digest_size=16).digest())
             shingles, counts = windows(*hashed_words(part), words)
+            seen = occurrences(shingles, counts)
+            labelled = np.where(seen > 0, mix(shingles + seen), shingles)
+            labelled, counts = keep_values(labelled, counts, (seen & (seen + np.uint64(1))) == 0)
             has = counts > 0
             keys: list = [None] * len(part)
             if has.any():
-                rows = order_min_hashes(label_occurrences(shingles, counts), counts[has], functions)
+                rows = order_min_hashes(labelled, counts[has], functions)
                 for i, row in zip(np.flatnonzero(has), rows.view(np.int64).tolist()):
                     keys[i] = row
             yield pa.RecordBatch.from_arrays(
@@ -69,9 +77,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, functions: int) -> It
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles that align in order, as a share of all shingles of both texts.
+    """Different shingles that align in order, as a share of all different shingles of both texts.
 
-    The alignment stays inside a diagonal band as wide as ``least`` allows: texts that similar
+    Shingles are given once each, in order of their first occurrence. The alignment stays inside a diagonal band as wide as ``least`` allows: texts that similar
     cannot be shifted against each other any further. Below ``least`` the value may be too low.
     """
     common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -98,7 +106,8 @@ def _align(batches: Iterator[pa.RecordBatch], words: int, least: float) -> Itera
             sides = []
             for texts in (left[a:b], right[a:b]):
                 shingles, counts = windows(*hashed_words(texts), words)
-                sides.append(np.split(label_occurrences(shingles, counts), np.cumsum(counts)[:-1]))
+                shingles, counts = keep_values(shingles, counts, occurrences(shingles, counts) == 0)
+                sides.append(np.split(shingles, np.cumsum(counts)[:-1]))
             score += [aligned_similarity(x, y, least) for x, y in zip(*sides)]
         keep = pa.array([s >= least for s in score], pa.bool_())
         yield batch.select([0, 1]).filter(keep)
@@ -129,8 +138,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     similarity: float = 0.8, words: int = 5, functions: int = 12) -> DataFrame:
     """Class of near-equal texts of every row: columns ``id_col`` and ``class_id``.
 
-    Two texts are linked if at least ``similarity`` of their runs of ``words`` words align in the
-    same order; a class is everything connected by links, named by its smallest id. Case and
+    Two texts are linked if at least ``similarity`` of their different runs of ``words`` words align in
+    the same order; a class is everything connected by links, named by its smallest id. Case and
     punctuation do not count. Texts that differ in neither form one class before any comparison, so
     thousands of copies cost as much as one.
 
@@ -147,9 +156,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
         pairs = ws.table(_candidates(texts.where("id is not null"), ws))
         paired = pairs.select("id").union(pairs.select("hub")).distinct()
-        paired = ws.table(docs.join(paired, "id", "left_semi"))
-        both = (pairs.join(paired.toDF("id", "text"), "id").join(paired.toDF("hub", "hub_text"), "hub")
-                .select("id", "hub", "text", "hub_text"))
+        # Ids and texts of pairs grow with the corpus, so these joins never turn into broadcasts.
+        paired = ws.table(docs.join(paired.hint("merge"), "id", "left_semi"))
+        both = (pairs.join(paired.toDF("id", "text").hint("merge"), "id")
+                .join(paired.toDF("hub", "hub_text").hint("merge"), "hub").select("id", "hub", "text", "hub_text"))
         links = both.mapInArrow(partial(_align, words=words, least=similarity), pairs.schema)
         found = connected_components(ws.table(links), ws)
         classes = (texts.select("print", "id").join(found.withColumnRenamed("node", "id"), "id", "left")

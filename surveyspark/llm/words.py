@@ -60,15 +60,20 @@ def windows(hashes: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray
     return mix(rolled[np.repeat(ends[:-1], counts) + ramp(counts)]), counts
 
 
-def label_occurrences(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Make repeats inside a text distinct: the second occurrence of a value differs from the first."""
-    if not len(values):
-        return values
-    text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    keyed = mix(values + text * _ODD)
-    order = np.argsort(keyed, kind="stable")
-    ranked = keyed[order]
-    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    seen = np.empty(len(values), np.uint64)
-    seen[order] = ramp(np.diff(np.r_[starts, len(values)])).astype(np.uint64)
-    return np.where(seen > 0, mix(values + seen), values)
+def occurrences(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each one in the same text."""
+    seen = np.zeros(len(values), np.uint64)
+    if len(values):
+        text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+        keyed = mix(values + text * _ODD)
+        order = np.argsort(keyed, kind="stable")
+        ranked = keyed[order]
+        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        seen[order] = ramp(np.diff(np.r_[starts, len(values)])).astype(np.uint64)
+    return seen
+
+
+def keep_values(values: np.ndarray, counts: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values marked in ``keep``, and how many each text has of them."""
+    text = np.repeat(np.arange(len(counts)), counts)
+    return values[keep], np.bincount(text[keep], minlength=len(counts))
