@@ -123,9 +123,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
                     total += z.T @ np.c_[z, x["label"]]
             yield pd.DataFrame({"row": np.arange(waves + 1), "sums": list(total)})
 
-        totals = (table.coalesce(16).mapInPandas(sums, "row int, sums array<double>")
-                  .toPandas().groupby("row")["sums"].sum())
-        equations = np.stack(totals.sort_index())
+        equations = np.zeros((waves + 1, waves + 2))
+        for row, part_sums in table.coalesce(16).mapInPandas(sums, "row int, sums array<double>").toLocalIterator():
+            equations[row] += part_sums
         model.weights = np.linalg.solve(equations[:, :-1] + ridge * np.eye(waves + 1), equations[:, -1])
         held = table.where("part = 1").toPandas()
         if len(held):
