@@ -32,8 +32,8 @@ def template(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     A name is a capitalised word inside a sentence; a run of names is one for each word. All
     placeholders of one kind share a hash.
     """
-    tokens: list[str] = []
-    ends = [0]
+    tokens = ["\n"]
+    ends = [1]
     for text in texts:
         tokens += TOKEN.findall(text or "")
         tokens.append("\n")
