@@ -1,104 +1,64 @@
 """Upper-tail probabilities of the F and chi-square distributions as vectorised pandas UDFs.
 
-Test statistics are computed by Spark aggregations; only the tail probability of the few
-resulting rows is evaluated here (regularised incomplete beta and gamma functions, continued
-fraction and series forms as given in standard numerical references).
+Test statistics are computed by Spark aggregations; only the tail probability of the few resulting
+rows is evaluated here. On a logarithmic scale both densities have one smooth peak, also for billions
+of degrees of freedom, so plain quadrature of the density gives the tail.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_IT = 500
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_IT + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > _TINY else _TINY
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < _EPS:
-            break
-    return h
-
-
-def reg_inc_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1.0 - x) / b
-
-
-def reg_upper_gamma(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, s, dl = a, 1.0 / a, 1.0 / a
-        for _ in range(_MAX_IT):
-            ap += 1.0
-            dl *= x / ap
-            s += dl
-            if abs(dl) < abs(s) * _EPS:
-                break
-        return 1.0 - s * math.exp(-x + a * math.log(x) - gln)
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_IT + 1):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
+_NEGLIGIBLE = 45.0  # e^-45 of the largest density adds nothing to a double
+
+
+def _log_area(height: Callable, start: float, direction: int, width: float) -> float:
+    """Log of the area under ``exp(height)`` from ``start`` on in one direction.
+
+    ``height`` is concave with its maximum 0 at 0, and ``width`` is about the peak's.
+    """
+    top = 0.0 if start * direction < 0 else start
+    far = width
+    while height(top + direction * far) > height(top) - _NEGLIGIBLE:
+        far *= 1.5
+    near = max(-far - 20 * width, (start - top) * direction)
+    edges = np.linspace(near, far, 65)
+    half = (edges[1] - edges[0]) / 2
+    at = top + direction * ((edges[:-1] + half)[:, None] + half * _NODES)
+    return float(height(top) + np.log((np.exp(height(at) - height(top)) * _WEIGHTS).sum() * half))
+
+
+def _upper(height: Callable, at: float, width: float) -> float:
+    """Share of the area under ``exp(height)`` that lies above ``at``."""
+    odds = _log_area(height, at, -1, width) - _log_area(height, at, 1, width)
+    return math.exp(-odds) / (1 + math.exp(-odds)) if odds > 0 else 1 / (1 + math.exp(odds))
 
 
 def f_upper_tail(f: float, d1: float, d2: float) -> float | None:
-    if f is None or d1 is None or d2 is None or any(map(_bad, (f, d1, d2))) or d1 <= 0 or d2 <= 0:
+    """P(F > f). With x = log F, the log density is d1/2 x - (d1 + d2)/2 log(1 + w (e^x - 1)), w = d1/(d1 + d2)."""
+    if any(map(_bad, (f, d1, d2))) or d1 <= 0 or d2 <= 0:
         return None
-    if f <= 0:
-        return 1.0
-    return reg_inc_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    if f <= 0 or math.isinf(f):
+        return 1.0 if f <= 0 else 0.0
+    total = d1 + d2
+    return _upper(lambda x: (d1 * x - total * np.log1p(d1 / total * np.expm1(x))) / 2, math.log(f),
+                  math.sqrt(2 * total / d1 / d2))
 
 
 def chi2_upper_tail(x: float, df: float) -> float | None:
-    if x is None or df is None or _bad(x) or _bad(df) or df <= 0:
+    """P(X > x). With y = log(X / df), the log density is df/2 (y - (e^y - 1))."""
+    if _bad(x) or _bad(df) or df <= 0:
         return None
-    return reg_upper_gamma(df / 2.0, x / 2.0)
+    if x <= 0 or math.isinf(x):
+        return 1.0 if x <= 0 else 0.0
+    return _upper(lambda y: df / 2 * (y - np.expm1(y)), math.log(x / df), math.sqrt(2 / df))
 
 
 def _bad(v) -> bool:

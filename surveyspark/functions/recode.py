@@ -181,41 +181,26 @@ def adequacy_band(n: Column) -> Column:
     ], "Poor - Small sample size")
 
 
-# --- selection-bias strata: immigration era, wealth indicators, employment stability ----------
-def immigration_era(yoep: str = "yoep", cit: str = "cit") -> Column:
-    """Native-born (no year of entry, or citizenship codes 1-3) or era of entry."""
-    y = F.col(yoep)
-    return first_match([
-        (y.isNull() | in_set(cit, ["1", "2", "3"]), "Native_Born_US_Citizen"),
-        (y >= 2010, "Recent_Immigrant_2010_Plus"),
-        ((y >= 2000) & (y < 2010), "Established_Immigrant_2000s"),
-        (y < 2000, "Long_Term_Immigrant_Pre_2000"),
-    ], "Unknown_Immigration_Status")
-
-
-def wealth_band(ten: str = "ten", veh: str = "veh") -> Column:
-    """Tenure (owner codes 1, 2; renter 3) crossed with two or more vehicles."""
-    owner, renter = in_set(ten, ["1", "2"]), in_set(ten, ["3"])
-    v = F.col(veh)
-    many = v.isNotNull() & (v >= 2)
-    few = v.isNull() | (v <= 1)
-    return first_match([
-        (owner & many, "High_Wealth_Indicators"),
-        (owner & few, "Medium_Wealth_Homeowner"),
-        (renter & many, "Medium_Wealth_Renter"),
-        (renter & few, "Low_Wealth_Indicators"),
-    ], "Unknown_Wealth_Status")
+# --- selection-bias strata: time of entry, wealth, work hours -----------------------------------
+def entry_decade(year: str = "yoep", cit: str = "cit", native: tuple[str, ...] = ("1", "2", "3")) -> Column:
+    """Decade of entry such as ``1990s``; ``native`` for citizens by birth and rows without a year of entry."""
+    decade = F.concat((F.floor(F.col(year) / 10) * 10).cast("string"), F.lit("s"))
+    return F.when(in_set(cit, list(native)), "native").otherwise(F.coalesce(decade, F.lit("native")))
 
 
-def employment_stability(wkhp: str = "wkhp") -> Column:
-    """Usual weekly hours: 35+ full time, 20-34 part time, under 20 limited, none not working."""
-    h = F.col(wkhp)
-    return first_match([
-        (h.isNotNull() & (h >= 35), "Stable_Full_Time_Employment"),
-        (h.isNotNull() & (h >= 20) & (h < 35), "Stable_Part_Time_Employment"),
-        (h.isNotNull() & (h < 20), "Limited_Hours_Employment"),
-        (h.isNull() | (h == 0), "Not_Working_Recently"),
-    ], "Unknown_Employment_Status")
+def wealth_indicators(ten: str = "ten", veh: str = "veh", owner: tuple[str, ...] = ("1", "2"), vehicles: int = 2) -> Column:
+    """How many of two signs of wealth a household shows: an owned home, and at least ``vehicles`` vehicles.
+
+    NULL without a tenure; an unknown number of vehicles counts as none.
+    """
+    signs = F.col(ten).isin(*owner).cast("int") + F.coalesce((F.col(veh) >= vehicles).cast("int"), F.lit(0))
+    return F.concat(signs.cast("string"), F.lit(" of 2"))
+
+
+def hours_band(hours: str = "wkhp", edges: tuple[int, ...] = (1, 20, 35)) -> Column:
+    """Usual weekly hours as a band that starts at one of ``edges``; ``none`` below the first and for NULL."""
+    names = [f"{a}-{b - 1}" for a, b in zip(edges, edges[1:])] + [f"{edges[-1]}+"]
+    return first_match([(F.col(hours) >= a, name) for a, name in reversed(list(zip(edges, names)))], "none")
 
 
 # --- place names ------------------------------------------------------------------------------

@@ -327,14 +327,14 @@ SELECTION_STRATA_MIN_CELL = 10
 
 
 def selection_strata_ratio(frame: DataFrame, min_cell: int = SELECTION_STRATA_MIN_CELL) -> DataFrame:
-    """The ratio inside immigration-era, wealth-indicator and employment-stability strata, to
+    """The ratio inside strata of entry decade, wealth indicators and weekly hours, to
     test whether selection on entry timing, wealth or work hours explains the pattern."""
-    from ..functions.recode import employment_stability, immigration_era, wealth_band
+    from ..functions.recode import entry_decade, hours_band, wealth_indicators
     strata = F.array(
-        F.struct(F.lit("immigration_era").alias("stratifier"), immigration_era("yoep", "cit").alias("stratum")),
-        F.struct(F.lit("wealth").alias("stratifier"), wealth_band("ten", "veh").alias("stratum")),
-        F.struct(F.lit("employment_stability").alias("stratifier"), employment_stability("wkhp").alias("stratum")))
-    rows = classify(frame).select("year", "group_label", "level", OUTCOME, F.inline(strata))
+        F.struct(F.lit("entry_decade").alias("stratifier"), entry_decade("yoep", "cit").alias("stratum")),
+        F.struct(F.lit("wealth").alias("stratifier"), wealth_indicators("ten", "veh").alias("stratum")),
+        F.struct(F.lit("weekly_hours").alias("stratifier"), hours_band("wkhp").alias("stratum")))
+    rows = classify(frame).select("year", "group_label", "level", OUTCOME, F.inline(strata)).where("stratum is not null")
     keys = ["year", "stratifier", "stratum"]
     r = gap_ratio(rows, keys, min_cell=min_cell).where(F.col("groups_high") >= 3)
     band = band_by_thresholds(F.col("ratio"), [(3, "Very Strong"), (2, "Strong"), (1.5, "Moderate")], "Weak")

@@ -128,6 +128,12 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
     idx = F.greatest(F.lit(0), F.least(idx, F.col("_n_obs") - 1))
     # n_obs has years x copies rows; a key without observed rows keeps its current fill
     missing = m_r.join(F.broadcast(n_obs), keys, "left").withColumn("_at", idx)
+    # observed rows with the nearest prediction are all equally good donors: draw among every one of them
+    tied = o_r.groupBy(*keys, "_pred").agg(F.min("_r_obs").alias("_low"), F.max("_r_obs").alias("_high"))
+    nearest = o_r.select(*keys, "_pred", F.col("_r_obs").alias("_at")).join(tied, [*keys, "_pred"]).drop("_pred")
+    again = hash_uniform(seed + 1, F.lit(salt), "imputation", *TIE_BREAK)
+    missing = missing.join(nearest, [*keys, "_at"], "left").withColumn(
+        "_at", F.col("_low") + F.floor(again * (F.col("_high") - F.col("_low") + 1)).cast("long")).drop("_low", "_high")
     donor_vals = o_r.select(*keys, F.col("_r_obs").alias("_at"), F.col(target).alias("_donor"))
     filled_missing = missing.join(donor_vals, [*keys, "_at"], "left") \
         .withColumn(filled, F.coalesce(F.col("_donor"), F.col(filled))) \

@@ -242,4 +242,4 @@ def growth_summary(trend: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def highlight_subset(table: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rows of a comparison table for the named indicators only (a summary sheet)."""
-    return table.join(indicators.select("variable").distinct(), "variable", "left_semi")
+    return table.join(indicators.select("variable").distinct(), "variable", "left_semi").select(table.columns)

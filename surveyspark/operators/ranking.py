@@ -63,15 +63,20 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     spark = df.sparkSession
     tiles = dict(tiles or {})
     part = list(partition_cols)
+    returned = df.columns
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     order_names = [c for c in order_cols if isinstance(c, str)]
     not_null = F.lit(True)
     for c in order_names:
         not_null = not_null & F.col(c).isNotNull()
-    valid = df.where(not_null) if order_names else df
+    if order_names:
+        # rows without an order value form groups of their own, so the input is read only once
+        part = [*part, "_known"]
+        df = df.withColumn("_known", not_null)
+        max_groups = max_groups and 2 * max_groups
     sort_key = [F.col(c) for c in part] + order_exprs
-    ranged = valid.repartitionByRange(num_partitions, *sort_key) if num_partitions \
-        else valid.repartitionByRange(*sort_key)
+    ranged = df.repartitionByRange(num_partitions, *sort_key) if num_partitions \
+        else df.repartitionByRange(*sort_key)
     ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id())
     path = scratch_path(spark, "ranked")
     ranged.write.parquet(path)
@@ -95,23 +100,14 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
         ids["*"], right["_off"], right["_first"], right["_grp_n"])
     rank0 = F.col("_off") + F.col("_pos") - F.col("_first")
     out = joined.withColumn("_r0", rank0)
-    for name, k in tiles.items():
-        out = out.withColumn(name, ntile_bucket(F.col("_r0"), F.col("_grp_n"), k))
+    ranks = {name: ntile_bucket(F.col("_r0"), F.col("_grp_n"), k) for name, k in tiles.items()}
     if rank_col:
-        out = out.withColumn(rank_col, F.col("_r0"))
+        ranks[rank_col] = F.col("_r0")
     if count_col:
-        out = out.withColumn(count_col, F.col("_grp_n"))
-    out = out.drop("_r0", "_off", "_first", "_grp_n", "_pid", "_pos")
+        ranks[count_col] = F.col("_grp_n")
     if order_names:
-        nulls = df.where(~not_null)
-        for name in tiles:
-            nulls = nulls.withColumn(name, F.lit(None).cast("int"))
-        if rank_col:
-            nulls = nulls.withColumn(rank_col, F.lit(None).cast("long"))
-        if count_col:
-            nulls = nulls.withColumn(count_col, F.lit(None).cast("long"))
-        out = out.unionByName(nulls)
-    return out
+        ranks = {name: F.when(F.col("_known"), value) for name, value in ranks.items()}
+    return out.select(*[c for c in returned if c not in ranks], *[value.alias(name) for name, value in ranks.items()])
 
 
 def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col: str,

@@ -122,4 +122,4 @@ def growth_summary(spark, base_dir):
 
 def highlight_summary(spark, base_dir):
     s, roles = _pair(spark, base_dir)
-    return L.highlight_subset(L.yearly_comparison(s, roles), L.key_indicators(s)).drop("variable")
+    return L.highlight_subset(L.yearly_comparison(s, roles), L.key_indicators(s))

@@ -553,28 +553,17 @@ FROM ba_pg p JOIN ba USING (year, analysis_type)"""
 
 SELECTION_STRATA_RATIO = ANALYSIS_FRAME_CTES + """,
 srows AS (
-  SELECT year, group_label, level, per_capita_income, 'immigration_era' AS stratifier,
-    CASE WHEN yoep IS NULL OR coalesce(cit IN ('1', '2', '3'), false) THEN 'Native_Born_US_Citizen'
-         WHEN yoep >= 2010 THEN 'Recent_Immigrant_2010_Plus'
-         WHEN yoep >= 2000 AND yoep < 2010 THEN 'Established_Immigrant_2000s'
-         WHEN yoep < 2000 THEN 'Long_Term_Immigrant_Pre_2000'
-         ELSE 'Unknown_Immigration_Status' END AS stratum
+  SELECT year, group_label, level, per_capita_income, 'entry_decade' AS stratifier,
+    CASE WHEN yoep IS NULL OR coalesce(cit IN ('1', '2', '3'), false) THEN 'native'
+         ELSE CAST(CAST(floor(yoep / 10) * 10 AS INT) AS VARCHAR) || 's' END AS stratum
   FROM classified
   UNION ALL
   SELECT year, group_label, level, per_capita_income, 'wealth',
-    CASE WHEN coalesce(ten IN ('1', '2'), false) AND veh >= 2 THEN 'High_Wealth_Indicators'
-         WHEN coalesce(ten IN ('1', '2'), false) AND (veh IS NULL OR veh <= 1) THEN 'Medium_Wealth_Homeowner'
-         WHEN coalesce(ten = '3', false) AND veh >= 2 THEN 'Medium_Wealth_Renter'
-         WHEN coalesce(ten = '3', false) AND (veh IS NULL OR veh <= 1) THEN 'Low_Wealth_Indicators'
-         ELSE 'Unknown_Wealth_Status' END
-  FROM classified
+    CAST(CAST(ten IN ('1', '2') AS INT) + coalesce(CAST(veh >= 2 AS INT), 0) AS VARCHAR) || ' of 2'
+  FROM classified WHERE ten IS NOT NULL
   UNION ALL
-  SELECT year, group_label, level, per_capita_income, 'employment_stability',
-    CASE WHEN wkhp >= 35 THEN 'Stable_Full_Time_Employment'
-         WHEN wkhp >= 20 AND wkhp < 35 THEN 'Stable_Part_Time_Employment'
-         WHEN wkhp < 20 THEN 'Limited_Hours_Employment'
-         WHEN wkhp IS NULL OR wkhp = 0 THEN 'Not_Working_Recently'
-         ELSE 'Unknown_Employment_Status' END
+  SELECT year, group_label, level, per_capita_income, 'weekly_hours',
+    CASE WHEN wkhp >= 35 THEN '35+' WHEN wkhp >= 20 THEN '20-34' WHEN wkhp >= 1 THEN '1-19' ELSE 'none' END
   FROM classified
 ),
 scells AS (

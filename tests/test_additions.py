@@ -7,8 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from surveyspark.functions.recode import (employment_stability, immigration_era, short_place_name,
-                                          wealth_band)
+from surveyspark.functions.recode import entry_decade, hours_band, short_place_name, wealth_indicators
 from surveyspark.operators import catalog, gaps, longitudinal as L
 from surveyspark.plans import longitudinal, person
 from surveyspark.sinks.writers import write_per_key
@@ -20,17 +19,10 @@ def test_strata_recodes_first_match_with_nulls(spark):
     rows = [(None, "4", "1", 2.0, 40.0), (2015.0, "4", "2", None, 25.0), (2005.0, "5", "3", 3.0, 10.0),
             (1990.0, "1", "3", 0.0, 0.0), (1990.0, "4", None, 5.0, None), (2000.0, None, "4", 1.0, 35.0)]
     df = spark.createDataFrame(rows, "yoep double, cit string, ten string, veh double, wkhp double")
-    got = df.select(immigration_era().alias("era"), wealth_band().alias("wealth"),
-                    employment_stability().alias("work")).collect()
-    assert [r["era"] for r in got] == [
-        "Native_Born_US_Citizen", "Recent_Immigrant_2010_Plus", "Established_Immigrant_2000s",
-        "Native_Born_US_Citizen", "Long_Term_Immigrant_Pre_2000", "Established_Immigrant_2000s"]
-    assert [r["wealth"] for r in got] == [
-        "High_Wealth_Indicators", "Medium_Wealth_Homeowner", "Medium_Wealth_Renter",
-        "Low_Wealth_Indicators", "Unknown_Wealth_Status", "Unknown_Wealth_Status"]
-    assert [r["work"] for r in got] == [
-        "Stable_Full_Time_Employment", "Stable_Part_Time_Employment", "Limited_Hours_Employment",
-        "Limited_Hours_Employment", "Not_Working_Recently", "Stable_Full_Time_Employment"]
+    got = df.select(entry_decade().alias("era"), wealth_indicators().alias("wealth"), hours_band().alias("work")).collect()
+    assert [r["era"] for r in got] == ["native", "2010s", "2000s", "native", "1990s", "2000s"]
+    assert [r["wealth"] for r in got] == ["2 of 2", "1 of 2", "1 of 2", "0 of 2", None, "0 of 2"]
+    assert [r["work"] for r in got] == ["35+", "20-34", "1-19", "none", "none", "35+"]
 
 
 def test_short_place_name_keeps_unmatched(spark):
@@ -88,10 +80,10 @@ def test_selection_strata_ratio_matches_brute_force(spark, sf001):
            gaps.selection_strata_ratio(frame, min_cell=2).collect()}
     pdf = gaps.classify(frame).select(
         "year", "group_label", "level", "per_capita_income",
-        immigration_era().alias("immigration_era"), wealth_band().alias("wealth"),
-        employment_stability().alias("employment_stability")).toPandas()
+        entry_decade().alias("entry_decade"), wealth_indicators().alias("wealth"),
+        hours_band().alias("weekly_hours")).toPandas()
     exp = {}
-    for strat in ["immigration_era", "wealth", "employment_stability"]:
+    for strat in ["entry_decade", "wealth", "weekly_hours"]:
         for (year, stratum), g in pdf.groupby(["year", strat]):
             cells = g.groupby(["group_label", "level"]).per_capita_income.agg(["count", "median"])
             cells = cells[cells["count"] >= 2]["median"].unstack()
@@ -134,4 +126,4 @@ def test_highlight_summary_is_a_subset(spark, sf001):
     h = longitudinal.highlight_summary(spark, sf001)
     full = longitudinal.yearly_comparison(spark, sf001)
     assert h.count() > 0
-    assert h.exceptAll(full.drop("variable")).count() == 0
+    assert h.exceptAll(full).count() == 0

@@ -26,6 +26,12 @@ def test_distribution_tails_at_known_critical_values():
     assert math.isclose(f_upper_tail(2.042272 ** 2, 1, 30), 0.05, abs_tol=1e-6)
     assert math.isclose(chi2_upper_tail(2.0, 2), math.exp(-1.0), rel_tol=1e-9)
     assert chi2_upper_tail(0.0, 3) == pytest.approx(1.0)
+    assert math.isclose(chi2_upper_tail(400.0, 2), math.exp(-200.0), rel_tol=1e-9)
+    # F(2, n) has the tail (1 + 2 f / n) ^ (-n / 2); with many degrees of freedom chi-square is nearly normal
+    assert all(math.isclose(f_upper_tail(f, 2, n), (1 + 2 * f / n) ** (-n / 2), rel_tol=1e-7)
+               for f in (0.01, 1.0, 30.0) for n in (1, 7, 4000))
+    assert math.isclose(f_upper_tail(1.0, 1e10, 1e10), 0.5, abs_tol=1e-7)
+    assert math.isclose(chi2_upper_tail(1e10 + 1.644854 * math.sqrt(2e10), 1e10), 0.05, abs_tol=1e-5)
 
 
 def test_anova_matches_brute_force(spark, sf001, frame_pdf):
@@ -213,3 +219,22 @@ def test_profiles_group_profile_median_brute_force(spark, sf0001):
 def test_models_eta_squared_is_a_share(spark, sf001):
     out = models.effect_sizes(person.person_frame(spark, sf001)).toPandas().dropna(subset=["eta_squared"])
     assert ((out.eta_squared >= 0) & (out.eta_squared <= 1)).all()
+
+
+def test_imputed_values_spread_like_observed_ones(spark):
+    # made-up rows: all people of a group share age and degree, so their predictions are tied
+    rng = np.random.default_rng(3)
+    rows = [(f"2019HU{i:07d}", "01", 2019, f"g{i % 2}", 40.0, None if i % 5 == 0 else float(v), 1)
+            for i, v in enumerate(rng.normal(50_000, 12_000, 3000).round(2))]
+    masked = spark.createDataFrame(rows, "serialno string, sporder string, year int, group_label string, agep double, "
+                                         "income_masked double, degree_masked int")
+    done = impute.impute_chained_pmm(masked, m=1, iterations=1).toPandas()
+    for _, g in done.groupby("group_label"):
+        imputed, observed = g.income_filled[g.income_imputed], g.income_filled[~g.income_imputed]
+        assert imputed.nunique() > 0.7 * len(imputed)
+        assert 0.85 < imputed.std() / observed.std() < 1.15
+
+
+def test_rank_reads_its_input_once(spark, sf0001):
+    plan = person.person_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "person_records" not in plan
