@@ -17,13 +17,14 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
     Documents stand in order of a hash of their text, then of their id, so that a shard is a fair mix
     and equal texts stand side by side. The total size is cut at equal steps; a document belongs
     where its middle falls. Shard sizes thus differ by one document at most. ``slot`` counts a shard's
-    documents from 0. A null text has size ``OVERHEAD`` and no checksum. No text is moved: only
-    sizes and checksums are.
+    documents from 0. A null text has size ``OVERHEAD`` and no checksum. Texts are read once and not moved:
+    only sizes and checksums are.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + OVERHEAD
     rows = docs.select(id_col, size.alias("size"), F.crc32(F.encode(text_col, "UTF-8")).alias("text_crc32"),
                        F.xxhash64(text_col).alias("mixed"))
     with Workspace(docs.sparkSession) as ws:
+        rows = ws.table(rows)
         placed = running_totals(rows, ["mixed", id_col], "size", ws)
         total = rows.agg(F.sum("size")).first()[0] or 1
         middle = (F.col("before") + F.col("size") / 2) * shards / total
