@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.recode import group_label, is_owner, poverty_band
 from ..functions.semantics import to_int
-from .ranking import MedianOf, agg_with_medians
+from .quantiles import MedianOf, agg_with_medians
 
 COMPLIANCE_INPUTS = ["year", "agep", "schl", "msp", "fer", "esr", "wkhp", "rac1p", "hisp", "povpip",
                      "pincp", "ten"]

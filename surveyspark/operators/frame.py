@@ -21,6 +21,7 @@ FRAME_COLUMNS = [
     "has_graduate", "age_band", "is_married", "never_married", "full_time", "children_at_home",
     "per_capita_income", "income_decile", "income_quintile",
 ]
+RANK_COLUMNS = ["income_decile", "income_quintile"]
 # person columns the recodes read
 FRAME_INPUTS = ["year", "state", "puma", "agep", "rac1p", "hisp", "schl", "mar", "wkhp", "hht",
                 "np", "hincp"]
@@ -56,14 +57,19 @@ def eligible(df: DataFrame) -> DataFrame:
                     & F.col("edu").isNotNull() & (pci > 0) & (pci < 500000))
 
 
-def build_analysis_frame(persons: DataFrame, extra: Sequence[str] = (), keep_rank: bool = False) -> DataFrame:
+def build_analysis_frame(persons: DataFrame, extra: Sequence[str] = (), keep_rank: bool = False,
+                         ranks: bool = True) -> DataFrame:
     """Analysis frame from current person rows.
 
     ``extra`` person columns are carried along for reports that need them (column pruning keeps
     the scan to what is used). ``keep_rank`` keeps the per-year 0-based income rank ``_rank``
-    and year size ``_n`` for exact quantiles.
+    and year size ``_n`` for exact quantiles. Without ``ranks`` the frame has no deciles and
+    quintiles, and nothing is put in order.
     """
     base = eligible(recode_persons(persons))
+    if not ranks:
+        return base.select(*[c for c in FRAME_COLUMNS if c not in RANK_COLUMNS],
+                           *[c for c in extra if c not in FRAME_COLUMNS])
     ranked = rank_within(base, ["year"], ["per_capita_income", *TIE_BREAK],
                          tiles={"income_decile": 10, "income_quintile": 5},
                          rank_col="_rank" if keep_rank else None, count_col="_n" if keep_rank else None,

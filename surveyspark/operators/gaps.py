@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ..functions.semantics import band_by_thresholds, first_match
 from ..functions.recode import education_pathway, generation_cohort
 from .frame import add_deciles, classify, level_of
-from .ranking import exact_medians, value_at_ranks
+from .quantiles import exact_medians
+from .ranking import ntile_bucket, value_at_ranks
 
 OUTCOME = "per_capita_income"
 
@@ -32,7 +33,7 @@ def group_level_medians(rows: DataFrame, keys: Sequence[str], outcome: str = OUT
     than ``min_cell`` rows counts as absent, and a group with neither level kept is dropped.
 
     ``min_cell`` is a constant or the name of a column constant within each key. The medians
-    are exact cell medians from ``exact_medians`` (a size-checked aggregation); the cell table
+    are exact cell medians from ``exact_medians``; the cell table
     has one row per (key, group, level), so folding it per group is a small aggregation.
     """
     keys = list(keys)
@@ -253,15 +254,17 @@ def trim_sweep(ranked_frame: DataFrame, levels: Sequence[int] = TRIM_LEVELS) ->
         .join(qs.select("year", F.col("p").alias("p_lo"), F.col("q").alias("lo")), ["year", "p_lo"]) \
         .join(qs.select("year", F.col("p").alias("p_hi"), F.col("q").alias("hi")), ["year", "p_hi"]) \
         .select("year", "keep_pct", "lo", "hi")
-    # bounds has years x levels rows: broadcast is bounded by the level list
-    kept = ranked_frame.drop("_rank", "_n", "income_decile", "income_quintile") \
-        .join(F.broadcast(bounds), "year") \
-        .where((F.col(OUTCOME) >= F.col("lo")) & (F.col(OUTCOME) <= F.col("hi")))
-    kept = add_deciles(kept, OUTCOME, ["year", "keep_pct"], decile_col="income_decile",
-                       groups_per_year=len(levels))
-    n_kept = kept.groupBy("year", "keep_pct").agg(F.count(F.lit(1)).alias("n_kept"))
+    # the kept rows of a level are one stretch of the income order, so their places in it follow from
+    # the number of rows below; bounds has years x levels rows, so its broadcast is bounded
+    income = F.col(OUTCOME)
+    rows = ranked_frame.join(F.broadcast(bounds), "year")
+    sizes = rows.groupBy("year", "keep_pct").agg(
+        F.count_if(income < F.col("lo")).alias("_below"),
+        F.count_if(income.between(F.col("lo"), F.col("hi"))).alias("n_kept"))
+    kept = rows.where(income.between(F.col("lo"), F.col("hi"))).join(F.broadcast(sizes), ["year", "keep_pct"]) \
+        .withColumn("income_decile", ntile_bucket(F.col("_rank") - F.col("_below"), F.col("n_kept"), 10))
     r = gap_ratio(classify(kept), ["year", "keep_pct"])
-    out = bounds.join(n_kept, ["year", "keep_pct"], "left").join(r, ["year", "keep_pct"], "left")
+    out = bounds.join(sizes, ["year", "keep_pct"], "left").join(r, ["year", "keep_pct"], "left")
     return out.select("year", "keep_pct", "lo", "hi", F.coalesce("n_kept", F.lit(0)).alias("n_kept"),
                       "between_range", "avg_within_gap", "ratio")
 

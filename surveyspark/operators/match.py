@@ -1,60 +1,54 @@
 """Propensity-score matching inside occupation blocks, then the ratio on the matched set.
 
-The propensity model's covariates are categorical (group, marriage, children) plus age in whole
-years, so every person falls in one covariate cell and all persons of a cell share one score.
-That makes both steps work on a small cell table instead of rows:
-
-* logistic regression per (year, block) by Newton-Raphson on grouped binomial counts (exact MLE,
-  same as fitting on rows), in ``applyInPandas`` over at most a few hundred cells per block;
-* 1:1 nearest-neighbour matching without replacement, greedy from the highest treated score,
-  on cell counts (units in a cell are exchangeable), giving how many treated and control units
-  of each cell are matched;
-* the matched units of a cell are its first k rows in a hash order of (seed, key), picked with
-  the distributed exact rank - no row-level pairing and no group collected into one task.
+Treatment and covariates are parameters. Covariates have few values (flags, groups, whole years of age),
+so people with the same values form a cell and share one score. Both steps then work on cells, not people:
+
+* logistic regression per year and block on the counts of each cell, by Newton's method;
+* nearest-neighbour matching without replacement, one to one and from the highest score down, which
+  says how many treated and untreated people of each cell are matched;
+* the matched people of a cell are its first ones in a hash order, found with the distributed rank.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.recode import occupation_group
-from .frame import classify, level_of
-from .gaps import gap_ratio
+from ..functions.recode import GROUP_LABELS, occupation_group
+from .frame import add_deciles, classify
+from .gaps import OUTCOME, gap_ratio
 from .ranking import rank_within
 from .resample import hash_uniform
 
-CELL_KEYS = ["group_label", "is_married", "children_at_home", "age"]
-MATCH_SCHEMA = ("year int, block string, group_label string, is_married int, children_at_home int, age int, "
-                "score double, t_take long, c_take long, max_distance double")
+COVARIATES = ["has_bachelors", "is_married", "children_at_home", "full_time", "age"]
+# penalty on the coefficients: keeps scores inside (0, 1) in blocks that the covariates separate fully
+RIDGE = 0.01
 
 
-def _logit_fit(cells: pd.DataFrame) -> np.ndarray:
-    levels = sorted(cells["group_label"].unique())
-    age = cells["age"].to_numpy(float)
-    age = (age - age.mean()) / (age.std() or 1.0)
-    cols = [np.ones(len(cells)), age, cells["is_married"].to_numpy(float), cells["children_at_home"].to_numpy(float)]
-    cols += [(cells["group_label"] == lv).to_numpy(float) for lv in levels[1:]]
-    x = np.stack(cols, axis=1)
+def _scores(cells: pd.DataFrame, covariates: Sequence[str]) -> np.ndarray:
+    """Probability of treatment of every cell."""
+    x = pd.get_dummies(cells[list(covariates)], drop_first=True).to_numpy(float)
+    x = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1.0)
+    x = np.column_stack([np.ones(len(x)), x])
     n, t = cells["n"].to_numpy(float), cells["n_t"].to_numpy(float)
     beta = np.zeros(x.shape[1])
-    for _ in range(50):
+    step = np.ones_like(beta)
+    while np.abs(step).max() > 1e-8:
         p = 1.0 / (1.0 + np.exp(-(x @ beta)))
-        w = n * p * (1 - p)
-        grad = x.T @ (t - n * p)
-        hess = x.T @ (x * w[:, None]) + 1e-9 * np.eye(x.shape[1])
-        step = np.linalg.solve(hess, grad)
+        hess = x.T @ (x * (n * p * (1 - p))[:, None]) + RIDGE * np.eye(len(beta))
+        step = np.linalg.solve(hess, x.T @ (t - n * p) - RIDGE * beta)
+        step /= max(1.0, np.abs(step).max())
         beta += step
-        if np.max(np.abs(step)) < 1e-10:
-            break
     return 1.0 / (1.0 + np.exp(-(x @ beta)))
 
 
-def _match_block(pdf: pd.DataFrame) -> pd.DataFrame:
+def _match_block(pdf: pd.DataFrame, covariates: Sequence[str]) -> pd.DataFrame:
     pdf = pdf.reset_index(drop=True)
-    score = _logit_fit(pdf)
+    score = _scores(pdf, covariates)
     n_t = pdf["n_t"].to_numpy(np.int64)
     avail = (pdf["n"] - pdf["n_t"]).to_numpy(np.int64).copy()
     t_take = np.zeros(len(pdf), np.int64)
@@ -71,40 +65,48 @@ def _match_block(pdf: pd.DataFrame) -> pd.DataFrame:
             t_take[i] += k
             c_take[j] += k
             max_d = max(max_d, float(d[j]))
-    out = pdf[["year", "block", *CELL_KEYS]].copy()
+    out = pdf[["year", "block", *covariates]].copy()
     out["score"] = score
     out["t_take"] = t_take
     out["c_take"] = c_take
     out["max_distance"] = max_d
+    out["block_rows"] = pdf["n"].sum()
     return out
 
 
-def matched_set(frame: DataFrame, seed: int = 5, min_rows: int = 100, min_treated: int = 20,
-                min_classified: int = 50) -> DataFrame:
+def matched_set(frame: DataFrame, seed: int = 5, treatment: Column | None = None,
+                covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """People matched one to one within their year and occupation block.
+
+    ``treatment`` is a condition on frame columns; by default, belonging to any but the first group.
+    Every block with people on both sides is matched, however small; ``block_rows`` is its size. People
+    with an unknown covariate or occupation take no part.
+    """
+    treatment = F.col("group_label") != GROUP_LABELS[0] if treatment is None else treatment
+    cell = ["year", "block", *covariates]
     rows = frame.where(F.col("agep").between(30, 50) & F.col("occp").isNotNull()) \
         .withColumns({"block": occupation_group("occp"), "age": F.col("agep").cast("int"),
-                      "treated": (F.col("has_bachelors") == 1).cast("int"),
-                      "level": level_of(F.col("has_bachelors"), F.col("income_decile"))})
-    sizes = rows.groupBy("year", "block").agg(F.count(F.lit(1)).alias("_n"), F.sum("treated").alias("_t"),
-                                              F.count("level").alias("_c"))
-    ok = sizes.where((F.col("_n") >= min_rows) & (F.col("_t") >= min_treated) & (F.col("_c") >= min_classified))
-    rows = rows.join(F.broadcast(ok.select("year", "block")), ["year", "block"], "left_semi")
-    cells = rows.groupBy("year", "block", *CELL_KEYS).agg(F.count(F.lit(1)).alias("n"),
-                                                          F.sum("treated").alias("n_t"))
-    plan = cells.groupBy("year", "block").applyInPandas(_match_block, MATCH_SCHEMA)
-    ranked = rank_within(rows.withColumn("_u", hash_uniform(seed, "serialno", "sporder")),
-                         ["year", "block", *CELL_KEYS, "treated"], ["_u", "serialno", "sporder"],
-                         rank_col="_k", count_col=None)
-    j = ranked.join(plan, ["year", "block", *CELL_KEYS])
+                      "treated": treatment.cast("int")}).dropna(subset=[*cell, "treated"])
+    ranked = rank_within(rows.withColumn("_u", hash_uniform(seed, "serialno", "sporder")), [*cell, "treated"],
+                         ["_u", "serialno", "sporder"], rank_col="_k", count_col=None)
+    counts = ranked.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.sum("treated").alias("n_t"))
+    types = ", ".join(f"{c} {counts.schema[c].dataType.simpleString()}" for c in cell)
+    plan = counts.groupBy("year", "block").applyInPandas(
+        lambda pdf: _match_block(pdf, covariates),
+        f"{types}, score double, t_take long, c_take long, max_distance double, block_rows long")
     take = F.when(F.col("treated") == 1, F.col("t_take")).otherwise(F.col("c_take"))
-    return j.where(F.col("_k") < take).drop("_k", "_u")
+    return ranked.join(plan, cell).where(F.col("_k") < take).drop("_k", "_u")
 
 
-def matched_ratio(frame: DataFrame, seed: int = 5) -> DataFrame:
-    m = matched_set(frame, seed)
-    summary = m.groupBy("year").agg(F.countDistinct("block").cast("int").alias("blocks"),
-                                    F.sum("treated").alias("matched_pairs"),
-                                    F.max("max_distance").alias("max_distance"))
-    r = gap_ratio(classify(m.drop("level"), ages=None), ["year"])
+def matched_ratio(frame: DataFrame, seed: int = 5, treatment: Column | None = None,
+                  covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """The ratio per year among matched people, with income deciles formed among them."""
+    m = matched_set(frame, seed, treatment, covariates).drop("income_decile", "income_quintile")
+    m = add_deciles(m, OUTCOME, decile_col="income_decile")
+    summary = m.groupBy("year").agg(
+        F.countDistinct("block").cast("int").alias("blocks"), F.min("block_rows").alias("smallest_block"),
+        F.sum("treated").alias("matched_pairs"), F.max("max_distance").alias("max_distance"))
+    r = gap_ratio(classify(m, ages=None), ["year"])
     return summary.join(r, "year", "left").select(
-        "year", "blocks", "matched_pairs", "max_distance", "n_high", "n_low", "between_range", "avg_within_gap", "ratio")
+        "year", "blocks", "smallest_block", "matched_pairs", "max_distance", "n_high", "n_low", "between_range",
+        "avg_within_gap", "ratio")

@@ -175,8 +175,24 @@ OLS_INTERACTION_SCHEMA = ("year int, position int, term string, estimate double,
                           "t_value double, n long")
 
 
+def estimable(xtx: np.ndarray, order: list[int], tol: float = 1e-9) -> list[int]:
+    """The terms, taken in ``order``, that are no linear combination of earlier ones."""
+    scale = np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0))
+    rest = xtx / np.outer(scale, scale)
+    kept = []
+    for i in order:
+        if rest[i, i] > tol:
+            kept.append(i)
+            rest = rest - np.outer(rest[:, i], rest[i]) / rest[i, i]
+    return kept
+
+
 def ols_interaction_cells(pdf: pd.DataFrame) -> pd.DataFrame:
-    """pincp ~ total * group * poverty_band, terms in the usual model-formula order."""
+    """pincp ~ total * group * poverty_band, terms in the usual model-formula order.
+
+    A term that the year's people cannot tell from earlier terms (say, of a group and poverty band that
+    nobody is in) is left out of the model and reported with nulls.
+    """
     year = pdf["year"].iloc[0]
     g_levels = sorted(pdf["group_label"].unique())
     p_levels = sorted(pdf["poverty_band"].unique())
@@ -191,11 +207,6 @@ def ols_interaction_cells(pdf: pd.DataFrame) -> pd.DataFrame:
     b_names = ["total"] + [f"total:{x}" for x in g_names + p_names + gp_names]
     xtx, xty = _xtx_from_cells(a, pdf, "full")
     n = float(pdf["n"].sum())
-    beta, ssr, _ = _solve(xtx, xty, float(pdf["syy"].sum()), float(pdf["sy"].sum()), n)
-    k = int(np.linalg.matrix_rank(xtx))
-    sigma2 = ssr / (n - k) if n > k else np.nan
-    cov = np.linalg.pinv(xtx) * sigma2
-    se = np.sqrt(np.clip(np.diag(cov), 0, None))
     # formula order: intercept, total, group, band, total:group, total:band, group:band, total:group:band
     ng, npb = len(g_names), len(p_names)
     a_idx = list(range(a.shape[1]))
@@ -203,11 +214,16 @@ def ols_interaction_cells(pdf: pd.DataFrame) -> pd.DataFrame:
     order = [0, b_off] + a_idx[1:1 + ng + npb] + [b_off + i for i in range(1, 1 + ng + npb)] \
         + a_idx[1 + ng + npb:] + [b_off + i for i in range(1 + ng + npb, a.shape[1])]
     names = a_names + b_names
-    rows = []
-    for pos, i in enumerate(order, start=1):
-        t = beta[i] / se[i] if se[i] > 0 else np.nan
-        rows.append((year, pos, names[i], float(beta[i]), float(se[i]), float(t), int(n)))
-    return pd.DataFrame(rows, columns=["year", "position", "term", "estimate", "std_error", "t_value", "n"])
+    kept = estimable(xtx, order)
+    inner = xtx[np.ix_(kept, kept)]
+    beta, ssr, _ = _solve(inner, xty[kept], float(pdf["syy"].sum()), float(pdf["sy"].sum()), n)
+    sigma2 = ssr / (n - len(kept)) if n > len(kept) else np.nan
+    se = np.sqrt(np.diag(np.linalg.inv(inner)) * sigma2)
+    found = pd.DataFrame({"estimate": beta, "std_error": se, "t_value": beta / np.where(se > 0, se, np.nan)}, index=kept)
+    out = found.reindex(order).reset_index(drop=True)
+    out.insert(0, "term", [names[i] for i in order])
+    return out.assign(year=year, position=range(1, len(out) + 1), n=int(n))[
+        ["year", "position", "term", "estimate", "std_error", "t_value", "n"]]
 
 
 def ols_interaction(scored_adults: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions.recode import (FIELD_BASELINE, GROUP_LABELS, STEM_FIELDS, adequ
                                 occupation_group, property_value_band, work_intensity)
 from ..functions.semantics import rate_pct
 from .frame import classify
-from .ranking import MedianOf, agg_with_medians
+from .quantiles import MedianOf, agg_with_medians
 
 OUTCOME = "per_capita_income"
 

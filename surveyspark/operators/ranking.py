@@ -142,82 +142,3 @@ def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col:
     return res.select(*part, prob_col,
                       (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
                       .alias(out_col))
-
-
-# a median cell with at most this many rows uses Spark's exact ``median`` aggregate, whose buffer
-# holds the cell's distinct values in one task; larger cells are ranked across the cluster
-MEDIAN_BUFFER_ROWS = 2_000_000
-MEDIAN_BUFFER_CONF = "surveyspark.median.maxBufferRows"
-
-
-def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out: str = "med",
-                  count_col: str = "n", max_buffer_rows: int | None = None, p: float = 0.5,
-                  largest_cell: int | None = None) -> DataFrame:
-    """(keys, n, med) per key: ``n`` rows and the exact median of the non-NULL values (mean of
-    the middle two for an even count; NULL when every value is NULL). Another ``p`` gives the
-    exact linearly interpolated quantile, as SQL ``percentile`` does.
-
-    The largest cell is measured first (one aggregation over the input). When it fits the
-    buffer bound the medians are one grouped aggregation; otherwise every cell is ranked with
-    the distributed rank of ``rank_within`` and the middle values are read off their positions,
-    so no cell is ever gathered into one task. ``largest_cell`` is an upper bound on the cell
-    size that the caller already knows; it replaces the measuring pass.
-    """
-    spark = df.sparkSession
-    keys = list(keys)
-    bound = max_buffer_rows or int(spark.conf.get(MEDIAN_BUFFER_CONF, str(MEDIAN_BUFFER_ROWS)))
-    v = F.col(value) if isinstance(value, str) else value
-    rows = df.select(*keys, v.alias("_v"))
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    largest = largest_cell if largest_cell is not None else sizes.agg(F.max(count_col)).first()[0]
-    if largest is None or largest <= bound:
-        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col), _quantile(F.col("_v"), p).alias(out))
-    ranked = rank_within(rows.where(F.col("_v").isNotNull()), keys, ["_v"], rank_col="_rank",
-                         count_col="_n")
-    meds = value_at_ranks(ranked, keys, "_v", [p], out_col=out).drop("p")
-    return sizes.join(meds, [sizes[k].eqNullSafe(meds[k]) for k in keys], "left") \
-        .select(*[sizes[k] for k in keys], sizes[count_col], meds[out])
-
-
-def _quantile(v: Column, p: float) -> Column:
-    return F.median(v) if p == 0.5 else F.percentile(v, p)
-
-
-class MedianOf:
-    """An exact-median (or exact ``p`` quantile) output column for ``agg_with_medians``."""
-
-    def __init__(self, value: str | Column, name: str, p: float = 0.5):
-        self.value = F.col(value) if isinstance(value, str) else value
-        self.name = name
-        self.p = p
-
-
-def agg_with_medians(df: DataFrame, keys: Sequence[str], *cols, max_buffer_rows: int | None = None) -> DataFrame:
-    """``df.groupBy(keys).agg(cols)`` where ``cols`` may include ``MedianOf`` exact medians.
-
-    The largest key is measured first. When it fits the median buffer bound, everything is one
-    grouped aggregation with Spark's ``median``; otherwise the other aggregates stay one grouped
-    aggregation and each median comes from ``exact_medians`` (distributed rank), joined on the
-    keys. Output columns follow ``keys`` then ``cols`` in order.
-    """
-    spark = df.sparkSession
-    keys = list(keys)
-    bound = max_buffer_rows or int(spark.conf.get(MEDIAN_BUFFER_CONF, str(MEDIAN_BUFFER_ROWS)))
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0]
-    if largest is None or largest <= bound:
-        return df.groupBy(*keys).agg(*[_quantile(c.value, c.p).alias(c.name) if isinstance(c, MedianOf) else c
-                                       for c in cols])
-    plain = [c for c in cols if not isinstance(c, MedianOf)]
-    out = df.groupBy(*keys).agg(*plain) if plain else df.select(*keys).distinct()
-    plain_names = iter(out.columns[len(keys):])
-    names = []
-    for c in cols:
-        if not isinstance(c, MedianOf):
-            names.append(next(plain_names))
-            continue
-        m = exact_medians(df, keys, c.value, out=c.name, count_col="_n", max_buffer_rows=1, p=c.p).drop("_n")
-        m = m.select(*[F.col(k).alias(f"_m_{k}") for k in keys], c.name)
-        out = out.join(m, [out[k].eqNullSafe(m[f"_m_{k}"]) for k in keys], "left") \
-            .drop(*[f"_m_{k}" for k in keys])
-        names.append(c.name)
-    return out.select(*keys, *names)

@@ -14,10 +14,10 @@ from ..sources.tables import current_persons, read_table
 
 
 def person_frame(spark: SparkSession, base_dir: str, extra: Sequence[str] = (),
-                 keep_rank: bool = False) -> DataFrame:
+                 keep_rank: bool = False, ranks: bool = True) -> DataFrame:
     """Analysis frame of current persons, carrying ``extra`` person columns."""
     persons = current_persons(spark, base_dir, columns=FRAME_INPUTS + list(extra))
-    return build_analysis_frame(persons, extra, keep_rank=keep_rank)
+    return build_analysis_frame(persons, extra, keep_rank=keep_rank, ranks=ranks)
 
 
 def areas_2012(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stratum_verdict(spark, base_dir):
 
 
 def group_profile(spark, base_dir):
-    return profiles.group_profile(person_frame(spark, base_dir))
+    return profiles.group_profile(person_frame(spark, base_dir, ranks=False))
 
 
 def level_by_group_counts(spark, base_dir):
@@ -75,7 +75,7 @@ def high_achiever_comparison(spark, base_dir):
 
 
 def approx_income_deciles(spark, base_dir):
-    return profiles.approx_income_deciles(person_frame(spark, base_dir))
+    return profiles.approx_income_deciles(person_frame(spark, base_dir, ranks=False))
 
 
 def intensity_distribution(spark, base_dir):
@@ -83,11 +83,11 @@ def intensity_distribution(spark, base_dir):
 
 
 def degree_field_premium(spark, base_dir):
-    return profiles.degree_field_premium(person_frame(spark, base_dir, ["fod1p"]))
+    return profiles.degree_field_premium(person_frame(spark, base_dir, ["fod1p"], ranks=False))
 
 
 def stem_field_share(spark, base_dir):
-    return profiles.stem_field_share(person_frame(spark, base_dir, ["fod1p"]))
+    return profiles.stem_field_share(person_frame(spark, base_dir, ["fod1p"], ranks=False))
 
 
 def disability_rate_and_gap(spark, base_dir):
@@ -99,7 +99,7 @@ def immigrant_generation_gap(spark, base_dir):
 
 
 def language_band_medians(spark, base_dir):
-    return profiles.language_band_medians(person_frame(spark, base_dir, ["lanx", "eng"]))
+    return profiles.language_band_medians(person_frame(spark, base_dir, ["lanx", "eng"], ranks=False))
 
 
 def ownership_and_value_bands(spark, base_dir):
@@ -107,7 +107,7 @@ def ownership_and_value_bands(spark, base_dir):
 
 
 def same_occupation_range(spark, base_dir):
-    return profiles.same_occupation_range(person_frame(spark, base_dir, ["occp", "wagp", "wkhp"]))
+    return profiles.same_occupation_range(person_frame(spark, base_dir, ["occp", "wagp", "wkhp"], ranks=False))
 
 
 def indicator_profile(spark, base_dir):
@@ -115,11 +115,11 @@ def indicator_profile(spark, base_dir):
 
 
 def cells_by_family_structure(spark, base_dir):
-    return profiles.cells_by_family_structure(person_frame(spark, base_dir))
+    return profiles.cells_by_family_structure(person_frame(spark, base_dir, ranks=False))
 
 
 def frame_summary(spark, base_dir):
-    return profiles.frame_summary(person_frame(spark, base_dir))
+    return profiles.frame_summary(person_frame(spark, base_dir, ranks=False))
 
 
 def sample_adequacy(spark, base_dir):
@@ -139,11 +139,11 @@ def trim_sweep(spark, base_dir):
 
 
 def sector_adjusted_ratio(spark, base_dir):
-    return gaps.sector_adjusted_ratio(person_frame(spark, base_dir, ["indp"]))
+    return gaps.sector_adjusted_ratio(person_frame(spark, base_dir, ["indp"], ranks=False))
 
 
 def ratio_per_sector(spark, base_dir):
-    return gaps.ratio_per_sector(person_frame(spark, base_dir, ["indp"]))
+    return gaps.ratio_per_sector(person_frame(spark, base_dir, ["indp"], ranks=False))
 
 
 def _scored_adults(spark, base_dir):
@@ -213,7 +213,7 @@ def pooled_imputation_ratio(spark, base_dir):
 
 def matched_ratio(spark, base_dir, seed: int = 5):
     from ..operators.match import matched_ratio as match
-    return match(person_frame(spark, base_dir, ["occp"]), seed=seed)
+    return match(person_frame(spark, base_dir, ["occp"], ranks=False), seed=seed)
 
 
 def adjustment_before_after(spark, base_dir):

@@ -48,6 +48,11 @@ AREA_CATALOG_SCHEMA = _struct([
     ("state", S), ("puma", S), ("area_name", S), ("area_type", S),
     ("places", T.ArrayType(S, True)), ("vintage", I)])
 
+JOB_SCHEMA = _struct([
+    ("worker_id", L), ("employer_id", L), ("year", I), ("quarter", I), ("home_state", S), ("home_puma", S),
+    ("work_state", S), ("work_puma", S), ("industry", S), ("age_band", S), ("education", S), ("earnings", D),
+    ("landed_at", TS), ("batch_id", L)])
+
 SCHEMAS = {
     "person_records": PERSON_SCHEMA,
     "household_records": HOUSEHOLD_SCHEMA,
@@ -55,6 +60,7 @@ SCHEMAS = {
     "variable_dictionary": VARIABLE_DICTIONARY_SCHEMA,
     "code_values": CODE_VALUES_SCHEMA,
     "area_catalog": AREA_CATALOG_SCHEMA,
+    "job_records": JOB_SCHEMA,
 }
 
 # (key columns, ordering that picks the current landing) per landed table
@@ -64,3 +70,5 @@ HOUSEHOLD_KEY = ("serialno",)
 HOUSEHOLD_ORDER = ("landed_at", "batch_id")
 ESTIMATE_KEY = ("geoid", "year", "survey", "variable")
 ESTIMATE_ORDER = ("fetched_at",)
+JOB_KEY = ("worker_id", "employer_id", "year", "quarter")
+JOB_ORDER = ("landed_at", "batch_id")

@@ -2,8 +2,8 @@
 
 A landed table keeps every delivery: corrections arrive later with a later landing time, and
 exact repeats occur. The current table keeps, per key, the row with the greatest ordering tuple
-(e.g. ``(landed_at, batch_id)``). The rule is a single hash aggregation on the key, so Spark does
-a map-side partial aggregation before the shuffle and repeated deliveries shrink early.
+(e.g. ``(landed_at, batch_id)``). The rule is a single aggregation on the key, so Spark reduces
+repeated deliveries before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import (ESTIMATE_KEY, ESTIMATE_ORDER, HOUSEHOLD_KEY, HOUSEHOLD_ORDER, PERSON_KEY,
-                      PERSON_ORDER, SCHEMAS)
+from .schemas import (ESTIMATE_KEY, ESTIMATE_ORDER, HOUSEHOLD_KEY, HOUSEHOLD_ORDER, JOB_KEY, JOB_ORDER,
+                      PERSON_KEY, PERSON_ORDER, SCHEMAS)
 
 # estimate / moe codes the publisher uses for "not available"
 NOT_AVAILABLE_CODES = [-222222222.0, -333333333.0, -555555555.0, -666666666.0, -888888888.0,
@@ -33,16 +33,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple; exact repeats count once.
 
-    ``max_by`` over a packed struct keeps the full row; the ordering struct compares field by
-    field, so ties on the first field fall to the next one.
+    The row travels as one struct that starts with the order columns, so the greatest struct is the
+    current row and every column is shuffled once.
     """
-    key = list(key)
-    rest = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in rest])
-    rank = F.struct(*[F.col(c) for c in order], packed)
-    out = df.groupBy(*key).agg(F.max_by(packed, rank).alias("_row"))
-    return out.select(*[F.col(c) for c in key], *[F.col("_row")[c].alias(c) for c in rest]) \
-        .select(*df.columns)
+    rest = [*order, *[c for c in df.columns if c not in key and c not in order]]
+    return df.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_row")).select(*key, "_row.*").select(*df.columns)
 
 
 def current_persons(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -66,6 +61,18 @@ def current_households(spark: SparkSession, base_dir: str, columns: Sequence[str
     return latest_rows(df, HOUSEHOLD_KEY, HOUSEHOLD_ORDER)
 
 
+def current_jobs(spark: SparkSession, base_dir: str, together: Sequence[str] = JOB_KEY) -> DataFrame:
+    """Current job rows with ``q``, a number that grows by one each calendar quarter.
+
+    Rows with equal ``together`` columns (part of the key) stay in one partition, so that windows and
+    groups over them need no further shuffle.
+    """
+    df = read_table(spark, base_dir, "job_records")
+    if set(together) != set(JOB_KEY):
+        df = df.repartition(*together)
+    return latest_rows(df, JOB_KEY, JOB_ORDER).withColumn("q", F.col("year") * 4 + F.col("quarter") - 1)
+
+
 def null_not_available(c: Column) -> Column:
     """Publisher sentinels for "not available" become NULL; other values are unchanged."""
     return F.when(~c.isin(NOT_AVAILABLE_CODES) | c.isNull(), c)

@@ -8,7 +8,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["person_records", "household_records", "estimates", "variable_dictionary", "code_values", "area_catalog"]
+TABLES = ["person_records", "household_records", "estimates", "variable_dictionary", "code_values", "area_catalog",
+          "job_records"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

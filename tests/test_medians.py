@@ -1,4 +1,4 @@
-"""Exact cell medians agree with a brute-force median on both paths (aggregate and ranked)."""
+"""Exact cell medians, quantiles and ranks agree with brute-force versions."""
 
 import math
 
@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from surveyspark.operators.ranking import exact_medians
+from surveyspark.operators.quantiles import exact_medians
 
 # small invented rows: ties, even and odd cells, NULL values, a NULL key and an all-NULL cell
 ROWS = [("a", 1, 5.0), ("a", 1, 1.0), ("a", 1, 3.0), ("a", 1, 3.0),
@@ -33,69 +33,42 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("bound", [None, 1])
-def test_exact_medians_match_brute_force(spark, bound):
+def test_exact_medians_match_brute_force(spark):
     df = spark.createDataFrame(ROWS, "k string, j int, v double")
-    got = {(r["k"], r["j"]): (r["n"], r["med"])
-           for r in exact_medians(df, ["k", "j"], "v", max_buffer_rows=bound).collect()}
+    got = {(r["k"], r["j"]): (r["n"], r["med"]) for r in exact_medians(df, ["k", "j"], "v").collect()}
     assert got == brute(ROWS)
 
 
-def test_ranked_path_matches_aggregate_on_frame(spark, sf0001):
-    from surveyspark.plans.person import person_frame
-    frame = person_frame(spark, sf0001)
-    keys = ["year", "group_label", "has_bachelors"]
-    a = {tuple(r[:3]): tuple(r[3:]) for r in exact_medians(frame, keys, "per_capita_income").collect()}
-    b = {tuple(r[:3]): tuple(r[3:])
-         for r in exact_medians(frame, keys, "per_capita_income", max_buffer_rows=1).collect()}
-    assert a.keys() == b.keys() and len(a) > 10
-    for k in a:
-        assert a[k][0] == b[k][0] and math.isclose(a[k][1], b[k][1], rel_tol=1e-12), k
+@pytest.mark.parametrize("p", [0.0, 0.1, 0.75, 1.0])
+def test_quantiles_of_values_of_every_magnitude(spark, p):
+    """Negative, tiny and huge made-up values."""
+    rng = np.random.default_rng(1)
+    values = np.concatenate([rng.normal(size=300) * 10.0 ** rng.integers(-9, 12, 300), [0.0, -0.0, 5.0, 5.0]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = exact_medians(df, [], "v", p=p).collect()
+    assert [r["n"] for r in got] == [len(values)]
+    assert got[0]["med"] == pytest.approx(np.quantile(values, p), rel=1e-12)
 
 
-RANKED_PATH_REPORTS = ["group_profile", "degree_field_premium", "disability_rate_and_gap",
-                       "same_occupation_range", "composite_success", "within_between_ratio",
-                       "adjacent_segment_ratio", "sector_adjusted_ratio"]
-
-
-@pytest.mark.parametrize("name", RANKED_PATH_REPORTS)
-def test_reports_on_ranked_median_path(spark, sf0001, name):
-    """With a one-row buffer bound every median takes the distributed rank path."""
-    from compare import assert_same, duck
-    from surveyspark.operators.ranking import MEDIAN_BUFFER_CONF
-    from surveyspark.plans import person
-    from surveyspark.plans.sql import oracle_queries
-    spark.conf.set(MEDIAN_BUFFER_CONF, "1")
-    try:
-        assert_same(getattr(person, name)(spark, sf0001), duck(sf0001), oracle_queries()[name])
-    finally:
-        spark.conf.unset(MEDIAN_BUFFER_CONF)
-
-
-def test_bootstrap_same_on_both_median_paths(spark, sf0001):
-    from surveyspark.operators.ranking import MEDIAN_BUFFER_CONF
-    from surveyspark.plans import person
-    a = person.bootstrap_ratio_ci(spark, sf0001, replicates=20, seed=4).orderBy("year").collect()
-    spark.conf.set(MEDIAN_BUFFER_CONF, "1")
-    try:
-        b = person.bootstrap_ratio_ci(spark, sf0001, replicates=20, seed=4).orderBy("year").collect()
-    finally:
-        spark.conf.unset(MEDIAN_BUFFER_CONF)
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        for f in x.__fields__:
-            u, v = x[f], y[f]
-            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12), f
+def test_weighted_medians(spark):
+    """Made-up weights: half of the total is reached exactly in cell a and passed in cell b."""
+    rows = [("a", 1.0, 2.0), ("a", 3.0, 1.0), ("a", 9.0, 1.0), ("b", 1.0, 2.0), ("b", 3.0, 1.0), ("b", 9.0, 2.0),
+            ("c", None, 4.0)]
+    df = spark.createDataFrame(rows, "k string, v double, w double")
+    got = {r["k"]: (r["n"], r["med"]) for r in exact_medians(df, ["k"], "v", weight="w").collect()}
+    assert got == {"a": (3, 2.0), "b": (3, 3.0), "c": (1, None)}
+    same = exact_medians(df.withColumn("w", F.lit(7.0)), ["k"], "v", weight="w")
+    assert sorted(same.collect(), key=str) == sorted(exact_medians(df, ["k"], "v").collect(), key=str)
 
 
 def test_hot_key_median_and_ntile_match_pandas(spark):
-    """One key holds a third of the rows (made-up values); the ranked path splits it over tasks."""
+    """One key holds a third of the rows (made-up values); it is split over tasks."""
     from surveyspark.operators.ranking import rank_within
     df = spark.range(30000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
         .alias("k"), ((F.col("id") * 7919) % 10007).cast("double").alias("v"), F.col("id"))
     pdf = df.toPandas()
-    got = {r["k"]: r["med"] for r in exact_medians(df, ["k"], "v", max_buffer_rows=1).collect()}
+    got = {r["k"]: r["med"] for r in exact_medians(df, ["k"], "v").collect()}
     exp = pdf.groupby("k").v.median().to_dict()
     assert got.keys() == exp.keys()
     assert all(got[k] == pytest.approx(exp[k]) for k in exp)

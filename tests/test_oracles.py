@@ -3,14 +3,14 @@
 import pytest
 
 from compare import assert_same, duck
-from surveyspark.plans import longitudinal, person, records
+from surveyspark.plans import jobs, longitudinal, person, records
 from surveyspark.plans.sql import oracle_queries
 
 ORACLES = oracle_queries()
 
 
 def _fn(name):
-    for mod in (person, records, longitudinal):
+    for mod in (person, records, longitudinal, jobs):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
@@ -31,7 +31,8 @@ ODD = ["analysis_frame", "within_between_ratio", "threshold_sweep", "group_profi
        "code_frequency", "missingness_profile", "area_places", "trend_analysis", "growth_phases",
        "replicate_weight_estimates", "label_drift", "code_label_drift", "person_household_merge",
        "adjustment_before_after", "selection_strata_ratio", "growth_summary", "highlight_summary",
-       "subpopulation_ratio", "stratified_ratio", "degree_field_premium", "sector_adjusted_ratio"]
+       "subpopulation_ratio", "stratified_ratio", "degree_field_premium", "sector_adjusted_ratio",
+       "commuting_flows", "job_to_job_flows", "establishment_dynamics", "workforce_indicators"]
 
 
 @pytest.mark.parametrize("name", ODD)

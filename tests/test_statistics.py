@@ -120,6 +120,44 @@ def test_ols_interaction_reports_terms(spark, sf001):
     assert (finite.std_error >= 0).all()
 
 
+def test_ols_interaction_with_an_empty_cell(spark):
+    """Made-up people, none of group b in band y: its terms are null, the others are least squares."""
+    rng = np.random.default_rng(4)
+    rows = [(2020, g, p, int(t), float(1000 * t + 50 * (g == "b") * t + rng.normal()))
+            for g, p in [("a", "x"), ("a", "y"), ("b", "x")] for t in rng.integers(0, 4, 40)]
+    df = spark.createDataFrame(rows, "year int, group_label string, poverty_band string, total int, pincp double")
+    out = models.ols_interaction(df).toPandas().set_index("term")
+    missing = ["group_labelb:poverty_bandy", "total:group_labelb:poverty_bandy"]
+    assert sorted(out.index[out.estimate.isna()]) == sorted(missing)
+    pdf = df.toPandas()
+    b, y = (pdf.group_label == "b").to_numpy(float), (pdf.poverty_band == "y").to_numpy(float)
+    t = pdf.total.to_numpy(float)
+    x = np.column_stack([np.ones(len(pdf)), t, b, y, t * b, t * y])
+    beta, *_ = np.linalg.lstsq(x, pdf.pincp.to_numpy(), rcond=None)
+    terms = ["(Intercept)", "total", "group_labelb", "poverty_bandy", "total:group_labelb", "total:poverty_bandy"]
+    assert np.allclose(out.estimate[terms], beta, atol=1e-6)
+
+
+def test_bootstrap_agrees_with_drawing_rows(spark):
+    """Medians of 4,000 replicates of made-up cells against plain resampling of their rows."""
+    from surveyspark.operators.resample import bootstrap_cells
+    rng = np.random.default_rng(8)
+    cells = {("a", "high"): rng.lognormal(11, 1, 40), ("a", "low"): rng.lognormal(9, 1, 25), ("b", "high"): np.array([5.0])}
+    rows = [(f"{g}{lv}{i:03}", "01", 2020, g, lv, float(v)) for (g, lv), vs in cells.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "serialno string, sporder string, year int, group_label string, level string, "
+                                     "per_capita_income double")
+    got = bootstrap_cells(df, 4000, seed=2).toPandas()
+    assert (got.groupby("replicate").n.sum() == len(rows)).all()
+    pick = rng.integers(0, len(rows), (4000, len(rows)))
+    pdf = df.toPandas()
+    for (g, lv), found in got.groupby(["group_label", "level"]):
+        mine = ((pdf.group_label == g) & (pdf.level == lv)).to_numpy()
+        plain = [np.median(pdf.per_capita_income.to_numpy()[p[mine[p]]]) for p in pick if mine[p].any()]
+        assert len(found) == pytest.approx(len(plain), rel=0.05)
+        assert found.med.mean() == pytest.approx(np.mean(plain), rel=0.03)
+        assert found.med.std() == pytest.approx(np.std(plain), rel=0.08, abs=1e-9)
+
+
 def test_approx_deciles_within_rank_bound(spark, sf001, frame_pdf):
     got = person.approx_income_deciles(spark, sf001).toPandas()
     for year, g in frame_pdf.groupby("year"):
@@ -198,7 +236,7 @@ def test_chained_pmm_keeps_observed_and_draws_donors(spark, sf0001):
 def test_matching_pairs_treated_and_controls_one_to_one(spark, sf001):
     from surveyspark.operators.match import matched_set
     frame = person.person_frame(spark, sf001, ["occp"])
-    m = matched_set(frame, min_rows=20, min_treated=5, min_classified=10).toPandas()
+    m = matched_set(frame).toPandas()
     assert len(m) > 0
     assert not m.duplicated(["serialno", "sporder"]).any()
     per_block = m.groupby(["year", "block"]).treated.agg(["sum", "count"])
