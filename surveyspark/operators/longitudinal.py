@@ -243,3 +243,18 @@ def growth_summary(trend: DataFrame, indicators: DataFrame) -> DataFrame:
 def highlight_subset(table: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rows of a comparison table for the named indicators only (a summary sheet)."""
     return table.join(indicators.select("variable").distinct(), "variable", "left_semi").select(table.columns)
+
+
+def change_significance(series: DataFrame, gap: int = 5, z_level: float = 1.645) -> DataFrame:
+    """Change of every series over ``gap`` years against its sampling error, from margins of error that
+    are published at the same (90 %) level as ``z_level``."""
+    start = Window.partitionBy("geoid", "variable").orderBy("year").rangeBetween(-gap, -gap)
+    error = [F.col(c) / z_level for c in ("_start_moe", "moe")]
+    rows = series.withColumns({"start_value": F.max("estimate").over(start), "_start_moe": F.max("moe").over(start)}) \
+        .where(F.col("start_value").isNotNull()) \
+        .withColumns({"change": F.col("estimate") - F.col("start_value"),
+                      "se": F.sqrt(error[0] * error[0] + error[1] * error[1])}) \
+        .withColumn("z", F.when(F.col("se") != 0, F.col("change") / F.col("se")))
+    return rows.select("geoid", "variable", F.col("year").alias("end_year"), "start_value",
+                       F.col("estimate").alias("end_value"), "change", "se", "z",
+                       (F.abs("z") > z_level).alias("significant"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import longitudinal as L
 from ..session import scratch_path
-from ..sinks.writers import export_standard_long, write_bundle
+from ..sinks.writers import export_standard_long, write_bundle, write_datasets
 from ..sources.tables import current_estimates, read_table
 
 ALL_YEARS = list(range(2009, 2024))
@@ -123,3 +123,17 @@ def growth_summary(spark, base_dir):
 def highlight_summary(spark, base_dir):
     s, roles = _pair(spark, base_dir)
     return L.highlight_subset(L.yearly_comparison(s, roles), L.key_indicators(s))
+
+
+def estimate_change_significance(spark, base_dir, survey="acs5", gap=5):
+    """Which changes of places' indicators exceed their sampling noise."""
+    return L.change_significance(series(spark, base_dir, survey=survey), gap)
+
+
+def place_series_export(spark, base_dir, survey="acs5", years=None, path=None):
+    """Write one dataset per place and category below ``path``; returns what was written."""
+    s = series(spark, base_dir, years, survey)
+    path = write_datasets(s, path or scratch_path(spark, "exports", "places"), ["geoid", "category"], ["variable", "year"])
+    return spark.read.schema(s.schema).parquet(path).groupBy("geoid", "category").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("variable").alias("n_variables"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))

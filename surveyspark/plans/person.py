@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import gaps, profiles
-from ..operators.frame import FRAME_COLUMNS, FRAME_INPUTS, build_analysis_frame
-from ..sources.tables import current_persons, read_table
+from ..functions import controls
+from ..operators import gaps, profiles, weighted, work
+from ..operators.frame import FRAME_COLUMNS, FRAME_INPUTS, build_analysis_frame, classify
+from ..sources.tables import current_households, current_persons, read_table
 
 
 def person_frame(spark: SparkSession, base_dir: str, extra: Sequence[str] = (),
@@ -222,3 +223,31 @@ def adjustment_before_after(spark, base_dir):
 
 def selection_strata_ratio(spark, base_dir):
     return gaps.selection_strata_ratio(person_frame(spark, base_dir, ["yoep", "cit", "ten", "veh", "wkhp"]))
+
+
+def weighted_group_rates(spark, base_dir):
+    """Group profile of the population: every person counts with their weight."""
+    return weighted.weighted_group_rates(person_frame(spark, base_dir, ["pwgtp"], ranks=False))
+
+
+def replicate_weight_ratio_se(spark, base_dir):
+    """Weighted within/between ratio per year with its standard error."""
+    return weighted.replicate_weight_ratio_se(classify(person_frame(spark, base_dir)),
+                                              current_households(spark, base_dir, ["wgtp", "rep_weights"]))
+
+
+def industry_wage_premium(spark, base_dir):
+    """Median wage of each industry sector against the overall median."""
+    return work.industry_wage_premium(
+        current_persons(spark, base_dir, ["year", "agep", "wagp", "rac1p", "hisp", "indp"]))
+
+
+def occupation_controlled_ratio(spark, base_dir):
+    """Within/between ratio among people of the same major occupation."""
+    return work.occupation_controlled_ratio(classify(person_frame(spark, base_dir, ["occp"])))
+
+
+def demographic_controls(spark, base_dir, maps=None):
+    """Control categories of every current person; ``maps`` replaces the recode maps."""
+    persons = current_persons(spark, base_dir, None if maps else ["year", "hisp", "rac1p", "povpip", "lanx", "eng", "agep"])
+    return controls.demographic_controls(persons, maps)

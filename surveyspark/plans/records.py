@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from ..operators import catalog, codebook, households, quality
+from ..operators import catalog, codebook, households, quality, weighted
 from ..session import scratch_path
 from ..sources import schemas as S
 from ..sources.store import merge_into, read_current, snapshot
@@ -73,6 +73,34 @@ def microdata_extract(spark, base_dir, root, year: int, state: str, pumas: Seque
     return snapshot(spark, root, params, produce, force_refresh).select(*fixed, *cols)
 
 
+EXTRACT_COLUMNS = ["schl", "fod1p", "fod2p", "rac1p", "hisp", "agep", "sex", "hincp", "povpip", "np", "hht", "mar",
+                   "wagp", "wkhp", "esr"]
+
+
+def multi_year_extract(spark, base_dir, years: Sequence[int] = range(2017, 2023),
+                       columns: Sequence[str] = EXTRACT_COLUMNS, path: str | None = None):
+    """Write the current persons of several years to one table at ``path``; returns what each year has.
+
+    A year without persons is reported as missing, and a column that the records lack is left out.
+    """
+    years = sorted(set(years))
+    known = set(spark.read.parquet(table_path(base_dir, "person_records")).columns)
+    fixed = ["serialno", "sporder", "year", "state", "puma", "pwgtp"]
+    wanted = [*fixed, *[c for c in dict.fromkeys(columns) if c in known and c not in fixed]]
+    path = path or scratch_path(spark, "extracts", "persons")
+    current_persons(spark, base_dir, wanted).where(F.col("year").isin(years)).select(*wanted).write.parquet(path)
+    found = spark.read.parquet(path).groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("pwgtp").alias("w"))
+    return spark.createDataFrame([(y,) for y in years], "year int").join(found, "year", "left").select(
+        "year", F.when(F.col("n") > 0, "loaded").otherwise("missing").alias("status"),
+        F.coalesce("n", F.lit(0)).alias("n_rows"), F.coalesce("w", F.lit(0.0)).alias("population"))
+
+
+def housing_affordability(spark, base_dir):
+    """Home values, incomes and renting of each survey area over the years."""
+    return weighted.housing_affordability(
+        current_households(spark, base_dir, ["year", "state", "puma", "np", "wgtp", "ten", "valp", "hincp"]))
+
+
 SNAPSHOT_COLUMNS = ["agep", "sex", "schl", "wagp", "pwgtp"]
 
 
@@ -202,6 +230,3 @@ def label_drift(spark, base_dir):
 def code_label_drift(spark, base_dir):
     return codebook.code_label_drift(read_table(spark, base_dir, "code_values"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-del table_path

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,15 @@ def write_per_key(df: DataFrame, path: str, key: str, order: Sequence[str] = ())
     order and splits a large key over several tasks."""
     out = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order) if order else df
     return write_parquet(out, path, [key])
+
+
+def slug(text: Column) -> Column:
+    """A short name for files: readable, and different for different texts (also null and empty ones)."""
+    words = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), 1, 60)
+    return F.coalesce(F.concat(words, F.lit("-"), F.lower(F.hex(F.xxhash64(text)))), F.lit("none"))
+
+
+def write_datasets(df: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> str:
+    """One folder per combination of ``keys``, each readable on its own with all columns of ``df``."""
+    rows = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return write_parquet(rows.withColumns({f"by_{k}": slug(F.col(k)) for k in keys}), path, [f"by_{k}" for k in keys])

@@ -32,7 +32,10 @@ ODD = ["analysis_frame", "within_between_ratio", "threshold_sweep", "group_profi
        "replicate_weight_estimates", "label_drift", "code_label_drift", "person_household_merge",
        "adjustment_before_after", "selection_strata_ratio", "growth_summary", "highlight_summary",
        "subpopulation_ratio", "stratified_ratio", "degree_field_premium", "sector_adjusted_ratio",
-       "commuting_flows", "job_to_job_flows", "establishment_dynamics", "workforce_indicators"]
+       "commuting_flows", "job_to_job_flows", "establishment_dynamics", "workforce_indicators",
+       "weighted_group_rates", "replicate_weight_ratio_se", "industry_wage_premium", "occupation_controlled_ratio",
+       "demographic_controls", "multi_year_extract", "housing_affordability", "estimate_change_significance",
+       "place_series_export"]
 
 
 @pytest.mark.parametrize("name", ODD)
