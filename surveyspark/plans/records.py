@@ -1,7 +1,7 @@
 """Landing, current tables, data-quality and dictionary reports.
 
-Writers put their tables below the session's shared folder (``spark.checkpoint.dir``) in a
-fresh location per run, so nothing written earlier is ever overwritten.
+Reports that keep a table take its location, so that later calls go on with it. By default they use a new
+one below the session's shared folder (``spark.checkpoint.dir``); nothing written earlier is overwritten.
 """
 
 from __future__ import annotations
@@ -15,38 +15,35 @@ from ..session import scratch_path
 from ..sources import schemas as S
 from ..sources.store import merge_into, read_current, snapshot
 from ..sources.tables import (clean_estimates, current_estimates as _current_estimates, current_households,
-                              current_persons, null_not_available, read_table, table_path)
+                              current_persons, latest_rows, null_not_available, read_table, table_path)
 from ..streaming.upserts import stream_upsert
 
 PERSON_STREAM_COLUMNS = ["serialno", "sporder", "year", "state", "puma", "pwgtp", "agep", "wagp", "landed_at",
                          "batch_id"]
 
 
-def land(spark, landed, table, key, order, partition_cols, schema):
-    merge_into(spark, table, landed, key, order, partition_cols, schema=schema)
-    return read_current(spark, table, schema)
+def land(spark, landed, table, key, order, partition_cols):
+    merge_into(spark, table, landed, key, order, partition_cols)
+    return read_current(spark, table, landed.schema, partition_cols)
 
 
-def ingest_person_records(spark, base_dir):
-    table = scratch_path(spark, "current", "person_records")
-    return land(spark, read_table(spark, base_dir, "person_records"), table, S.PERSON_KEY, S.PERSON_ORDER,
-                ["year", "state"], S.PERSON_SCHEMA)
+def ingest_person_records(spark, base_dir, table=None):
+    """Merge the landed person records into the current table at ``table`` (default: a new one)."""
+    return land(spark, read_table(spark, base_dir, "person_records"),
+                table or scratch_path(spark, "current", "person_records"), S.PERSON_KEY, S.PERSON_ORDER, ["year", "state"])
 
 
-def ingest_household_records(spark, base_dir):
-    table = scratch_path(spark, "current", "household_records")
-    return land(spark, read_table(spark, base_dir, "household_records"), table, S.HOUSEHOLD_KEY,
-                S.HOUSEHOLD_ORDER, ["year", "state"], S.HOUSEHOLD_SCHEMA)
+def ingest_household_records(spark, base_dir, table=None):
+    """Merge the landed household records into the current table at ``table`` (default: a new one)."""
+    return land(spark, read_table(spark, base_dir, "household_records"),
+                table or scratch_path(spark, "current", "household_records"), S.HOUSEHOLD_KEY, S.HOUSEHOLD_ORDER,
+                ["year", "state"])
 
 
-CURRENT_ESTIMATE_COLUMNS = ["geoid", "name", "year", "survey", "variable", "estimate", "moe", "fetched_at"]
-
-
-def current_estimates(spark, base_dir):
-    table = scratch_path(spark, "current", "estimates")
-    cleaned = clean_estimates(read_table(spark, base_dir, "estimates")).select(*CURRENT_ESTIMATE_COLUMNS)
-    merge_into(spark, table, cleaned, S.ESTIMATE_KEY, S.ESTIMATE_ORDER, ["survey", "year"], schema=cleaned.schema)
-    return read_current(spark, table, cleaned.schema)
+def current_estimates(spark, base_dir, table=None):
+    """Merge the fetched estimates into the current table at ``table`` (default: a new one)."""
+    return land(spark, clean_estimates(read_table(spark, base_dir, "estimates")),
+                table or scratch_path(spark, "current", "estimates"), S.ESTIMATE_KEY, S.ESTIMATE_ORDER, ["survey", "year"])
 
 
 def person_household_merge(spark, base_dir):
@@ -65,8 +62,10 @@ def microdata_extract(spark, base_dir, root, year: int, state: str, pumas: Seque
               "columns": sorted(cols)}
 
     def produce():
-        cur = current_persons(spark, base_dir, [*fixed[2:], *cols])
-        cur = cur.where((F.col("year") == int(year)) & (F.col("state") == state))
+        # the year and state of a person are the same in every landing, so other rows are never read
+        landed = read_table(spark, base_dir, "person_records").where(F.col("year") == int(year)) \
+            .where(F.col("state") == state).select(*fixed, *cols, *S.PERSON_ORDER)
+        cur = latest_rows(landed, S.PERSON_KEY, S.PERSON_ORDER)
         if pumas:
             cur = cur.where(F.col("puma").isin(sorted(set(pumas))))
         return cur.select(*fixed, *cols)
@@ -104,41 +103,46 @@ def housing_affordability(spark, base_dir):
 SNAPSHOT_COLUMNS = ["agep", "sex", "schl", "wagp", "pwgtp"]
 
 
-def microdata_snapshot(spark, base_dir):
-    # request: the latest survey year and its most populous state, all areas
+def microdata_snapshot(spark, base_dir, root=None, force_refresh=False):
+    """People of the latest survey year in its largest state, stored below ``root`` (default: a new
+    folder); a later call with the same ``root`` reads the stored rows unless ``force_refresh`` is set."""
     pr = read_table(spark, base_dir, "person_records")
     latest = pr.agg(F.max("year")).first()[0]
     state = pr.where(F.col("year") == latest).groupBy("state").count() \
         .orderBy(F.desc("count"), "state").first()["state"]
-    root = scratch_path(spark, "snapshots")
-    microdata_extract(spark, base_dir, root, latest, state, [], SNAPSHOT_COLUMNS)
-    # the second request with the same parameters (columns in another order) reuses the extract
-    return microdata_extract(spark, base_dir, root, latest, state, [], list(reversed(SNAPSHOT_COLUMNS)))
-
-
-def validate_person_codes(spark, base_dir):
-    invalid, _valid = quality.validate_person_codes(current_persons(spark, base_dir),
-                                                    read_table(spark, base_dir, "code_values"))
-    quarantine = scratch_path(spark, "quarantine", "person_records")
-    invalid.write.mode("errorifexists").parquet(quarantine)
-    return spark.read.parquet(quarantine).select("serialno", "sporder", "year", "variable", "value")
-
-
-def estimates_stream_upsert(spark, base_dir):
-    root = scratch_path(spark, "streams", "estimates")
-
-    def clean(s):
-        return s.select("geoid", "year", "survey", "variable", null_not_available(F.col("estimate")).alias("estimate"),
-                        null_not_available(F.col("moe")).alias("moe"), "fetched_at")
-    return stream_upsert(spark, base_dir.rstrip("/"), "estimates.parquet", S.ESTIMATE_SCHEMA, f"{root}/table",
-                         f"{root}/checkpoint", S.ESTIMATE_KEY, S.ESTIMATE_ORDER, ["survey", "year"], transform=clean)
-
-
-def person_stream_upsert(spark, base_dir):
-    root = scratch_path(spark, "streams", "person_records")
-    return stream_upsert(spark, base_dir.rstrip("/"), "person_records.parquet", S.PERSON_SCHEMA, f"{root}/table",
-                         f"{root}/checkpoint", S.PERSON_KEY, S.PERSON_ORDER, ["year", "state"],
-                         columns=PERSON_STREAM_COLUMNS)
+    return microdata_extract(spark, base_dir, root or scratch_path(spark, "snapshots"), latest, state, [],
+                             SNAPSHOT_COLUMNS, force_refresh)
+
+
+def validate_person_codes(spark, base_dir, root=None):
+    """Write valid person records to ``root``/valid and every wrong value of the others to
+    ``root``/quarantine (default: a new folder); returns the wrong values."""
+    root = root or scratch_path(spark, "validated", "person_records")
+    invalid, valid = quality.validate_person_codes(current_persons(spark, base_dir),
+                                                   read_table(spark, base_dir, "code_values"))
+    invalid.write.parquet(f"{root}/quarantine")
+    valid.write.parquet(f"{root}/valid")
+    return spark.read.schema(invalid.schema).parquet(f"{root}/quarantine") \
+        .select("serialno", "sporder", "year", "variable", "value")
+
+
+def estimates_stream_upsert(spark, base_dir, root=None, max_files_per_trigger=None):
+    """Bring the current estimates below ``root`` up to date with the fetches that have arrived; a later
+    call with the same ``root`` takes only new files."""
+    def clean(rows):
+        return rows.select("geoid", "year", "survey", "variable", null_not_available(F.col("estimate")).alias("estimate"),
+                           null_not_available(F.col("moe")).alias("moe"), "fetched_at")
+    return stream_upsert(spark, table_path(base_dir, "estimates"), S.ESTIMATE_SCHEMA,
+                         root or scratch_path(spark, "streams", "estimates"), S.ESTIMATE_KEY, S.ESTIMATE_ORDER,
+                         ["survey", "year"], clean, max_files_per_trigger)
+
+
+def person_stream_upsert(spark, base_dir, root=None, max_files_per_trigger=None):
+    """Bring the current persons below ``root`` up to date with the deliveries that have arrived; a later
+    call with the same ``root`` takes only new files."""
+    return stream_upsert(spark, table_path(base_dir, "person_records"), S.PERSON_SCHEMA,
+                         root or scratch_path(spark, "streams", "person_records"), S.PERSON_KEY, S.PERSON_ORDER,
+                         ["year", "state"], lambda rows: rows.select(*PERSON_STREAM_COLUMNS), max_files_per_trigger)
 
 
 def probe_availability(spark, base_dir, first_year: int = 2009, last_year: int = 2023, survey: str = "acs5"):

@@ -1,12 +1,10 @@
-"""Current tables kept as partitioned Parquet and maintained by upsert merges, plus read-through
-snapshots keyed by their request parameters.
-
-Merge contract: the current row of a key is the one with the greatest ordering tuple. Merging is
-therefore commutative and idempotent - loading batches in any split or order, or re-merging a
-batch after a stop, yields the same table. A merge rewrites only the partitions the batch
-touches (dynamic partition overwrite; the Hadoop committer stages files and swaps partitions at
-job commit), and the partition columns must be fixed per key (year and area of a record do not
-change between landings).
+"""Current tables maintained by upserts, and snapshots keyed by their request.
+
+The current row of a key is the one with the greatest order columns, so merging batches in any split or
+order, or one batch twice, gives the same table. A merge writes the partitions that it touches as a new
+version of them and changes nothing written before. A version counts once it is complete, so a stop at any
+moment loses no row. Partition columns must be fixed per key (the year and state of a record do not change
+between landings). Superseded versions stay until their folders are removed.
 """
 
 from __future__ import annotations
@@ -22,9 +20,7 @@ from pyspark.sql import types as T
 
 from .tables import latest_rows
 
-MERGE_LOG = "_merged"
-# written after every successful merge: a dynamic partition overwrite leaves no _SUCCESS marker
-TABLE_MARKER = "_current"
+VERSION = "version"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -45,46 +46,38 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
+    names = [d for d in list_dirs(spark, table_path) if path_exists(spark, f"{table_path}/{d}/_SUCCESS")]
+    return sorted(int(d.split("=")[1]) for d in names)
 
 
 def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str],
-               order: Sequence[str], partition_cols: Sequence[str], schema: T.StructType | None = None,
-               batch_label: str | None = None) -> bool:
-    """Upsert ``batch`` into the current table at ``table_path``.
-
-    Returns False when ``batch_label`` was already merged (restart after a stop), else True.
-    """
-    log = f"{table_path}/{MERGE_LOG}/{batch_label}" if batch_label else None
-    if log and path_exists(spark, log):
-        return False
-    schema = schema or batch.schema
-    incoming = latest_rows(batch.select(*schema.fieldNames()), key, order)
+               order: Sequence[str], partition_cols: Sequence[str]) -> None:
+    """Upsert ``batch`` into the current table at ``table_path``, which is made if it does not exist."""
+    part = list(partition_cols)
+    merged = latest_rows(batch, key, order)
+    if complete_versions(spark, table_path):
+        # one row per partition of the table
+        touched = batch.select(*part).distinct()
+        old = read_current(spark, table_path, batch.schema, part).join(F.broadcast(touched), part, "left_semi")
+        merged = latest_rows(old.select(*batch.columns).unionByName(batch), key, order)
+    taken = [int(d.split("=")[1]) for d in list_dirs(spark, table_path)]
+    # neighbours in (partition, key) order share a task: few files each, and a large partition has many tasks
+    merged.repartitionByRange(*part, *key).sortWithinPartitions(*part) \
+        .write.partitionBy(*part).parquet(f"{table_path}/{VERSION}={max(taken, default=0) + 1}")
+
+
+def read_current(spark: SparkSession, table_path: str, schema: T.StructType, partition_cols: Sequence[str]) -> DataFrame:
+    """The newest complete version of every partition."""
     part = list(partition_cols)
-    if not path_exists(spark, f"{table_path}/{TABLE_MARKER}"):
-        merged = incoming
-    else:
-        existing = spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
-        touched = incoming.select(*part).distinct()
-        # partitions touched by the batch: bounded by partition count; the semi join lets the
-        # scan prune partitions at run time
-        affected = existing.join(F.broadcast(touched), part, "left_semi")
-        merged = latest_rows(affected.unionByName(incoming), key, order)
-    # rows are already hash-spread by key (the latest-row aggregation); sorting each task by the
-    # partition columns keeps one open file per task, and no partition is funnelled into a task
-    (merged.sortWithinPartitions(*part)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*part).parquet(table_path))
-    touch(spark, f"{table_path}/{TABLE_MARKER}")
-    if log:
-        touch(spark, log)
-    return True
-
-
-def read_current(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    paths = [f"{table_path}/{VERSION}={v}" for v in complete_versions(spark, table_path)]
+    rows = spark.read.schema(T.StructType([*schema, T.StructField(VERSION, T.IntegerType())])) \
+        .option("basePath", table_path).parquet(*paths)
+    if len(paths) > 1:
+        newest = rows.groupBy(*part).agg(F.max(VERSION).alias(VERSION))
+        # one row per partition of the table
+        rows = rows.join(F.broadcast(newest), [*part, VERSION], "left_semi")
+    return rows.select(*schema.fieldNames())
 
 
 def snapshot_key(params: dict) -> str:

@@ -1,44 +1,39 @@
 """Structured Streaming upserts of arriving deliveries into current tables.
 
-Each micro-batch is merged with ``store.merge_into`` from ``foreachBatch``. The stream's
-checkpoint records which source files were consumed, and the merge is idempotent and
-order-free, so a restart neither loses nor repeats rows, and late rows are never dropped (the
-current row is chosen by its own ordering column, not by arrival time or a watermark).
+The stream's checkpoint records which files were consumed, and merging a batch twice changes nothing, so a
+restart neither loses nor repeats rows. Late rows are never dropped: the current row is chosen by its own
+order columns, not by arrival time.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sources.store import merge_into, read_current
+from ..sources.store import is_file, merge_into, read_current
 
 
-def stream_upsert(spark: SparkSession, source_dir: str, file_glob: str, schema: T.StructType,
-                  table_path: str, checkpoint_path: str, key: Sequence[str], order: Sequence[str],
-                  partition_cols: Sequence[str], columns: Sequence[str] | None = None,
-                  transform=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every file currently under ``source_dir`` matching ``file_glob`` (available-now
-    trigger), upsert each micro-batch into ``table_path``, and return the current table."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def stream_upsert(spark: SparkSession, source: str, schema: T.StructType, root: str, key: Sequence[str],
+                  order: Sequence[str], partition_cols: Sequence[str],
+                  transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge all files of ``source`` that have not been consumed yet into the table below ``root``, and
+    return the table.
+
+    ``source`` is a Parquet file, a folder of them or a pattern of folders. The table and the stream's
+    progress lie below ``root``: the next call with the same ``root`` goes on where this one stopped.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    if columns is not None:
-        stream = stream.select(*columns)
-    if transform is not None:
-        stream = transform(stream)
-    out_schema = stream.schema
-    stream_id = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:12]
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_into(spark, table_path, batch, key, order, partition_cols, schema=out_schema,
-                   batch_label=f"{stream_id}-epoch-{epoch_id}")
-
-    q = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_current(spark, table_path, out_schema)
+    if is_file(spark, source):
+        source, name = source.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    stream = transform(reader.parquet(source))
+    table = f"{root}/table"
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{root}/progress") \
+        .foreachBatch(lambda batch, _: merge_into(spark, table, batch, key, order, partition_cols)).start()
+    query.awaitTermination()
+    return read_current(spark, table, stream.schema, partition_cols)

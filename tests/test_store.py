@@ -1,28 +1,40 @@
-"""Upsert merges are idempotent and order-free; snapshots are reused until refreshed."""
+"""Upsert merges are idempotent, order-free and safe to stop; streams resume; snapshots are reused."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from surveyspark.plans import records
 from surveyspark.sources.store import merge_into, read_current, snapshot
+from surveyspark.sources.tables import read_table
 
 SCHEMA = "k string, year int, v double, landed long"
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in read_current(spark, path, spark.createDataFrame([], SCHEMA).schema).collect())
+    return sorted(map(tuple, read_current(spark, path, spark.createDataFrame([], SCHEMA).schema, ["year"]).collect()))
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
 
 
-def test_merge_replay_and_order(spark, tmp_path):
+def test_merge_replay_order_and_stop(spark, tmp_path):
     # made-up deliveries: a correction of key a arrives later, an exact repeat of key b
     first = spark.createDataFrame([("a", 2020, 1.0, 1), ("b", 2020, 2.0, 1), ("c", 2021, 3.0, 1)], SCHEMA)
-    second = spark.createDataFrame([("a", 2020, 9.0, 2), ("b", 2020, 2.0, 1), ("d", 2021, 4.0, 2)], SCHEMA)
-    p1, p2 = str(tmp_path / "t1"), str(tmp_path / "t2")
-    assert merge_into(spark, p1, first, ["k"], ["landed"], ["year"], batch_label="e1")
-    assert merge_into(spark, p1, second, ["k"], ["landed"], ["year"], batch_label="e2")
-    assert not merge_into(spark, p1, second, ["k"], ["landed"], ["year"], batch_label="e2")
-    merge_into(spark, p1, second, ["k"], ["landed"], ["year"])
-    merge_into(spark, p2, second, ["k"], ["landed"], ["year"])
-    merge_into(spark, p2, first, ["k"], ["landed"], ["year"])
-    expected = [("a", 2020, 9.0, 2), ("b", 2020, 2.0, 1), ("c", 2021, 3.0, 1), ("d", 2021, 4.0, 2)]
-    assert _table(spark, p1) == expected
-    assert _table(spark, p2) == expected
+    second = spark.createDataFrame([("a", 2020, 9.0, 2), ("b", 2020, 2.0, 1), ("d", 2022, 4.0, 2)], SCHEMA)
+    expected = [("a", 2020, 9.0, 2), ("b", 2020, 2.0, 1), ("c", 2021, 3.0, 1), ("d", 2022, 4.0, 2)]
+    for name, batches in [("t1", [first, second, second]), ("t2", [second, first])]:
+        path = str(tmp_path / name)
+        for batch in batches:
+            merge_into(spark, path, batch, ["k"], ["landed"], ["year"])
+        assert _table(spark, path) == expected
+    # a merge that stopped midway has written some rows, but no marker
+    broken = tmp_path / "t1" / "version=4"
+    first.write.partitionBy("year").parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    assert _table(spark, str(tmp_path / "t1")) == expected
+    merge_into(spark, str(tmp_path / "t1"), second, ["k"], ["landed"], ["year"])
+    assert _table(spark, str(tmp_path / "t1")) == expected
 
 
 def test_snapshot_reuse_and_refresh(spark, tmp_path):
@@ -38,32 +50,43 @@ def test_snapshot_reuse_and_refresh(spark, tmp_path):
     assert len(calls) == 2 and a == b and c[0]["build"] == 2
 
 
-def test_stream_upsert_over_several_batches_equals_batch_current(spark, sf0001, tmp_path):
-    """Deliveries split into three files arrive one per trigger; the result is the batch answer."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from surveyspark.sources import schemas as S
-    from surveyspark.sources.tables import current_estimates, null_not_available, read_table
-    from surveyspark.streaming.upserts import stream_upsert
-    src = tmp_path / "arrivals"
-    est = read_table(spark, sf0001, "estimates")
-    # later fetches land in later files; repeats and revisions therefore cross batches
-    est = est.withColumn("_part", F.ntile(3).over(Window.orderBy("fetched_at", "geoid", "variable", "year")))
-    for i in (1, 2, 3):
-        est.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(str(src / f"d{i}"))
-
-    def clean(s):
-        return s.select("geoid", "year", "survey", "variable", null_not_available(F.col("estimate")).alias("estimate"),
-                        null_not_available(F.col("moe")).alias("moe"), "fetched_at")
-    out = stream_upsert(spark, str(src) + "/*", "*.parquet", S.ESTIMATE_SCHEMA, str(tmp_path / "table"),
-                        str(tmp_path / "ckpt"), S.ESTIMATE_KEY, S.ESTIMATE_ORDER, ["survey", "year"],
-                        transform=clean, max_files_per_trigger=1)
-    cols = ["geoid", "year", "survey", "variable", "estimate", "moe", "fetched_at"]
-    got = sorted(tuple(r) for r in out.select(*cols).collect())
-    exp = sorted(tuple(r) for r in current_estimates(spark, sf0001).select(*cols).collect())
-    assert len(got) == len(exp) and got == exp
-    assert len([d for d in (tmp_path / "table" / "_merged").iterdir() if not d.name.startswith(".")]) == 3
+@pytest.mark.parametrize("name, report, order", [
+    ("estimates", records.estimates_stream_upsert, "fetched_at"), ("person_records", records.person_stream_upsert, "landed_at")])
+def test_stream_goes_on_after_a_stop(spark, sf0001, tmp_path, name, report, order):
+    """Two of three files have arrived when the stream first runs; the second run takes only the third."""
+    landed = read_table(spark, sf0001, name)
+    cuts = landed.select(F.percentile(F.unix_timestamp(order), F.array(F.lit(0.3), F.lit(0.6)))).first()[0]
+    part = sum((F.unix_timestamp(order) > c).cast("int") for c in cuts)
+    source = str(tmp_path / f"{name}.parquet")
+    landed.where(part < 2).repartition(2).write.parquet(source)
+    report(spark, str(tmp_path), str(tmp_path / "kept"), max_files_per_trigger=1)
+    landed.where(part == 2).coalesce(1).write.mode("append").parquet(source)
+    assert _rows(report(spark, str(tmp_path), str(tmp_path / "kept"))) == _rows(report(spark, sf0001))
+    assert len(list((tmp_path / "kept" / "table").glob("version=*"))) == 3
+
+
+def test_second_delivery_merges_into_the_same_table(spark, sf0001, tmp_path):
+    landed = read_table(spark, sf0001, "household_records")
+    for i, rows in enumerate([landed.where("batch_id % 2 = 0"), landed.where("batch_id % 2 = 1")]):
+        rows.write.parquet(str(tmp_path / f"delivery{i}" / "household_records.parquet"))
+        current = records.ingest_household_records(spark, str(tmp_path / f"delivery{i}"), str(tmp_path / "current"))
+    assert _rows(current) == _rows(records.ingest_household_records(spark, sf0001))
+
+
+def test_valid_and_wrong_persons_are_all_written(spark, sf0001, tmp_path):
+    wrong = records.validate_person_codes(spark, sf0001, str(tmp_path)).select("serialno", "sporder").distinct()
+    valid = spark.read.parquet(str(tmp_path / "valid"))
+    everybody = records.ingest_person_records(spark, sf0001)
+    assert _rows(valid.select(everybody.columns)) == _rows(everybody.join(wrong, ["serialno", "sporder"], "left_anti")
+                                                          .select(everybody.columns))
+
+
+def test_microdata_snapshot_is_stored_once(spark, sf0001, tmp_path):
+    a = records.microdata_snapshot(spark, sf0001, str(tmp_path))
+    b = records.microdata_snapshot(spark, sf0001, str(tmp_path))
+    assert a.inputFiles() == b.inputFiles() and a.count() > 0
+    c = records.microdata_snapshot(spark, sf0001, str(tmp_path), force_refresh=True)
+    assert c.inputFiles() != a.inputFiles() and _rows(c) == _rows(a)
 
 
 def test_snapshot_ignores_incomplete_extract(spark, tmp_path):
