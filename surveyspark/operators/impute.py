@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from .frame import MAX_YEARS, TIE_BREAK, classify
 from .gaps import gap_ratio
 from .ranking import rank_within
-from ..session import ensure_checkpoint_dir, scratch_path
+from ..session import Workspace, ensure_checkpoint_dir
 from .resample import hash_uniform
 
 
@@ -140,9 +140,7 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
         .drop("_donor", "_at", "_n_obs", "_r_mis", "_r_all", "_pred", "_obs")
     kept = o_r.withColumn(filled, F.col(target)).drop("_r_obs", "_n_obs", "_r_all", "_pred", "_obs")
     out = kept.unionByName(filled_missing)
-    path = scratch_path(rows.sparkSession, "pmm-step")
-    out.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return Workspace(rows.sparkSession).result(out)
 
 
 def impute_chained_pmm(masked: DataFrame, m: int = 5, iterations: int = 2, donors: int = 5,
@@ -157,9 +155,7 @@ def impute_chained_pmm(masked: DataFrame, m: int = 5, iterations: int = 2, donor
         "income_filled": F.coalesce(F.col("income_masked"), F.col("_mi")),
         "degree_filled": F.coalesce(F.col("degree_masked").cast("double"), F.round("_md"))}).drop("_mi", "_md")
     # the m copies are written once; every step reads them instead of re-deriving the frame
-    start = scratch_path(masked.sparkSession, "pmm-start")
-    rows.write.parquet(start)
-    rows = masked.sparkSession.read.parquet(start)
+    rows = Workspace(masked.sparkSession).result(rows)
     for it in range(iterations):
         rows = pmm_step(rows, "income_masked", "income_filled", "agep", "degree_filled", seed, 2 * it, donors, m)
         rows = pmm_step(rows, "degree_masked", "degree_filled", "agep", "income_filled", seed, 2 * it + 1, donors, m)

@@ -28,7 +28,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import Workspace
 
 _POS_MASK = (1 << 33) - 1
 # the per-(partition, group) offsets table is broadcast only below this many rows
@@ -78,8 +78,8 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     ranged = df.repartitionByRange(num_partitions, *sort_key) if num_partitions \
         else df.repartitionByRange(*sort_key)
     ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id())
-    path = scratch_path(spark, "ranked")
-    ranged.write.parquet(path)
+    path = Workspace(spark).folder()
+    ranged.write.mode("append").parquet(path)
     ids = spark.read.parquet(path)
     ids = ids.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))).drop("_mid")
