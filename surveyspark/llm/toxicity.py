@@ -38,6 +38,11 @@ PRIOR = np.array([2.5, 2.0, 3.5, 4.0, 0.3, 0.7])
 Machine = dict[tuple[str, str], tuple[str, str]]  # (state, read) -> (next state, written)
 
 
+def dense(count: int, words: int) -> bool:
+    """Whether ambiguous insults are so frequent in a text that they count: twice, and one word in a hundred."""
+    return count >= max(2, words / 100)
+
+
 def within(opener: str, changes: dict[str, str], reach: int, alphabet: str) -> Machine:
     """A transducer that rewrites symbols standing at most ``reach`` symbols after ``opener``."""
     out: Machine = {}
@@ -84,7 +89,11 @@ def rewrite(machine: Machine, clause: str, state: str) -> str:
 
 @dataclass
 class ToxicityModel:
-    """Learned insults (as word openings, ``$`` marks a word's end) and a weight for each event."""
+    """Learned insults (as word openings, ``$`` marks a word's end) and a weight for each event.
+
+    Openings with a ``*`` also stand in harmless words. These words count as insults only in texts where
+    they are ``dense``.
+    """
 
     stems: frozenset[str]
     weights: np.ndarray = field(default_factory=lambda: PRIOR.copy())
@@ -92,7 +101,7 @@ class ToxicityModel:
 
     def __post_init__(self):
         self.known = {w: k for k, words in KINDS.items() for w in words.split()}
-        self.sizes = sorted({len(s) for s in self.stems})
+        self.sizes = sorted({len(s.rstrip("*")) for s in self.stems})
         self.forward, self.backward = grammar()
 
     def kind(self, word: str) -> str:
@@ -103,6 +112,8 @@ class ToxicityModel:
                 found = "."
             elif any(f"{word}$"[:n] in self.stems for n in self.sizes):
                 found = "I"
+            elif any(f"{word}$"[:n] + "*" in self.stems for n in self.sizes):
+                found = "?"
             if len(self.known) > 500_000:  # a memory of word kinds, not of texts
                 self.__post_init__()
             self.known[word] = found
@@ -111,6 +122,7 @@ class ToxicityModel:
     def events(self, text: str | None) -> list[int]:
         """How often a whole text matches each event of ``EVENTS``."""
         kinds = "".join(map(self.kind, TOKEN.findall((text or "").lower())))
+        kinds = kinds.replace("?", "I" if dense(kinds.count("?"), len(kinds) - kinds.count(".")) else "o")
         found: Counter = Counter()
         for clause in kinds.split("."):
             if "I" in clause or "T" in clause:
@@ -130,9 +142,14 @@ class ToxicityModel:
 
 
 def _openings(text: str) -> set[str]:
-    """Every word of a text with its end marked, and its openings of 3 to 8 letters."""
-    words = {f"{w}$" for w in TOKEN.findall(text.lower()) if w[0] not in ".!?;:\n"}
-    return {w[:n] for w in words for n in range(3, 9)} | words
+    """Every word of a text with its end marked, and its openings of 3 to 8 letters; once more with a
+    ``*`` if they are ``dense``."""
+    words = Counter(f"{w}$" for w in TOKEN.findall(text.lower()) if w[0] not in ".!?;:\n")
+    found: Counter = Counter()
+    for word, n in words.items():
+        for opening in {word, *(word[:size] for size in range(3, 9))}:
+            found[opening] += n
+    return found.keys() | {f"{s}*" for s, n in found.items() if dense(n, words.total())}
 
 
 def learn_stems(rows: DataFrame, per_text: int = 3, purity: float = 0.9) -> frozenset[str]:
@@ -140,7 +157,9 @@ def learn_stems(rows: DataFrame, per_text: int = 3, purity: float = 0.9) -> froz
 
     An opening must occur nearly only in toxic texts, and more often than chance would give any of
     all openings. Of these, the one that explains most texts is taken first, where a clean text that
-    has it outweighs three toxic ones; a text counts until ``per_text`` openings explain it. So thousands of copies of one text do not add its other words.
+    has it outweighs three toxic ones; a text counts until ``per_text`` openings explain it. So thousands
+    of copies of one text do not add its other words. An opening that is common in clean texts too can
+    still mark those where it is dense (``*``).
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
@@ -173,7 +192,8 @@ def learn_stems(rows: DataFrame, per_text: int = 3, purity: float = 0.9) -> froz
     has = np.zeros((len(kept), len(texts)), bool)
     for j, found in enumerate(texts):
         has[[at[s] for s in found], j] = True
-    length = np.array([len(s) for s in kept])
+    plain = [s.rstrip("*") for s in kept]
+    length = np.array([len(s) - 2 * s.endswith("*") for s in kept])  # of equals, the longer, and rather everywhere
     open_, wanted, taken = np.ones(len(kept), bool), np.full(len(texts), per_text), []
     least = max(2.0, chance / -np.log(base))
     while open_.any():
@@ -183,7 +203,7 @@ def learn_stems(rows: DataFrame, per_text: int = 3, purity: float = 0.9) -> froz
             break
         taken.append(kept[best])
         wanted = wanted - has[best]
-        open_ &= np.array([not (s.startswith(kept[best]) or kept[best].startswith(s)) for s in kept])
+        open_ &= np.array([not (s.startswith(plain[best]) or plain[best].startswith(s)) for s in plain])
     return frozenset(taken)
 
 

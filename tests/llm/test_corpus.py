@@ -216,6 +216,21 @@ def test_clauses_are_scored_by_context():
     assert score[0] > 0.5 > max(score[1:]) and score[3] == min(score)
 
 
+def test_insults_that_clean_texts_hold_by_chance(spark):
+    """Made-up texts: toxic ones repeat an invented insult, in long clean ones it stands once."""
+    rng = random.Random(10)
+    texts = []
+    for i in range(400):
+        words = prose(rng, 60 if i % 4 == 0 else 300).split()
+        for _ in range(3 if i % 4 == 0 else i % 2):
+            words.insert(rng.randrange(len(words)), "zorgle" + rng.choice(SYLLABLES))
+        texts.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    wrong = table.where((model.column(F.col("text")) >= 0.5) != (F.col("toxic") == 1))
+    assert wrong.count() == 0
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(9)
     vocabulary = {"xa": WORDS[:140], "xb": WORDS[140:280], "xc": WORDS[280:]}  # made-up languages
