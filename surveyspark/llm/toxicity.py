@@ -144,12 +144,12 @@ class ToxicityModel:
 def _openings(text: str) -> set[str]:
     """Every word of a text with its end marked, and its openings of 3 to 8 letters; once more with a
     ``*`` if they are ``dense``."""
-    words = Counter(f"{w}$" for w in TOKEN.findall(text.lower()) if w[0] not in ".!?;:\n")
-    found: Counter = Counter()
-    for word, n in words.items():
-        for opening in {word, *(word[:size] for size in range(3, 9))}:
-            found[opening] += n
-    return found.keys() | {f"{s}*" for s, n in found.items() if dense(n, words.total())}
+    words = [f"{w}$" for w in TOKEN.findall(text.lower()) if w[0] not in ".!?;:\n"]
+    distinct = set(words)
+    found = {w[:n] for w in distinct for n in range(3, 9)} | distinct
+    for n in (*range(3, 9), None):
+        found |= {f"{s}*" for s, count in Counter([w[:n] for w in words]).items() if count > 1 and dense(count, len(words))}
+    return found
 
 
 def learn_stems(rows: DataFrame, per_text: int = 3, purity: float = 0.9) -> frozenset[str]:
