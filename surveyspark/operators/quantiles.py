@@ -37,7 +37,6 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
     before it where that one reaches exactly half.
     """
     keys = list(keys)
-    w = F.lit(1) if weight is None else col(weight)
     p = p if isinstance(p, Column) else F.lit(float(p))
 
     def reaches(below: Column, upper: bool) -> Column:
@@ -47,13 +46,16 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
         at = (F.col("_total") - 1) * p
         return below > (F.ceil(at) if upper else F.floor(at))
 
-    values = df.select(*keys, col(value).cast("double").alias("_v"), w.alias("_w")) \
-        .groupBy(*keys, _bucket(F.col("_v")).alias("_b"), "_v").agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_w"))
+    # Without weights, both uses of ``values`` below need the same columns, so Spark computes it once.
+    amount = "_n" if weight is None else "_w"
+    values = df.select(*keys, col(value).cast("double").alias("_v"), *([] if weight is None else [col(weight).alias("_w")])) \
+        .groupBy(*keys, _bucket(F.col("_v")).alias("_b"), "_v") \
+        .agg(F.count(F.lit(1)).alias("_n"), *([] if weight is None else [F.sum("_w").alias("_w")]))
     cell = Window.partitionBy(*keys)
     before = F.col("_before")
     after = before + F.col("_in")
     middle = values.groupBy(*keys, "_b").agg(
-        F.sum("_n").alias("_n"), F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_w"))), F.lit(0)).alias("_in")) \
+        F.sum("_n").alias("_n"), F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col(amount))), F.lit(0)).alias("_in")) \
         .withColumns({"_rows": F.sum("_n").over(cell), "_total": F.sum("_in").over(cell),
                       "_before": F.coalesce(F.sum("_in").over(cell.orderBy("_b").rowsBetween(
                           Window.unboundedPreceding, -1)), F.lit(0))}) \
@@ -62,7 +64,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
         .select(*[F.col(k).alias(f"_{k}") for k in [*keys, "_b"]], "_rows", "_total", "_before")
     inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     found = values.join(middle, _same(values, middle, [*keys, "_b"])) \
-        .withColumn("_upto", F.col("_before") + F.sum("_w").over(inside)) \
+        .withColumn("_upto", F.col("_before") + F.sum(amount).over(inside)) \
         .groupBy(*keys, "_rows", "_total").agg(
             F.min(F.when(reaches(F.col("_upto"), False), F.col("_v"))).alias("_lo"),
             F.min(F.when(reaches(F.col("_upto"), True), F.col("_v"))).alias("_hi"))
