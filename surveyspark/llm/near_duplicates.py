@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyspark.llm.components import connected_components
-from surveyspark.llm.words import WORD, hashed_words, keep_values, mix, occurrences, slices, windows
+from surveyspark.llm.words import WORD, hashed_words, keep_values, mix, occurrences, ramp, slices, windows
 from surveyspark.session import Workspace
 
 
@@ -105,33 +105,99 @@ def _align(batches: Iterator[pa.RecordBatch], words: int, least: float) -> Itera
         for a, b in slices([(x or "") + (y or "") for x, y in zip(left, right)]):
             sides = []
             for texts in (left[a:b], right[a:b]):
-                shingles, counts = windows(*hashed_words(texts), words)
-                shingles, counts = keep_values(shingles, counts, occurrences(shingles, counts) == 0)
+                shingles, counts = _distinct_shingles(texts, words)
                 sides.append(np.split(shingles, np.cumsum(counts)[:-1]))
             score += [aligned_similarity(x, y, least) for x, y in zip(*sides)]
         keep = pa.array([s >= least for s in score], pa.bool_())
         yield batch.select([0, 1]).filter(keep)
 
 
-def _candidates(texts: DataFrame, ws: Workspace) -> DataFrame:
-    """Pairs (id, hub) of texts that share an Order MinHash value.
+def _candidates(texts: DataFrame, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Pairs (id, hub) of texts that share an Order MinHash value, and the ids of texts in crowds.
 
     A group of copies would give a quadratic number of pairs. Instead, each value's texts are
     compared with two of them: the one that shares most values with other texts, which is the
     original that copies were edited from, and one that differs from value to value, which
-    connects texts whose common original is missing.
+    connects texts whose common original is missing. Where more than two texts share a value, some
+    pairs are not compared: these texts are a crowd, see ``_crowd_pairs``.
     """
     posts = texts.select("id", F.posexplode("keys").alias("function", "key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("sharers")).where("sharers > 1")
     posts = ws.table(posts.join(ws.table(shared), "key"))
-    known = ws.table(posts.groupBy("id").agg(F.sum("sharers").alias("known")))
-    hubs = (posts.join(known, "id").groupBy("key")
+    known = ws.table(posts.groupBy("id").agg(F.sum("sharers").alias("known"), F.max("sharers").alias("most")))
+    hubs = (posts.join(known.select("id", "known"), "id").groupBy("key")
             .agg(F.min_by("id", F.struct(-F.col("known"), "id")).alias("central"),
                  F.min_by("id", F.xxhash64("id", "key")).alias("other")))
-    return (posts.select("id", "key").join(ws.table(hubs), "key")
-            .select("id", F.explode(F.array_distinct(F.array("central", "other"))).alias("hub"))
-            .where("id <> hub").select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"))
-            .distinct())
+    pairs = (posts.select("id", "key").join(ws.table(hubs), "key")
+             .select("id", F.explode(F.array_distinct(F.array("central", "other"))).alias("hub"))
+             .where("id <> hub").select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"))
+             .distinct())
+    return pairs, known.where("most > 2").select("id")
+
+
+def _distinct_shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    shingles, counts = windows(*hashed_words(texts), words)
+    return keep_values(shingles, counts, occurrences(shingles, counts) == 0)
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for a, b in slices(texts):
+            yield pa.RecordBatch.from_arrays([pa.array(_distinct_shingles(texts[a:b], words)[0].view(np.int64))], ["shingle"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], words: int, least: float, common: np.ndarray,
+            often: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows (id, class, shingle, rest) of the rarest shingles of each text, as many as two similar texts need to meet.
+
+    ``rest`` counts the text's shingles from this one on, ``size`` all of them.
+    """
+    for batch in batches:
+        texts = batch.column(2).to_pylist()
+        for a, b in slices(texts):
+            shingles, counts = _distinct_shingles(texts[a:b], words)
+            text = np.repeat(np.arange(b - a), counts)
+            seen = np.zeros(len(shingles), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+                seen = np.where(common[at] == shingles, often[at], 0)
+            shingles = shingles[np.lexsort((shingles, seen, text))]
+            place, size = ramp(counts), np.repeat(counts, counts)
+            keep = place <= size - np.ceil(least * size - 1e-6)
+            row = pa.array(text[keep] + a)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(shingles[keep].view(np.int64)),
+                 pa.array((size - place)[keep].astype(np.int32)), pa.array(size[keep].astype(np.int32))],
+                names=["id", "class", "shingle", "rest", "size"])
+
+
+def _crowd_pairs(crowd: DataFrame, ws: Workspace, words: int, least: float, sample: int = 4_000) -> DataFrame:
+    """All pairs (id, hub) of texts from different classes that can be similar: ``crowd`` has id, class and text.
+
+    Two texts share at least ``least`` of the shingles of either. With all shingles in one order, they
+    therefore share one of the first ``1 - least`` of them (and one more). Any order finds every pair; the
+    rarest first, as counted in ``sample`` texts, keeps passages that many texts share out of the way.
+    At the first shared shingle, what is left of both texts bounds what else they can share.
+    """
+    parts = max(1, crowd.count() // sample)
+    seen = (crowd.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0).select("text")
+            .mapInArrow(partial(_shingle_rows, words=words), "shingle long")
+            .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(1_000_000).toPandas())
+    common = seen["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    schema = T.StructType([*crowd.schema.fields[:2], T.StructField("shingle", T.LongType()),
+                           T.StructField("rest", T.IntegerType()), T.StructField("size", T.IntegerType())])
+    posts = ws.table(crowd.mapInArrow(partial(_rarest, words=words, least=least, common=common[order],
+                                              often=seen["count"].to_numpy(np.int64)[order]), schema))
+    several = (posts.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low <> high").select("shingle"))
+    posts = ws.table(posts.join(ws.table(several), "shingle"))
+    a, b = posts.alias("a"), posts.alias("b")
+    enough = (F.least("a.rest", "b.rest") + 1e-6 >= (F.col("a.size") + F.col("b.size")) * (least / (1 + least)))
+    return (a.join(b.hint("merge"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") > F.col("b.id"))
+                   & (F.col("a.class") != F.col("b.class")) & enough)
+            .select(F.col("a.id").alias("id"), F.col("b.id").alias("hub")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,14 +220,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches = ws.table(docs.mapInArrow(partial(_sketch, words=words, functions=functions), schema))
         texts = ws.table(sketches.where("print is not null").groupBy("print")
                          .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-        pairs = ws.table(_candidates(texts.where("id is not null"), ws))
+        pairs, crowd = _candidates(texts.where("id is not null"), ws)
+        pairs = ws.table(pairs)
         paired = pairs.select("id").union(pairs.select("hub")).distinct()
         # Ids and texts of pairs grow with the corpus, so these joins never turn into broadcasts.
         paired = ws.table(docs.join(paired.hint("merge"), "id", "left_semi"))
-        both = (pairs.join(paired.toDF("id", "text").hint("merge"), "id")
-                .join(paired.toDF("hub", "hub_text").hint("merge"), "hub").select("id", "hub", "text", "hub_text"))
-        links = both.mapInArrow(partial(_align, words=words, least=similarity), pairs.schema)
-        found = connected_components(ws.table(links), ws)
+
+        def links(pairs: DataFrame) -> DataFrame:
+            both = (pairs.join(paired.toDF("id", "text").hint("merge"), "id")
+                    .join(paired.toDF("hub", "hub_text").hint("merge"), "hub").select("id", "hub", "text", "hub_text"))
+            return ws.table(both.mapInArrow(partial(_align, words=words, least=similarity), pairs.schema))
+
+        found = connected_components(links(pairs), ws)
+        crowd = (paired.join(crowd.hint("merge"), "id", "left_semi")
+                 .join(found.withColumnRenamed("node", "id").hint("merge"), "id", "left")
+                 .select("id", F.coalesce("to", "id").alias("class"), "text"))
+        missed = links(ws.table(_crowd_pairs(ws.table(crowd), ws, words, similarity)))
+        if not missed.isEmpty():
+            found = connected_components(found.union(missed), ws)
         classes = (texts.select("print", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
                    .select("print", F.coalesce("to", "id").alias("class_id")))
         return ws.result(sketches.select("id", "print").join(ws.table(classes), "print", "left")

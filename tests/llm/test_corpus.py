@@ -62,6 +62,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_near_duplicates_that_hold_a_common_passage(spark):
+    rng = random.Random(11)
+    passage = prose(rng, 225)
+    texts = []
+    for _ in range(150):  # pairs of close texts, three quarters of each the same passage
+        own = prose(rng, 75).split()
+        texts.append(" ".join(own) + " " + passage)
+        for at in (5, 20, 35, 50, 65):
+            own[at] = "other" + rng.choice(WORDS)
+        texts.append(" ".join(own) + " " + passage)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
