@@ -8,15 +8,16 @@ compared: a re-used question replaces every number or name by the same other one
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.llm.words import mix, slices, windows
+from surveyspark.llm.words import mix, ramp, slices, windows
 
 TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]|[%$€£°]")
 NUMBER, NAME, UNIT, LITERAL, STOP = range(1, 6)
@@ -26,12 +27,28 @@ UNITS = frozenset("% $ € £ ° mm cm m km in ft mi miles mile inches feet mg g
                   "dollar euros euro cents mph kmh kw kwh w v a hz gb mb".split())
 
 
-def template(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, ends, kinds, tokens) of the templates of texts, one entry per token.
+class Template(NamedTuple):
+    """Tokens of many texts: their lower-case words, hashes, kinds, which ones start a sentence, and where texts end."""
 
-    A name is a capitalised word inside a sentence; a run of names is one for each word. All
-    placeholders of one kind share a hash.
-    """
+    words: np.ndarray
+    hashes: np.ndarray
+    kinds: np.ndarray
+    first: np.ndarray
+    ends: np.ndarray
+
+    def windows(self, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Hashes of all windows as they stand, with open numbers and units, and with open names too.
+
+        Also gives the number of windows of each text. All placeholders of one kind share a hash.
+        """
+        slot = mix(self.kinds.astype(np.uint64))
+        numbers = np.where((self.kinds == NUMBER) | (self.kinds == UNIT), slot, self.hashes)
+        views = [windows(x, self.ends, size) for x in (self.hashes, numbers, np.where(self.kinds == NAME, slot, numbers))]
+        return [v[0] for v in views], views[0][1]
+
+
+def template(texts: list[str | None]) -> Template:
+    """Tokens of texts with their kinds. Every capitalised word can be a name; a run of names is one for each word."""
     tokens = ["\n"]
     ends = [1]
     for text in texts:
@@ -39,19 +56,17 @@ def template(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         tokens.append("\n")
         ends.append(len(tokens))
     codes, distinct = pd.factorize(np.array(tokens, dtype=object))
-    lower = [t.lower() for t in distinct]
+    lower = np.array([t.lower() for t in distinct], dtype=object)
     plain = np.array([STOP if t in ".!?\n" else NUMBER if t[0].isdigit() else LITERAL for t in distinct])
     capital = np.array([t[0].isupper() and not t.isupper() for t in distinct])
     unit = np.array([t in UNITS for t in lower])
     kinds, capital, unit = plain[codes], capital[codes], unit[codes]
     before, after = np.r_[STOP, kinds[:-1]], np.r_[kinds[1:], STOP]
     kinds = np.where(unit & ((before == NUMBER) | (after == NUMBER)), UNIT,
-                     np.where(capital & (kinds == LITERAL) & (before != STOP), NAME, kinds))
-    hashes = pd.util.hash_array(np.array(lower, dtype=object), categorize=False)[codes]
-    hashes = np.where(kinds == LITERAL, hashes, mix(kinds.astype(np.uint64)))
+                     np.where(capital & (kinds == LITERAL), NAME, kinds))
     keep = kinds != STOP
-    words = np.array(lower, dtype=object)[codes]
-    return hashes[keep], np.r_[0, np.cumsum(keep)][ends], kinds[keep], words[keep]
+    hashes = pd.util.hash_array(lower, categorize=False)[codes]
+    return Template(lower[codes][keep], hashes[keep], kinds[keep], (before == STOP)[keep], np.r_[0, np.cumsum(keep)][ends])
 
 
 def consistent(pairs: list[tuple[int, str, str]]) -> bool:
@@ -61,29 +76,51 @@ def consistent(pairs: list[tuple[int, str, str]]) -> bool:
     return all(forth.setdefault((k, a), b) == b and back.setdefault((k, b), a) == a for k, a, b in pairs)
 
 
+def _new(views: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(positions, hashes) of the windows of each view that differ from those of the view before."""
+    yield np.arange(len(views[0])), views[0]
+    for last, view in zip(views, views[1:]):
+        at = np.flatnonzero(view != last)
+        yield at, view[at]
+
+
 class _Items:
     """Templates of benchmark items with a hash table of their windows."""
 
     def __init__(self, ids: list, texts: list[str], size: int):
         self.ids = ids
-        self.hashes, self.ends, self.kinds, self.words = template(texts)
-        shingles, counts = windows(self.hashes, self.ends, size)
+        self.text = template(texts)
+        ends = self.text.ends
+        views, counts = self.text.windows(size)
         item = np.repeat(np.arange(len(ids)), counts)
-        start = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
-        literal = np.r_[0, np.cumsum(self.kinds == LITERAL)]
-        at = self.ends[item] + start
+        start = ramp(counts)
+        literal = np.r_[0, np.cumsum((self.text.kinds == LITERAL) | (self.text.kinds == NAME) & self.text.first)]
+        at = ends[item] + start
         telling = literal[at + size] - literal[at] >= size // 2  # a window of placeholders says little
-        order = np.argsort(shingles[telling], kind="stable")
-        self.table = shingles[telling][order]
-        self.item, self.start = item[telling][order], start[telling][order]
+        rows = [(h, item[i], start[i]) if not n else (h[telling[i]], item[i][telling[i]], start[i][telling[i]])
+                for n, (i, h) in enumerate(_new(views))]
+        self.tables = {size: _sorted(*(np.concatenate(x) for x in zip(*rows)))}
+
+    def found(self, text: Template) -> np.ndarray:
+        """Rows (text, item, distance of their starts) that share a window, each once."""
+        out = [np.empty((0, 3), np.int64)]
+        for size, (table, item, start) in self.tables.items():
+            if not len(table):
+                continue
+            views, counts = text.windows(size)
+            owner, place = np.repeat(np.arange(len(counts)), counts), ramp(counts)
+            for at, hashes in _new(views):
+                low = np.searchsorted(table, hashes)
+                hit = np.flatnonzero(table[np.minimum(low, len(table) - 1)] == hashes)
+                many = np.searchsorted(table, hashes[hit], side="right") - low[hit]
+                rows, at = np.repeat(low[hit], many) + ramp(many), np.repeat(at[hit], many)
+                out.append(np.c_[owner[at], item[rows], place[at] - start[rows]])
+        return np.unique(np.concatenate(out), axis=0)
+
 
-    def found(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions whose window is in the table, with the matching table row, once for each item."""
-        low = np.searchsorted(self.table, shingles)
-        hit = np.flatnonzero(self.table[np.minimum(low, len(self.table) - 1)] == shingles)
-        many = np.searchsorted(self.table, shingles[hit], side="right") - low[hit]
-        rows = np.repeat(low[hit], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        return np.repeat(hit, many), rows
+def _sorted(hashes: np.ndarray, item: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], item[order], start[order]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,8 +148,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def leaks(batches: Iterator[pd.DataFrame], known: _Items = known) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 texts, found = batch["text"].tolist(), []
-                for a, b in slices(texts) if len(known.table) else ():
-                    found += [(batch["id"].iloc[a + i], *leak) for i, *leak in _compare(texts[a:b], known, size, run)]
+                for a, b in slices(texts) if known.ids else ():
+                    found += [(batch["id"].iloc[a + i], *leak) for i, *leak in _compare(texts[a:b], known, run)]
                 yield pd.DataFrame(found, columns=["id", "item", "tokens", "share", "reworded"])
 
         found = rows.mapInPandas(leaks, schema)
@@ -120,30 +157,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return out.toDF(id_col, "item_id", "tokens", "share", "reworded")
 
 
-def _compare(texts: list[str], known: _Items, size: int, run: int) -> Iterator[tuple]:
-    hashes, ends, kinds, words = template(texts)
-    shingles, counts = windows(hashes, ends, size)
-    position, row = known.found(shingles)
-    if not len(position):
-        return
-    text = np.repeat(np.arange(len(texts)), counts)
-    first = np.cumsum(counts) - counts
-    chains = defaultdict(list)  # starts in the text, of windows that stand at one distance from an item's
-    for p, r in zip(position.tolist(), row.tolist()):
-        t, start, there = int(text[p]), int(p - first[text[p]]), int(known.start[r])
-        chains[t, int(known.item[r]), start - there].append(start)
+def _stretches(marks: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of every run of true values."""
+    return np.flatnonzero(np.diff(np.r_[False, marks, False])).reshape(-1, 2).tolist()
+
+
+def _compare(texts: list[str], known: _Items, run: int) -> Iterator[tuple]:
+    text, items = template(texts), known.text
     best: dict = {}
-    for (t, item, shift), starts in chains.items():
-        length = int(known.ends[item + 1] - known.ends[item])
-        starts = np.unique(starts)
-        for part in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
-            a, n = int(part[0]), int(part[-1] - part[0]) + size
-            if n < min(run, length):
+    for t, item, shift in known.found(text).tolist():
+        length = int(items.ends[item + 1] - items.ends[item])
+        need = min(run, length)
+        a, b = max(0, -shift), min(length, int(text.ends[t + 1] - text.ends[t]) - shift)
+        here = slice(text.ends[t] + shift + a, text.ends[t] + shift + b)
+        there = slice(items.ends[item] + a, items.ends[item] + b)
+        kinds, x, y = text.kinds[here], items.words[there], text.words[here]
+        same = x == y
+        fits = same | (kinds == items.kinds[there]) & (kinds != LITERAL)
+        start = text.first[here] | items.first[there]
+        for a, b in _stretches(fits):
+            if b - a < need:
                 continue
-            here = slice(ends[t] + a, ends[t] + a + n)
-            there = slice(known.ends[item] + a - shift, known.ends[item] + a - shift + n)
-            slots = [(k, x, y) for k, x, y in zip(kinds[here], known.words[there], words[here]) if k != LITERAL]
-            if n > best.get((t, item), (0,))[0] and consistent(slots):
-                best[t, item] = n, n / length, any(x != y for _, x, y in slots)
+            # A sentence may start with a name or with another word, so a run can also end there.
+            cuts = [a - 1, *(a + np.flatnonzero(~same[a:b] & start[a:b] & (kinds[a:b] == NAME))).tolist(), b]
+            for low, high in sorted(combinations(cuts, 2), key=lambda c: c[0] - c[1]):
+                n = high - low - 1
+                if n < need or n <= best.get((t, item), (0,))[0]:
+                    break
+                part = slice(low + 1, high)
+                if consistent([(k, v, w) for k, v, w in zip(kinds[part], x[part], y[part]) if k != LITERAL]):
+                    best[t, item] = n, n / length, not same[part].all()
+                    break
     for (t, item), leak in best.items():
         yield t, known.ids[item], *leak

@@ -115,6 +115,21 @@ def test_leaks_of_copied_and_reworded_questions(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def found_tokens(spark, item, text):
+    """Tokens of a made-up question that are found in a text."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return [r["tokens"] for r in decontamination.find_leaks(documents(spark, [text]), benchmark).collect()]
+
+
+APPLES = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+
+
+def test_leaks_whose_sentences_start_with_names(spark):
+    assert found_tokens(spark, APPLES, APPLES.replace("Tom", "Anna")) == [14]
+    planet = "What is the largest planet in our solar system?"
+    assert found_tokens(spark, planet, "Question: " + planet) == [9]
+
+
 def test_bounds_have_least_padding():
     rng = np.random.default_rng(4)
     for _ in range(20):
