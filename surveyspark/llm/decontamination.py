@@ -36,15 +36,16 @@ class Template(NamedTuple):
     first: np.ndarray
     ends: np.ndarray
 
-    def windows(self, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    def windows(self, size: int, views: int = 3) -> tuple[list[np.ndarray], np.ndarray]:
         """Hashes of all windows as they stand, with open numbers and units, and with open names too.
 
-        Also gives the number of windows of each text. All placeholders of one kind share a hash.
+        Only the first ``views`` of these; and the number of windows of each text. All placeholders of one kind share a hash.
         """
         slot = mix(self.kinds.astype(np.uint64))
         numbers = np.where((self.kinds == NUMBER) | (self.kinds == UNIT), slot, self.hashes)
-        views = [windows(x, self.ends, size) for x in (self.hashes, numbers, np.where(self.kinds == NAME, slot, numbers))]
-        return [v[0] for v in views], views[0][1]
+        found = [windows(x, self.ends, size)
+                 for x in (self.hashes, numbers, np.where(self.kinds == NAME, slot, numbers))[:views]]
+        return [f[0] for f in found], found[0][1]
 
 
 def template(texts: list[str | None]) -> Template:
@@ -85,10 +86,10 @@ def _new(views: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class _Items:
-    """Templates of benchmark items with a hash table of their windows."""
+    """Templates of benchmark items with a hash table of their windows, and one for each length of shorter items."""
 
     def __init__(self, ids: list, texts: list[str], size: int):
-        self.ids = ids
+        self.ids, self.size = ids, size
         self.text = template(texts)
         ends = self.text.ends
         views, counts = self.text.windows(size)
@@ -100,6 +101,12 @@ class _Items:
         rows = [(h, item[i], start[i]) if not n else (h[telling[i]], item[i][telling[i]], start[i][telling[i]])
                 for n, (i, h) in enumerate(_new(views))]
         self.tables = {size: _sorted(*(np.concatenate(x) for x in zip(*rows)))}
+        lengths = np.diff(ends)
+        for short in np.unique(lengths[(lengths > 0) & (lengths < size)]).tolist():
+            views, counts = self.text.windows(short, 1)
+            item = np.repeat(np.arange(len(ids)), counts)
+            whole = lengths[item] == short
+            self.tables[short] = _sorted(views[0][whole], item[whole], np.zeros(whole.sum(), np.int64))
 
     def found(self, text: Template) -> np.ndarray:
         """Rows (text, item, distance of their starts) that share a window, each once."""
@@ -107,7 +114,7 @@ class _Items:
         for size, (table, item, start) in self.tables.items():
             if not len(table):
                 continue
-            views, counts = text.windows(size)
+            views, counts = text.windows(size, 3 if size == self.size else 1)
             owner, place = np.repeat(np.arange(len(counts)), counts), ramp(counts)
             for at, hashes in _new(views):
                 low = np.searchsorted(table, hashes)
@@ -131,8 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     An item is found if ``run`` template tokens in a row (or the whole item, if it is shorter) stand in
     the document, compared in windows of ``size``, and their slots are consistent. Returns ``id_col``,
     ``item_id``, ``tokens`` (longest run), ``share`` of the item and ``reworded`` (some slot
-    has another value). Items with fewer than ``size`` tokens could be met by chance and are not
-    looked for. Null texts match nothing. The benchmark is taken in blocks of
+    has another value). Items with fewer than ``size`` tokens are found where they stand word for word;
+    with open slots they would be met by chance. Null texts match nothing. The benchmark is taken in blocks of
     ``block_rows`` items, each a table small enough for every task; more items take more passes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
@@ -168,12 +175,13 @@ def _compare(texts: list[str], known: _Items, run: int) -> Iterator[tuple]:
     for t, item, shift in known.found(text).tolist():
         length = int(items.ends[item + 1] - items.ends[item])
         need = min(run, length)
+        open_slots = length >= known.size
         a, b = max(0, -shift), min(length, int(text.ends[t + 1] - text.ends[t]) - shift)
         here = slice(text.ends[t] + shift + a, text.ends[t] + shift + b)
         there = slice(items.ends[item] + a, items.ends[item] + b)
         kinds, x, y = text.kinds[here], items.words[there], text.words[here]
         same = x == y
-        fits = same | (kinds == items.kinds[there]) & (kinds != LITERAL)
+        fits = same | open_slots & (kinds == items.kinds[there]) & (kinds != LITERAL)
         start = text.first[here] | items.first[there]
         for a, b in _stretches(fits):
             if b - a < need:

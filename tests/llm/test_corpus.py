@@ -130,6 +130,12 @@ def test_leaks_whose_sentences_start_with_names(spark):
     assert found_tokens(spark, planet, "Question: " + planet) == [9]
 
 
+def test_leaks_of_short_questions(spark):
+    capital = "What is the capital of France?"
+    assert found_tokens(spark, capital, "Question: " + capital + " It is Paris.") == [6]
+    assert found_tokens(spark, capital, capital.replace("France", "Spain")) == []
+
+
 def test_bounds_have_least_padding():
     rng = np.random.default_rng(4)
     for _ in range(20):
