@@ -2,7 +2,8 @@
 
 Numbers, units and names become typed placeholders. Windows of the remaining template are looked up in
 a hash table of all benchmark windows. Where enough of an item is found in a row, its placeholders are
-compared: a re-used question replaces every number or name by the same other one throughout.
+compared: a re-used question replaces every name by the same other one throughout. Numbers may become
+equal or different by chance, and what is copied word for word counts whatever stands around it.
 """
 
 from __future__ import annotations
@@ -70,11 +71,11 @@ def template(texts: list[str | None]) -> Template:
     return Template(lower[codes][keep], hashes[keep], kinds[keep], (before == STOP)[keep], np.r_[0, np.cumsum(keep)][ends])
 
 
-def consistent(pairs: list[tuple[int, str, str]]) -> bool:
-    """Whether slot values of one text map one to one onto those of the other: (kind, there, here)."""
+def consistent(pairs: list[tuple[str, str]]) -> bool:
+    """Whether names of one text map one to one onto those of the other: (there, here)."""
     forth: dict = {}
     back: dict = {}
-    return all(forth.setdefault((k, a), b) == b and back.setdefault((k, b), a) == a for k, a, b in pairs)
+    return all(forth.setdefault(a, b) == b and back.setdefault(b, a) == a for a, b in pairs)
 
 
 def _new(views: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -136,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Benchmark items found in documents: one row per document and item.
 
     An item is found if ``run`` template tokens in a row (or the whole item, if it is shorter) stand in
-    the document, compared in windows of ``size``, and their slots are consistent. Returns ``id_col``,
+    the document, found by windows of ``size``, and are copied word for word or have consistent names. Returns ``id_col``,
     ``item_id``, ``tokens`` (longest run), ``share`` of the item and ``reworded`` (some slot
     has another value). Items with fewer than ``size`` tokens are found where they stand word for word;
     with open slots they would be met by chance. Null texts match nothing. The benchmark is taken in blocks of
@@ -183,6 +184,9 @@ def _compare(texts: list[str], known: _Items, run: int) -> Iterator[tuple]:
         same = x == y
         fits = same | open_slots & (kinds == items.kinds[there]) & (kinds != LITERAL)
         start = text.first[here] | items.first[there]
+        for a, b in _stretches(same):
+            if b - a >= need and b - a > best.get((t, item), (0,))[0]:
+                best[t, item] = b - a, (b - a) / length, False
         for a, b in _stretches(fits):
             if b - a < need:
                 continue
@@ -193,7 +197,7 @@ def _compare(texts: list[str], known: _Items, run: int) -> Iterator[tuple]:
                 if n < need or n <= best.get((t, item), (0,))[0]:
                     break
                 part = slice(low + 1, high)
-                if consistent([(k, v, w) for k, v, w in zip(kinds[part], x[part], y[part]) if k != LITERAL]):
+                if consistent([(v, w) for k, v, w in zip(kinds[part], x[part], y[part]) if k == NAME]):
                     best[t, item] = n, n / length, not same[part].all()
                     break
     for (t, item), leak in best.items():

@@ -136,6 +136,12 @@ def test_leaks_of_short_questions(spark):
     assert found_tokens(spark, capital, capital.replace("France", "Spain")) == []
 
 
+def test_leaks_with_numbers_that_become_equal(spark):
+    assert found_tokens(spark, APPLES, APPLES.replace("3", "5")) == [14]
+    copied = "Alice and Bob share all of the red, green and blue marbles that were left in the box, says Alice."
+    assert found_tokens(spark, copied, copied.replace("says Alice", "says Bob")) == [19]
+
+
 def test_bounds_have_least_padding():
     rng = np.random.default_rng(4)
     for _ in range(20):
