@@ -2,7 +2,8 @@
 
 A block of text that repeats a license compresses far better when the compressor already knows that
 license. Each candidate block is compressed with every template as a zstandard dictionary; the template
-that saves most is then confirmed by the words in which block and template differ.
+that saves most is then confirmed by the words in which block and template differ. Blocks that only name
+a license, or carry its SPDX tag, are known by that name.
 """
 
 from __future__ import annotations
@@ -44,7 +45,25 @@ TEMPLATES = {
                "Dedicated to the public domain under CC0 1.0.",
     "all-rights-reserved": "Copyright. All rights reserved. No part of this publication may be reproduced without permission.",
 }
-CUES = r"(?i)licen[sc]e|copyright|redistribut|permission is|rights reserved|public domain|creative commons|\bCC[ -]BY"
+CUES = r"(?i)licen[sc]e|copyright|redistribut|permission is|rights reserved|public domain|creative commons|\bCC[ -]BY|\bCC0\b|\b[AL]?GPL"
+_VERSION = r",?(?: version| v\.?)?[ -]*v?"
+# Bare names of licenses, as they stand in headings, tags and longer sentences.
+NAMES = {name: re.compile(pattern, re.I) for name, pattern in {
+    "Apache-2.0": rf"\bApache(?: Software)?(?:[ -]Licen[sc]e)?{_VERSION}2(?:\.0)?\b",
+    "MIT": r"\bMIT[ -]licen[sc]ed?\b|\blicen[sc]ed?(?: under)?(?: the)?:? MIT\b",
+    "GPL-3.0": rf"\b(?:GPL|GNU General Public Licen[sc]e){_VERSION}3\b|\bGNU General Public Licen[sc]e as published.*?version 3\b",
+    "GPL-2.0": rf"\b(?:GPL|GNU General Public Licen[sc]e){_VERSION}2\b|\bGNU General Public Licen[sc]e as published.*?version 2\b",
+    "GPL": rf"\b(?:GPL|GNU General Public Licen[sc]e)\b(?!{_VERSION}\d)",
+    "BSD": r"\bBSD(?: [234]-clause)?[ -]licen[sc]ed?\b|\b[234]-clause BSD\b|\bBSD-[234]-clause\b",
+    "MPL-2.0": rf"\b(?:MPL|Mozilla Public Licen[sc]e){_VERSION}2(?:\.0)?\b",
+    "CC0-1.0": r"\bCC0\b",
+    "all-rights-reserved": r"\ball rights reserved\b",
+}.items()}
+_TAG = re.compile(r"SPDX-License-Identifier:\s*\(?([\w.+-]*\w\+?(?:\)?\s+(?:OR|AND)\s+\(?[\w.+-]*\w\+?)*)", re.I)
+_COMMONS = re.compile(r"\b(?:CC[ -]BY|Creative Commons Attribution)((?:[ -](?:NC|SA|ND|NonCommercial|ShareAlike|NoDerivatives|NoDerivs))*)"
+                      r"(?:[ -](\d\.\d))?(?![\w-])", re.I)
+_PARTS = {"noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND", "noderivs": "ND"}
+_HOLDER = re.compile(r"(?i)(copyright|©|\(c\)).*?(?=all rights reserved)")
 _WORD = re.compile(r"[\w.-]*\w")
 
 
@@ -54,44 +73,74 @@ def _size(data: bytes, template: str | None = None) -> int:
     return len(packer.compress(data))
 
 
-def wording(block: str, template: str) -> tuple[int, list[str]]:
-    """(words that both share in order, the ones that differ) over the stretch of the template that a block follows.
+def named(block: str) -> list[str]:
+    """Licenses that a block names, each once."""
+    found = [re.sub(r"-only$|-or-later$|\+$", "", x) for tag in _TAG.findall(block)
+             for x in re.split(r"\)?\s+(?:OR|AND)\s+\(?", tag, flags=re.I)]
+    found = ["BSD" if re.fullmatch(r"BSD-[234]-Clause", x, re.I) else x for x in found]
+    block = _TAG.sub(" ", block)
+    for parts, version in _COMMONS.findall(block):
+        codes = [_PARTS.get(x.lower(), x.upper()) for x in re.split("[ -]", parts) if x]
+        found.append("-".join(["CC-BY", *codes, *([version] if version else [])]))
+    found += [name for name, pattern in NAMES.items() if pattern.search(block)]
+    versioned = any(name.startswith("GPL-") for name in found)
+    return [name for name in dict.fromkeys(found) if name != "GPL" or not versioned]
 
-    ``-word`` is missing from the block, ``+word`` is added by it.
+
+def wording(block: str, template: str, least: float) -> tuple[int, list[str], bool]:
+    """(words that both share in order, the ones that differ, whether the whole block follows the template).
+
+    If only a part follows it, shared and differing words are those of the stretch between two shared words
+    that follows it best. At most ``1 - least`` of the words may differ.
+    ``-word`` is missing from the block, ``+word`` is added by it. Years and holders of a copyright do not count.
     """
-    here, there = _WORD.findall(block.lower()), _WORD.findall(template.lower())
+    here = _WORD.findall(_HOLDER.sub("copyright ", block).lower())
+    there = _WORD.findall(template.lower())
     steps = SequenceMatcher(None, there, here, autojunk=False).get_opcodes()
     same = [i for i, step in enumerate(steps) if step[0] == "equal"]
     if not same:
-        return 0, [f"+{w}" for w in here]
-    shared = sum(steps[i][2] - steps[i][1] for i in same)
-    differ = []
-    for i, (kind, a, b, c, d) in enumerate(steps):
-        if kind != "equal":
-            differ += [f"-{w}" for w in there[a:b] if same[0] < i < same[-1]] + [f"+{w}" for w in here[c:d]]
-    return shared, differ
-
-
-def judge(block: str, templates: dict[str, str], least: float) -> tuple[str, float, list[str]] | None:
-    """(license, saved share of the compressed size, differing words) of a block, or None.
-
-    Templates are tried from the largest saving down; the first whose wording differs in no more
-    than ``1 - least`` of the words is confirmed, unless a later one with fewer differences saves as much.
+        return 0, [], False
+    total = sum(steps[i][2] - steps[i][1] for i in same)
+    missing = sum(b - a for kind, a, b, _, _ in steps[same[0]:same[-1]] if kind != "equal")
+    whole = total >= 3 and total >= least * (len(here) + missing)
+    best, span = (0, total), (same[0], same[-1])
+    for i, first in enumerate([] if whole else same):
+        shared = differ = 0
+        for at in range(first, same[-1] + 1):
+            kind, a, b, c, d = steps[at]
+            if kind != "equal":
+                differ += b - a + d - c
+                continue
+            shared += b - a
+            if shared - differ > best[0] and shared >= least * (shared + differ):
+                best, span = (shared - differ, shared), (first, at)
+    return best[1], [w for kind, a, b, c, d in steps[span[0]:span[1] + 1] if kind != "equal"
+                     for w in [f"-{x}" for x in there[a:b]] + [f"+{x}" for x in here[c:d]]], whole
+
+
+def judge(block: str, templates: dict[str, str], least: float) -> list[tuple[str, float, list[str]]]:
+    """(license, saved share of the compressed size, differing words) of each license in a block.
+
+    Templates are tried from the largest saving down. One is confirmed if the whole block follows it, or at least
+    eight words do; shorter stretches, such as "this work is licensed under", are common to many licenses. Of
+    those confirmed, the one with most shared and fewest differing words counts. Licenses that
+    the block names are added.
     """
     data = block.encode("utf-8", "replace")
     alone = _size(data)
-    ranked = sorted(((1 - _size(data, text) / alone, name) for name, text in templates.items()), reverse=True)
+    saved = {name: max(0.0, 1 - _size(data, text) / alone) for name, text in templates.items()}
+    names = named(block)
     confirmed = []
-    for saved, name in ranked:
-        if saved <= 0.1 or saved < ranked[0][0] - 0.15:
+    for name in sorted(saved, key=lambda n: (-saved[n], n)):
+        if saved[name] < max(saved.values()) - 0.15:
             break
-        shared, differ = wording(block, templates[name])
-        if shared >= 3 and shared >= least * (shared + len(differ)):
-            confirmed.append((len(differ), -saved, name, differ))
-    if not confirmed:
-        return None
-    _, saved, name, differ = min(confirmed)
-    return name, -saved, differ
+        shared, differ, whole = wording(block, templates[name], least)
+        if shared >= 8 or whole:
+            confirmed.append((len(differ) - shared, -saved[name], name))
+    if confirmed and not any(n != "all-rights-reserved" for n in names):
+        names.append(min(confirmed)[2])
+    return [(name, saved.get(name, 0.0), wording(block, templates[name], least)[1] if name in templates else [])
+            for name in dict.fromkeys(names)]
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,7 +149,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Candidate blocks are sentences and lines with a word that license notices use, joined where they follow
     each other. ``start`` and ``end`` are characters of the text. Null texts and texts without a notice
-    give no rows; a notice that stands twice gives two.
+    give no rows; a notice that stands twice gives two, and so does one that names two licenses.
     """
     known = templates or TEMPLATES
     cue = re.compile(CUES)
@@ -114,9 +163,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 for m in line.finditer(text):
                     if cue.search(text, m.start(), m.end()):
                         for a, b in _sentences(text, m.start(), m.end(), cue):
-                            found = verdict(text[a:b])
-                            if found:
-                                out.append((doc, a, b, *found))
+                            out += [(doc, a, b, *found) for found in verdict(text[a:b])]
             yield pd.DataFrame(out, columns=["id", "start", "end", "license", "saved", "differences"])
 
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -127,10 +174,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _sentences(text: str, start: int, end: int, cue: re.Pattern) -> list[tuple[int, int]]:
-    """Spans of the sentences of a line that have a cue; neighbours form one block."""
+    """Spans of the sentences of a line that have a cue; neighbours form one block.
+
+    "License:" and its like stay with the name that follows.
+    """
     spans: list[tuple[int, int]] = []
     last = None
-    for m in re.compile(r"\S.*?(?:[.!?:](?=\s+[A-Z(]|$)|$)").finditer(text, start, end):
+    for m in re.compile(r"\S.*?(?:(?:[.!?]|(?<!(?i:licen[sc]e))(?<!(?i:identifier)):)(?=\s+[A-Z(]|$)|$)").finditer(text, start, end):
         if cue.search(text, m.start(), m.end()):
             if spans and last == spans[-1]:
                 spans[-1] = spans[-1][0], m.end()

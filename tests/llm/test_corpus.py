@@ -220,6 +220,23 @@ def test_license_notices(spark):
     assert got[0][1] == "Released under the MIT License."
 
 
+def test_license_names_tags_and_notices_in_sentences(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": ["BSD", "GPL-2.0"],
+        "MIT License": ["MIT"],
+        "Copyright 2021 Acme Corp. All rights reserved.": ["all-rights-reserved"],
+        "Text and images on this site are licensed under CC BY 4.0 unless noted otherwise": ["CC-BY-4.0"],
+        "As the authors say, permission is hereby granted, free of charge, to any person obtaining a copy of it": ["MIT"],
+        "This work is licensed under the terms that my employer sets.": [],
+        "She got her driving license in May.": [],
+    }
+    rows = licenses.scan_licenses(documents(spark, list(notices))).collect()
+    got = {text: sorted(r["license"] for r in rows if r["doc_id"] == i) for i, text in enumerate(notices)}
+    assert got == notices
+    assert all(r["differences"] == [] for r in rows)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: junk repeats words or marks, toxic ones hold insults, one of them invented."""
