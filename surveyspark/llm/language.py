@@ -82,23 +82,38 @@ def phrase_counts(texts: list[bytes], automaton: np.ndarray, symbols: np.ndarray
     return np.bincount(text, phrases, len(texts))
 
 
+def fair_part(sizes: list[int], total: int) -> int:
+    """The most to take of each text so that all together give ``total``, or everything if they are shorter."""
+    sizes = np.sort(sizes)
+    return int(np.ceil(np.max((total - np.cumsum(sizes) + sizes) / np.arange(len(sizes), 0, -1))))
+
+
 def language_samples(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
                      texts: int = 64, chars: int = 32_768) -> dict[str, bytes]:
-    """At most ``chars`` bytes of text per language, in equal parts from at most ``texts`` documents.
+    """``chars`` bytes of text per language, or less where it has less, from at most ``texts`` documents.
 
-    The documents are chosen by a hash of their id.
+    The documents are chosen by a hash of their id and give equal parts; what short ones lack comes from the others.
     """
     spot = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
     chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
               .withColumn("spot", spot).where(F.col("spot") <= texts).select(id_col).distinct())
-    part = chars // texts * 4
+    # The same share as in fair_part, so that no more text than needed leaves the executors.
+    size = F.length(F.regexp_replace("text", r"[^\p{L}]+", " "))
+    each = Window.partitionBy("lang")
+    before = F.sum("size").over(each.orderBy("size", "text")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    left = F.count("*").over(each) - F.row_number().over(each.orderBy("size", "text")) + 1
     rows = (docs.where(F.col(lang_col).isNotNull()).join(F.broadcast(chosen), id_col, "left_semi")
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, part).alias("text"))
-            .distinct().orderBy("lang", F.xxhash64("text")).toPandas())
+            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars * 4).alias("text"))
+            .distinct().withColumn("size", size).withColumn("part", (F.lit(chars) - before) / left)
+            .withColumn("part", F.ceil(F.max("part").over(each)).cast("int") * 4)
+            .select("lang", F.col("text").substr(F.lit(1), F.col("part")).alias("text"))
+            .orderBy("lang", F.xxhash64("text")).toPandas())
     out = {}
     for lang, group in rows.groupby("lang"):
-        pieces = [letters(t) for t in group["text"]]
-        sample = b" ".join(p[:max(part // 4, chars // max(1, len(pieces)))] for p in pieces if p)[:chars]
+        pieces = [p for p in map(letters, group["text"]) if p]
+        part = fair_part([len(p) for p in pieces], chars) if pieces else 0
+        sample = b" ".join(p[:part] for p in pieces)[:chars]
         if sample:
             out[lang] = sample
     return out

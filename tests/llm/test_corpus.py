@@ -303,6 +303,14 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_samples_are_full_where_a_language_has_the_text(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, n), x) for i, (n, x) in enumerate([(9000, "xa"), (9000, "xa"), (5, "xa")] + [(300, "xb")] * 80 + [(9, "xc")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sizes = {x: len(s) for x, s in language.language_samples(docs, "doc_id", "text", "lang").items()}
+    assert sizes == {"xa": 32_768, "xb": 32_768, "xc": len(language.letters(rows[-1][1]))}
+
+
 def test_phrases_match_brute_force():
     sample, text = b"abracadabra", b"abrabraxcadab"
     used = np.zeros(256, np.int64)
