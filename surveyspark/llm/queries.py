@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.llm import (decontamination, language, licenses, near_duplicates, neighbours, packing, quality, sharding,
-                             toxicity, warc)
+from surveyspark.llm import (decontamination, filter_audit, language, licenses, manifest, near_duplicates, near_vectors,
+                             neighbours, packing, quality, sharding, toxicity, warc)
 from surveyspark.llm.labelled import fold
 from surveyspark.session import Workspace
 
@@ -87,3 +87,26 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.select(page("record_id").alias("page_id"), "payload_bytes",
                           F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of nearly parallel vectors that share a label."""
+    return near_vectors.near_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proof of every document, and a trial: one in seven has its length changed and must fail its proof."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields]
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    altered = F.when(chosen, manifest.digest(*[manifest.framed(c) for c in changed]))
+    rows = manifest.merkle_manifest(_table(spark, base_dir, "documents"), fields, carry={"altered": altered})
+    siblings = F.array_join(F.transform("path", lambda x: F.concat(x["before"], x["after"])), "")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                       folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
