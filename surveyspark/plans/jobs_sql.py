@@ -66,9 +66,38 @@ SELECT year, quarter, state, breakdown, category, CAST(sum(b) AS BIGINT) AS empl
   CASE WHEN sum(paid) > 0 THEN sum(pay) / sum(paid) END AS monthly_earnings
 FROM emp GROUP BY ALL"""
 
+JOBLESS_SPELLS = JOBS + """,
+main AS (SELECT worker_id, q, industry FROM jobs QUALIFY row_number() OVER (PARTITION BY worker_id, q
+           ORDER BY earnings DESC NULLS LAST, employer_id) = 1),
+spells AS (SELECT m.industry, m.q, (SELECT min(b.q) FROM main b WHERE b.worker_id = m.worker_id AND b.q > m.q) AS back
+           FROM main m WHERE m.q < (SELECT max(q) FROM jobs)
+             AND NOT EXISTS (SELECT 1 FROM main b WHERE b.worker_id = m.worker_id AND b.q = m.q + 1)),
+grouped AS (SELECT * FROM spells UNION ALL SELECT 'all', q, back FROM spells),
+risk AS (SELECT industry, k AS quarters, count(*) AS at_risk, count(*) FILTER (WHERE back = q + k + 1) AS rehired
+         FROM grouped, range(1, 9) t(k)
+         WHERE q + k + 1 <= (SELECT max(q) FROM jobs) AND (back IS NULL OR back > q + k) GROUP BY ALL)
+SELECT industry, CAST(quarters AS INTEGER) AS quarters, at_risk, rehired,
+  (SELECT product(1 - e.rehired / e.at_risk) FROM risk e WHERE e.industry = r.industry AND e.quarters <= r.quarters) AS still_jobless
+FROM risk r"""
+
+NEW_HIRE_EARNINGS = JOBS + """,
+hires AS (SELECT j.year, j.quarter, j.industry, a.earnings / 3 AS pay,
+    CASE WHEN EXISTS (SELECT 1 FROM jobs o WHERE o.worker_id = j.worker_id AND o.q = j.q - 1) THEN 'other_job'
+         WHEN EXISTS (SELECT 1 FROM jobs o WHERE o.worker_id = j.worker_id AND o.q < j.q) THEN 'jobless'
+         ELSE 'first_job' END AS origin
+  FROM jobs j JOIN jobs a ON a.worker_id = j.worker_id AND a.employer_id = j.employer_id AND a.q = j.q + 1
+  JOIN jobs b ON b.worker_id = j.worker_id AND b.employer_id = j.employer_id AND b.q = j.q + 2
+  WHERE a.earnings > 0 AND j.q - 1 IN (SELECT q FROM jobs)
+    AND NOT EXISTS (SELECT 1 FROM jobs o WHERE o.worker_id = j.worker_id AND o.employer_id = j.employer_id AND o.q = j.q - 1)),
+pay AS (SELECT year, quarter, industry, origin, count(*) AS hires, median(pay) AS median_pay FROM hires GROUP BY ALL)
+SELECT p.*, p.median_pay / o.median_pay AS pay_ratio
+FROM pay p LEFT JOIN pay o ON o.year = p.year AND o.quarter = p.quarter AND o.industry = p.industry AND o.origin = 'other_job'"""
+
 JOB_ORACLES = {
     "commuting_flows": COMMUTING_FLOWS,
     "job_to_job_flows": JOB_TO_JOB_FLOWS,
     "establishment_dynamics": ESTABLISHMENT_DYNAMICS,
     "workforce_indicators": WORKFORCE_INDICATORS,
+    "jobless_spells": JOBLESS_SPELLS,
+    "new_hire_earnings": NEW_HIRE_EARNINGS,
 }

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ..operators import longitudinal as L
-from ..session import scratch_path
+from ..operators import peers
+from ..session import Workspace, scratch_path
 from ..sinks.writers import export_standard_long, write_bundle, write_datasets
 from ..sources.tables import current_estimates, read_table
 
@@ -137,3 +138,14 @@ def place_series_export(spark, base_dir, survey="acs5", years=None, path=None):
     return spark.read.schema(s.schema).parquet(path).groupBy("geoid", "category").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("variable").alias("n_variables"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+def similar_place_ranking(spark, base_dir, survey="acs5", k=10, root=None):
+    """Rank of each place on every indicator among the ``k`` places most like it; who they are is written to
+    ``root``/peers (default: a new folder)."""
+    path = f"{root or scratch_path(spark, 'similar_places')}/peers"
+    with Workspace(spark) as ws:
+        rows = ws.result(series(spark, base_dir, ALL_YEARS, survey).select("year", "geoid", "variable", "estimate"))
+        found = peers.nearest_places(ws.table(peers.scaled_profiles(rows)), k)
+        found.write.parquet(path)
+    return peers.rank_among_peers(rows, spark.read.schema(found.schema).parquet(path))

@@ -176,7 +176,23 @@ SELECT year, variable, variable_label, value_a, value_b, value_b - value_a AS di
   CASE WHEN value_a <> 0 THEN value_b / value_a END AS ratio
 FROM both_ WHERE variable IN (SELECT variable FROM keyv)"""
 
+SIMILAR_PLACE_RANKING = SERIES_CTES + """,
+spread AS (SELECT year, variable, median(estimate) AS m, quantile_cont(estimate, 0.25) AS lo, quantile_cont(estimate, 0.75) AS hi
+  FROM series GROUP BY ALL HAVING lo < hi),
+counting AS (SELECT year, count(*) AS n FROM spread GROUP BY ALL),
+scaled AS (SELECT year, geoid, variable, (estimate - m) / (hi - lo) AS x FROM series JOIN spread USING (year, variable)),
+near AS (SELECT a.year, a.geoid, b.geoid AS peer, sqrt(avg((a.x - b.x) ** 2)) AS distance
+  FROM scaled a JOIN scaled b ON a.year = b.year AND a.variable = b.variable AND a.geoid <> b.geoid
+  JOIN counting c ON c.year = a.year GROUP BY ALL HAVING count(*) * 2 >= max(c.n)),
+peers AS (SELECT * FROM near QUALIFY row_number() OVER (PARTITION BY year, geoid ORDER BY round(distance, 12), peer) <= 10),
+ranked AS (SELECT s.year, s.geoid, s.variable, s.estimate, count(t.estimate) AS n_peers,
+    1 + count(*) FILTER (WHERE t.estimate > s.estimate) AS rank, median(t.estimate) AS peer_median
+  FROM series s LEFT JOIN peers p ON p.year = s.year AND p.geoid = s.geoid
+  LEFT JOIN series t ON t.year = p.year AND t.geoid = p.peer AND t.variable = s.variable GROUP BY ALL)
+SELECT *, CASE WHEN peer_median <> 0 THEN 100 * (estimate - peer_median) / abs(peer_median) END AS gap_pct FROM ranked"""
+
 LONGITUDINAL_ORACLES = {
+    "similar_place_ranking": SIMILAR_PLACE_RANKING,
     "longitudinal_series": LONGITUDINAL_SERIES,
     "yearly_comparison": YEARLY_COMPARISON,
     "trend_analysis": TREND_ANALYSIS,

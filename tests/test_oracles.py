@@ -35,7 +35,7 @@ ODD = ["analysis_frame", "within_between_ratio", "threshold_sweep", "group_profi
        "commuting_flows", "job_to_job_flows", "establishment_dynamics", "workforce_indicators",
        "weighted_group_rates", "replicate_weight_ratio_se", "industry_wage_premium", "occupation_controlled_ratio",
        "demographic_controls", "multi_year_extract", "housing_affordability", "estimate_change_significance",
-       "place_series_export"]
+       "place_series_export", "jobless_spells", "new_hire_earnings", "similar_place_ranking"]
 
 
 @pytest.mark.parametrize("name", ODD)
