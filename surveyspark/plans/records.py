@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog, codebook, households, quality, weighted
 from ..session import scratch_path
 from ..sources import schemas as S
+from ..sources.history import merge_history, read_history
 from ..sources.store import merge_into, read_current, snapshot
 from ..sources.tables import (clean_estimates, current_estimates as _current_estimates, current_households,
                               current_persons, latest_rows, null_not_available, read_table, table_path)
@@ -46,6 +47,15 @@ def current_estimates(spark, base_dir, table=None):
                 table or scratch_path(spark, "current", "estimates"), S.ESTIMATE_KEY, S.ESTIMATE_ORDER, ["survey", "year"])
 
 
+def person_record_history(spark, base_dir, table=None):
+    """Add the landed person records to the history at ``table`` (default: a new one); returns every version."""
+    table = table or scratch_path(spark, "history", "person_records")
+    landed, part = read_table(spark, base_dir, "person_records"), ["year", "state"]
+    merge_history(spark, table, landed, S.PERSON_KEY, S.PERSON_ORDER, part)
+    return read_history(spark, table, landed.schema, part).select(
+        "serialno", "sporder", "version", "year", "batch_id", F.col("landed_at").alias("valid_from"), "valid_to", "changed", "wagp")
+
+
 def person_household_merge(spark, base_dir):
     p = current_persons(spark, base_dir, ["year", "state", "puma", "pwgtp", "agep"])
     h = current_households(spark, base_dir, ["wgtp", "hincp", "ten", "valp", "veh", "rep_weights"])

@@ -1,10 +1,13 @@
-"""Current tables maintained by upserts, and snapshots keyed by their request.
+"""Tables maintained by merges, and snapshots keyed by their request.
 
-The current row of a key is the one with the greatest order columns, so merging batches in any split or
-order, or one batch twice, gives the same table. A merge writes the partitions that it touches as a new
-version of them and changes nothing written before. A version counts once it is complete, so a stop at any
-moment loses no row. Partition columns must be fixed per key (the year and state of a record do not change
-between landings). Superseded versions stay until their folders are removed.
+A merge rewrites the partitions that its batch touches, reads no others, and changes nothing written before. Then one new
+manifest file names the folder of every partition. Readers follow the newest complete manifest, so a merge is visible as a
+whole or not at all, and a stop at any moment loses no row. The rows of a current table are those with the greatest order
+columns of their key, so merging batches in any split or order, or one batch twice, gives the same table. Partition columns
+must be fixed per key (the year and state of a record do not change between landings).
+
+Of what a process has written itself, it deletes the partitions that none of the newest ``KEPT`` manifests names. What
+earlier processes left is never deleted here: ``unused_folders`` lists it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import hashlib
 import json
 import time
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,12 @@ from pyspark.sql import types as T
 from .tables import latest_rows
 
 VERSION = "version"
+MANIFESTS = "_manifests"
+KEPT = 2  # states of a table that stay readable
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# partition folders that this process wrote, by table
+_written: dict[str, set[str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,38 +56,112 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
-    names = [d for d in list_dirs(spark, table_path) if path_exists(spark, f"{table_path}/{d}/_SUCCESS")]
-    return sorted(int(d.split("=")[1]) for d in names)
+def _partitions(spark: SparkSession, table_path: str, version: str, depth: int) -> list[str]:
+    """Partition folders of a version, relative to it."""
+    found = [""]
+    for _ in range(depth):
+        found = [f"{f}/{d}" for f in found for d in list_dirs(spark, f"{table_path}/{version}{f}") if "=" in d]
+    return [f[1:] for f in found]
+
+
+def _manifests(spark: SparkSession, table_path: str) -> list[int]:
+    fs, p = _fs(spark, f"{table_path}/{MANIFESTS}")
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), reverse=True)
+
+
+def _states(spark: SparkSession, table_path: str, depth: int, most: int) -> list[dict[str, str]]:
+    """The newest ``most`` states of a table: version by partition folder. An incomplete manifest doesn't count."""
+    out = []
+    for number in _manifests(spark, table_path):
+        fs, p = _fs(spark, f"{table_path}/{MANIFESTS}/{number}.json")
+        stream = fs.open(p)
+        try:
+            out.append(json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        except json.JSONDecodeError:
+            continue
+        finally:
+            stream.close()
+        if len(out) == most:
+            break
+    if not out:
+        # a table without manifests: its newest complete versions count
+        done = [d for d in list_dirs(spark, table_path) if path_exists(spark, f"{table_path}/{d}/_SUCCESS")]
+        whole = {p: v for v in sorted(done, key=_number) for p in _partitions(spark, table_path, v, depth)}
+        out = [whole] if whole else []
+    return out
+
+
+def _number(version: str) -> int:
+    return int(version.split("=")[1])
+
+
+def _publish(spark: SparkSession, table_path: str, state: dict[str, str]) -> None:
+    number = max(_manifests(spark, table_path), default=0) + 1
+    fs, p = _fs(spark, f"{table_path}/{MANIFESTS}/{number}.json")
+    stream = fs.create(p, False)  # fails if another merge has just published this number
+    stream.writeBytes(json.dumps(state))
+    stream.close()
+
 
+def unused_folders(spark: SparkSession, table_path: str, partition_cols: Sequence[str]) -> list[str]:
+    """Partition folders that none of the newest ``KEPT`` states needs, left by merges of any process."""
+    depth = len(partition_cols)
+    used = {f"{v}/{p}" for state in _states(spark, table_path, depth, KEPT) for p, v in state.items()}
+    versions = [d for d in list_dirs(spark, table_path) if d.startswith(f"{VERSION}=")]
+    return [f for v in versions for p in _partitions(spark, table_path, v, depth) if (f := f"{v}/{p}") not in used]
 
-def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str],
-               order: Sequence[str], partition_cols: Sequence[str]) -> None:
-    """Upsert ``batch`` into the current table at ``table_path``, which is made if it does not exist."""
+
+def _clean(spark: SparkSession, table_path: str, depth: int) -> None:
+    """Delete what this process wrote to the table and no readable state names."""
+    used = {f"{v}/{p}" for state in _states(spark, table_path, depth, KEPT) for p, v in state.items()}
+    mine = _written.setdefault(table_path, set())
+    for folder in sorted(mine - used):
+        fs, p = _fs(spark, f"{table_path}/{folder}")
+        fs.delete(p, True)
+        mine.discard(folder)
+
+
+def _folder_values(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
+
+
+def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
+               partition_cols: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merge ``batch`` into the table at ``table_path``, which is made if it does not exist.
+
+    ``combine`` turns old and new rows of the touched partitions into what is stored, and may add columns, which it gets
+    back as null for new rows; by default, the current row of each key is kept.
+    """
     part = list(partition_cols)
-    merged = latest_rows(batch, key, order)
-    if complete_versions(spark, table_path):
-        # one row per partition of the table
-        touched = batch.select(*part).distinct()
-        old = read_current(spark, table_path, batch.schema, part).join(F.broadcast(touched), part, "left_semi")
-        merged = latest_rows(old.select(*batch.columns).unionByName(batch), key, order)
-    taken = [int(d.split("=")[1]) for d in list_dirs(spark, table_path)]
+    combine = combine or (lambda rows: latest_rows(rows, key, order))
+    state = (_states(spark, table_path, len(part), 1) or [{}])[0]
+    rows = batch
+    if state:
+        # one row per partition of the batch
+        touched = {tuple(NULL_PARTITION if v in (None, "") else str(v) for v in r) for r in batch.select(*part).distinct().collect()}
+        old = {p: v for p, v in state.items() if _folder_values(p) in touched}
+        if old:
+            rows = _read(spark, table_path, combine(batch).schema, old).unionByName(batch, allowMissingColumns=True)
+    version = f"{VERSION}={max((_number(d) for d in list_dirs(spark, table_path) if d.startswith(VERSION)), default=0) + 1}"
     # neighbours in (partition, key) order share a task: few files each, and a large partition has many tasks
-    merged.repartitionByRange(*part, *key).sortWithinPartitions(*part) \
-        .write.partitionBy(*part).parquet(f"{table_path}/{VERSION}={max(taken, default=0) + 1}")
+    combine(rows).repartitionByRange(*part, *key).sortWithinPartitions(*part) \
+        .write.partitionBy(*part).parquet(f"{table_path}/{version}")
+    made = _partitions(spark, table_path, version, len(part))
+    _written.setdefault(table_path, set()).update(f"{version}/{p}" for p in made)
+    _publish(spark, table_path, state | dict.fromkeys(made, version))
+    _clean(spark, table_path, len(part))
+
+
+def _read(spark: SparkSession, table_path: str, schema: T.StructType, state: dict[str, str]) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", table_path) \
+        .parquet(*[f"{table_path}/{v}/{p}" for p, v in state.items()]).select(*schema.fieldNames())
 
 
 def read_current(spark: SparkSession, table_path: str, schema: T.StructType, partition_cols: Sequence[str]) -> DataFrame:
-    """The newest complete version of every partition."""
-    part = list(partition_cols)
-    paths = [f"{table_path}/{VERSION}={v}" for v in complete_versions(spark, table_path)]
-    rows = spark.read.schema(T.StructType([*schema, T.StructField(VERSION, T.IntegerType())])) \
-        .option("basePath", table_path).parquet(*paths)
-    if len(paths) > 1:
-        newest = rows.groupBy(*part).agg(F.max(VERSION).alias(VERSION))
-        # one row per partition of the table
-        rows = rows.join(F.broadcast(newest), [*part, VERSION], "left_semi")
-    return rows.select(*schema.fieldNames())
+    """The newest state of a table."""
+    states = _states(spark, table_path, len(partition_cols), 1)
+    return _read(spark, table_path, schema, states[0]) if states else spark.createDataFrame([], schema)
 
 
 def snapshot_key(params: dict) -> str:

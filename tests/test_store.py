@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.plans import records
-from surveyspark.sources.store import merge_into, read_current, snapshot
+from surveyspark.sources.store import merge_into, read_current, snapshot, unused_folders
 from surveyspark.sources.tables import read_table
 
 SCHEMA = "k string, year int, v double, landed long"
@@ -37,6 +37,31 @@ def test_merge_replay_order_and_stop(spark, tmp_path):
     assert _table(spark, str(tmp_path / "t1")) == expected
 
 
+def test_many_small_batches_keep_few_versions(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), spark.createDataFrame([], SCHEMA).schema
+    merge_into(spark, path, spark.createDataFrame([("z", 1999, 0.0, 0), (None, None, 0.5, 0)], SCHEMA), ["k"], ["landed"], ["year"])
+    untouched = sorted((tmp_path / "t").glob("version=1/year=1999/*.parquet"))
+    for i in range(20):
+        batch = spark.createDataFrame([(f"k{i % 3}", 2020 + i % 2, float(i), i)], SCHEMA)
+        merge_into(spark, path, batch, ["k", "year"], ["landed"], ["year"])
+        before = read_current(spark, path, schema, ["year"]) if i == 18 else None or (before if i > 18 else None)
+    assert len(list((tmp_path / "t").glob("version=*/year=202*"))) <= 4
+    assert sorted((tmp_path / "t").glob("version=1/year=1999/*.parquet")) == untouched != []
+    assert before.count() == 8 and read_current(spark, path, schema, ["year"]).count() == 8
+    assert set(unused_folders(spark, path, ["year"])) == set()
+    # a manifest that was being written when its process stopped, and a table from before there were manifests
+    (tmp_path / "t" / "_manifests" / "99.json").write_text('{"year=2020": "ver')
+    assert read_current(spark, path, schema, ["year"]).count() == 8
+    old = tmp_path / "old"
+    for version, rows in enumerate([[("a", 2020, 1.0, 1), ("b", 2021, 1.0, 1)], [("a", 2020, 2.0, 2)]], 1):
+        spark.createDataFrame(rows, SCHEMA).write.partitionBy("year").parquet(str(old / f"version={version}"))
+    assert _table(spark, str(old)) == [("a", 2020, 2.0, 2), ("b", 2021, 1.0, 1)]
+    merge_into(spark, str(old), spark.createDataFrame([("a", 2020, 3.0, 3)], SCHEMA), ["k"], ["landed"], ["year"])
+    assert _table(spark, str(old)) == [("a", 2020, 3.0, 3), ("b", 2021, 1.0, 1)]
+    assert (old / "version=1" / "year=2020").exists()  # written by someone else
+    assert unused_folders(spark, str(old), ["year"]) == ["version=1/year=2020", "version=2/year=2020"]
+
+
 def test_snapshot_reuse_and_refresh(spark, tmp_path):
     calls = []
 
@@ -62,7 +87,8 @@ def test_stream_goes_on_after_a_stop(spark, sf0001, tmp_path, name, report, orde
     report(spark, str(tmp_path), str(tmp_path / "kept"), max_files_per_trigger=1)
     landed.where(part == 2).coalesce(1).write.mode("append").parquet(source)
     assert _rows(report(spark, str(tmp_path), str(tmp_path / "kept"))) == _rows(report(spark, sf0001))
-    assert len(list((tmp_path / "kept" / "table").glob("version=*"))) == 3
+    # one merge for each file, none repeated
+    assert max(int(p.name.split("=")[1]) for p in (tmp_path / "kept" / "table").glob("version=*")) == 3
 
 
 def test_second_delivery_merges_into_the_same_table(spark, sf0001, tmp_path):
