@@ -76,26 +76,59 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, functions: int) -> It
                 names=["id", "print", "keys"])
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Different shingles that align in order, as a share of all different shingles of both texts.
-
-    Shingles are given once each, in order of their first occurrence. The alignment stays inside a diagonal band as wide as ``least`` allows: texts that similar
-    cannot be shifted against each other any further. Below ``least`` the value may be too low.
+def _longest_chain(values: np.ndarray) -> np.ndarray:
+    """Places of a longest increasing chain of different ``values``."""
+    if np.all(np.diff(values) > 0):
+        return np.arange(len(values))
+    tails: list[int] = []  # smallest end of a chain of each length, and where it stands
+    ends: list[int] = []
+    before = np.empty(len(values), np.int64)
+    for i, x in enumerate(values.tolist()):
+        at = bisect_left(tails, x)
+        before[i] = ends[at - 1] if at else -1
+        tails[at:at + 1] = [x]
+        ends[at:at + 1] = [i]
+    chain, i = [], ends[-1]
+    while i >= 0:
+        chain.append(i)
+        i = before[i]
+    return np.array(chain[::-1])
+
+
+def aligned_similarity(a: tuple, b: tuple, least: float) -> float:
+    """Words that align in order, as a share of all words of both texts.
+
+    Each text is given as its words, its different shingles in order of their first occurrence, and where these start. Shared
+    shingles inside a diagonal band as wide as ``least`` allows are chained in order; between them, words are compared
+    along the same diagonals, so that a changed word costs one word and not all shingles it is in. Words count where a
+    shingle starts for the first time: repeated lines don't make texts alike.
     """
-    common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(common) < least * (len(a) + len(b) - len(common)):
+    (words, shingles, starts), (other_words, other_shingles, other_starts) = a, b
+    _, i, j = np.intersect1d(shingles, other_shingles, assume_unique=True, return_indices=True)
+    near = np.abs(i - j) <= np.ceil((1 - least) * (len(starts) + len(other_starts)))
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if not len(i):
         return 0.0
-    near = np.abs(i - j) <= np.ceil((1 - least) * (len(a) + len(b)))
-    j = j[near][np.argsort(i[near])]
-    if np.all(np.diff(j) > 0):
-        n = len(j)
-    else:
-        tails: list[int] = []  # smallest end of an ordered chain of each length
-        for x in j.tolist():
-            at = bisect_left(tails, x)
-            tails[at:at + 1] = [x]
-        n = len(tails)
-    return n / (len(a) + len(b) - n)
+    chain = _longest_chain(j)
+    anchors, shifts = starts[i[chain]], other_starts[j[chain]] - starts[i[chain]]
+    last = np.searchsorted(anchors, starts, "right") - 1
+    same = np.zeros(len(starts), bool)
+    for anchor in (np.maximum(last, 0), np.minimum(last + 1, len(anchors) - 1)):
+        at = starts + shifts[anchor]
+        inside = (at >= 0) & (at < len(other_words))
+        same |= inside & (words[starts] == other_words[np.where(inside, at, 0)])
+    n = min(int(same.sum()), len(other_starts))
+    return n / (len(starts) + len(other_starts) - n)
+
+
+def _runs(texts: list[str | None], words: int) -> list[tuple]:
+    """Words, different shingles and their first places of each text."""
+    hashes, ends = hashed_words(texts)
+    shingles, counts = windows(hashes, ends, words)
+    first = occurrences(shingles, counts) == 0
+    starts, cuts = ramp(counts)[first], np.cumsum(keep_values(shingles, counts, first)[1])[:-1]
+    return list(zip(np.split(hashes, ends[1:-1]), np.split(shingles[first], cuts), np.split(starts, cuts)))
 
 
 def _align(batches: Iterator[pa.RecordBatch], words: int, least: float) -> Iterator[pa.RecordBatch]:
@@ -103,11 +136,7 @@ def _align(batches: Iterator[pa.RecordBatch], words: int, least: float) -> Itera
         left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
         score = []
         for a, b in slices([(x or "") + (y or "") for x, y in zip(left, right)]):
-            sides = []
-            for texts in (left[a:b], right[a:b]):
-                shingles, counts = _distinct_shingles(texts, words)
-                sides.append(np.split(shingles, np.cumsum(counts)[:-1]))
-            score += [aligned_similarity(x, y, least) for x, y in zip(*sides)]
+            score += [aligned_similarity(x, y, least) for x, y in zip(_runs(left[a:b], words), _runs(right[a:b], words))]
         keep = pa.array([s >= least for s in score], pa.bool_())
         yield batch.select([0, 1]).filter(keep)
 
@@ -201,11 +230,11 @@ def _crowd_pairs(crowd: DataFrame, ws: Workspace, words: int, least: float, samp
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = 0.8, words: int = 5, functions: int = 12) -> DataFrame:
+                    similarity: float = 0.8, words: int = 5, functions: int = 16) -> DataFrame:
     """Class of near-equal texts of every row: columns ``id_col`` and ``class_id``.
 
-    Two texts are linked if at least ``similarity`` of their different runs of ``words`` words align in
-    the same order; a class is everything connected by links, named by its smallest id. Case and
+    Two texts are linked if at least ``similarity`` of the words of both align in the same order, found along shared
+    runs of ``words`` words; a class is everything connected by links, named by its smallest id. Case and
     punctuation do not count. Texts that differ in neither form one class before any comparison, so
     thousands of copies cost as much as one.
 
