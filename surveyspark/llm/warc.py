@@ -59,7 +59,8 @@ class _Stream:
         self.read_to = start + len(self.raw)
         self.packed = self.raw[:2] == b"\x1f\x8b"
         self.inflater = zlib.decompressobj(31) if self.packed else None
-        self.plain = self.inflater.decompress(self.raw, 4096) if self.packed else self.raw
+        # grows in place, so that a large payload is copied once and not with every piece
+        self.plain = bytearray(self.inflater.decompress(self.raw, 4096) if self.packed else self.raw)
         self.length = None
         if self.packed and self.raw[3:4] == b"\x04" and self.raw[12:14] == b"sl":
             self.length = struct.unpack("<Q", self.raw[16:24])[0]
@@ -80,14 +81,17 @@ class _Stream:
 
     def until(self, mark: bytes, start: int) -> int:
         at = self.plain.find(mark, start)
-        while at < 0 and self.more():
+        while at < 0:
+            start = max(start, len(self.plain) - len(mark) + 1)
+            if not self.more():
+                break
             at = self.plain.find(mark, start)
         return at
 
     def take(self, start: int, end: int) -> bytes:
         while len(self.plain) < end and self.more():
             pass
-        return self.plain[start:end]
+        return bytes(memoryview(self.plain)[start:end])
 
     def next(self, end: int) -> int:
         """Where the next record starts, given where this one's plain bytes end."""
@@ -96,7 +100,7 @@ class _Stream:
         if self.length:
             return self.start + self.length
         while not self.inflater.eof:  # another writer's member: its end is only known once inflated
-            self.plain = b""
+            self.plain = bytearray()
             if not self.more():
                 break
         return self.read_to - len(self.inflater.unused_data)
@@ -130,15 +134,17 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         """One partition per archive file; the writer bounds their size."""
         store, root = _open(self.path)
-        manifest = f"{root}/{MANIFEST}"
         if store.get_file_info(root).type == fs.FileType.File:
             names = [root]
-        elif store.get_file_info(manifest).type == fs.FileType.File:
-            with store.open_input_stream(manifest) as f:
-                names = [f"{root}/{x}" for x in json.loads(f.read())]
         else:
-            found = store.get_file_info(fs.FileSelector(root, recursive=True))
-            names = sorted(x.path for x in found if x.path.endswith((".warc", ".warc.gz")))
+            found = sorted(x.path for x in store.get_file_info(fs.FileSelector(root, recursive=True)))
+            names = [x for x in found if x.endswith((".warc", ".warc.gz"))]
+            manifests = [x for x in found if x.rsplit("/", 1)[-1].startswith(MANIFEST)]
+            if manifests:
+                names = []
+                for manifest in manifests:
+                    with store.open_input_stream(manifest) as f:
+                        names += [f"{root}/{x}" for x in json.loads(f.read())]
         return [InputPartition(x) for x in names] or [InputPartition(None)]
 
     def _kept(self, row: dict) -> bool:
@@ -187,7 +193,8 @@ def _labelled(sha1: bytes) -> str:
 class WarcWriter(DataSourceWriter):
     """Writes rows of ``SCHEMA``, with the payload's SHA-1 in hexadecimal digits as ``payload_digest``.
 
-    Each task writes files under new names; only those of successful tasks get into the manifest."""
+    Each task writes files under new names; only those of successful tasks get into the write's manifest. Archives
+    of earlier writes to the same folder stay readable."""
 
     def __init__(self, options: dict[str, str]):
         self.path, self.limit = options["path"], int(options.get("maxFileBytes", 1 << 30))
@@ -226,7 +233,7 @@ class WarcWriter(DataSourceWriter):
     def commit(self, messages: list) -> None:
         store, root = _open(self.path)
         store.create_dir(root)
-        with store.open_output_stream(f"{root}/{MANIFEST}") as f:
+        with store.open_output_stream(f"{root}/{MANIFEST}-{uuid.uuid4().hex}") as f:
             f.write(json.dumps(sorted(x for m in messages if m for x in m.files)).encode())
 
     def abort(self, messages: list) -> None:
