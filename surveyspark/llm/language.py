@@ -23,7 +23,9 @@ SEGMENT = 512  # bytes; every language starts a new phrase at the same places
 
 def letters(text: str | None) -> bytes:
     """Lower-case letters of a text with one blank between words."""
-    return _OTHER.sub(" ", (text or "").lower()).strip().encode("utf-8", "ignore")
+    plain = _OTHER.sub(" ", (text or "").lower()).strip()
+    # signs such as ½ pass the pattern, but no text consists of them
+    return plain.encode("utf-8", "ignore") if any(c.isalpha() for c in plain) else b""
 
 
 def suffix_automaton(sample: bytes, symbols: np.ndarray, width: int) -> np.ndarray:

@@ -28,9 +28,23 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, id string, score double")
 
 
-def shingles(text):
+def run_starts(text):
+    """The words at which a run of five words stands for the first time."""
     w = re.findall(r"\w+", text.lower())
-    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+    first = {}
+    for i in range(len(w) - 4):
+        first.setdefault(tuple(w[i:i + 5]), w[i])
+    return list(first.values())
+
+
+def longest_common(a, b):
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = 0
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -53,9 +67,10 @@ def test_near_duplicates_match_brute_force(spark):
     for i, j in itertools.combinations(range(len(texts)), 2):
         if texts[i] is None or texts[j] is None:
             continue
-        a, b = shingles(texts[i]), shingles(texts[j])
+        a, b = run_starts(texts[i]), run_starts(texts[j])
         plain = [re.findall(r"\w+", t.lower()) or t for t in (texts[i], texts[j])]
-        if plain[0] == plain[1] or a and b and len(a & b) >= 0.8 * len(a | b):
+        alike = len(set(a) & set(b)) > 0.5 * len(set(a)) and (n := longest_common(a, b)) >= 0.8 * (len(a) + len(b) - n)
+        if plain[0] == plain[1] or alike:
             x, y = sorted((root(i), root(j)))
             parent[y] = x
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
@@ -210,6 +225,17 @@ def test_archives_round_trip(spark):
     assert {r["record_id"] for r in responses.collect()} == {"urn:page:2", "urn:page:4", "urn:page:5"}
 
 
+def test_archives_of_two_writes_are_all_read(spark, tmp_path):
+    for ids in ([(1, "a"), (2, "b" * 3_000_000)], [(3, "c"), (4, None)]):
+        warc.archive_pages(spark.createDataFrame([(i, "u", x) for i, x in ids], "page_id long, url string, html string"), str(tmp_path))
+    rows = spark.read.format("warc").load(str(tmp_path)).collect()
+    assert {r["record_id"].split(":")[-1]: len(r["payload"]) for r in rows} == {"1": 1, "2": 3_000_000, "3": 1, "4": 0}
+
+
+def test_signs_are_no_letters():
+    assert language.letters("½ ② 7") == b"" and language.letters("½ Ä") != b""
+
+
 def test_license_notices(spark):
     rng = random.Random(7)
     texts = [prose(rng, 40) + ".\nReleased under the MIT License.\n" + prose(rng, 20), "Licensed under CC BY-NC 4.0.",
