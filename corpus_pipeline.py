@@ -2,7 +2,7 @@
 
 Every stage takes all documents that its predecessor kept and returns those that it keeps, with their
 columns; the last returns the batches. A stage's result is written as Parquet and read again before the
-next one starts, so a lost executor never sets the pipeline back by more than a stage.
+next one starts, so a lost executor never sets the pipeline back by more than a stage. No documents give no batches.
 """
 
 from __future__ import annotations
@@ -27,15 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near-equal texts."""
+    """Keep the document with the smallest id of every class of near-equal texts.
+
+    Of rows that share an id, one stays. Null texts and documents without an id are no copies.
+    """
     classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item of two words or more; a single word proves nothing."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.col("text").rlike(r"\S\s+\S"))
     with Workspace(spark) as ws:
-        leaks = ws.result(decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+        leaks = ws.result(decontamination.find_leaks(docs, items))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
