@@ -18,6 +18,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """Text without leading and trailing white space (blanks, tabs, line breaks)."""
+    return F.btrim(col(c), F.lit(" \t\n\r\f\v"))
+
+
 def to_int(c: str | Column) -> Column:
     """Lenient integer parse of a code: 'bb', '' or junk -> NULL, '09' -> 9."""
     return col(c).try_cast("int")

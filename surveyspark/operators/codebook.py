@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.semantics import strip
+
 DICTIONARY_ATTRIBUTES = ["label", "concept", "geography"]
 
 
@@ -61,7 +63,7 @@ def code_values_for_variable(code_values: DataFrame, var_code: str, year) -> Dat
         rows = rows.join(F.broadcast(year.select("year")), "year", "left_semi")
     else:
         rows = rows.where(F.col("year") == int(year))
-    return rows.select("code", F.trim("val_label").alias("label"), "val_min", "val_max")
+    return rows.select("code", strip("val_label").alias("label"), "val_min", "val_max")
 
 
 def latest_year_of(code_values: DataFrame, var_code: str) -> DataFrame:
@@ -70,7 +72,7 @@ def latest_year_of(code_values: DataFrame, var_code: str) -> DataFrame:
 
 def label_drift(dictionary: DataFrame) -> DataFrame:
     w = Window.partitionBy("name").orderBy("year")
-    rows = dictionary.select("name", "year", F.trim("label").alias("label")) \
+    rows = dictionary.select("name", "year", strip("label").alias("label")) \
         .withColumns({"previous_year": F.lag("year").over(w), "previous_label": F.lag("label").over(w)})
     return rows.where(F.col("previous_year").isNotNull() & (F.col("label") != F.col("previous_label"))) \
         .select("name", "year", "previous_year", "previous_label", "label")
@@ -79,7 +81,7 @@ def label_drift(dictionary: DataFrame) -> DataFrame:
 def code_label_drift(code_values: DataFrame) -> DataFrame:
     w = Window.partitionBy("var_code", "code").orderBy("year")
     rows = code_values.where(F.col("data_type") == "C").select(
-        "var_code", "code", "year", F.trim("val_label").alias("label")) \
+        "var_code", "code", "year", strip("val_label").alias("label")) \
         .withColumn("_cmp", F.lower("label"))
     rows = rows.withColumns({"previous_year": F.lag("year").over(w), "previous_label": F.lag("label").over(w),
                              "_pcmp": F.lag("_cmp").over(w),

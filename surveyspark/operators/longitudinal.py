@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.semantics import strip
+
 SERIES_COLUMNS = ["geoid", "year", "period", "variable", "estimate", "moe", "variable_label", "category"]
 
 
@@ -23,8 +25,8 @@ def variable_labels(dictionary: DataFrame) -> DataFrame:
     that lists the name (both trimmed)."""
     last = dictionary.groupBy("name").agg(F.max_by(F.struct("label", "concept"), "year").alias("d"))
     return last.select(F.col("name").alias("variable"),
-                       F.trim(F.element_at(F.split(F.col("d.label"), "!!"), -1)).alias("variable_label"),
-                       F.trim(F.col("d.concept")).alias("category"))
+                       strip(F.element_at(F.split(F.col("d.label"), "!!"), -1)).alias("variable_label"),
+                       strip("d.concept").alias("category"))
 
 
 def period_label(year: F.Column, survey: F.Column) -> F.Column:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.recode import (FIELD_DEFAULT, GROUP_DEFAULT, OCCUPATION_DEFAULT, degree_field,
                                 group_label, occupation_group)
-from ..functions.semantics import to_int
+from ..functions.semantics import strip, to_int
 from ..sources.schemas import PERSON_FIELDS
 
 NOT_PROFILED = {"serialno", "sporder", "year", "landed_at", "batch_id"}
@@ -117,6 +117,6 @@ def decode_person_codes(persons: DataFrame, code_values: DataFrame,
     items = F.array(*[F.struct(F.lit(v.upper()).alias("variable"), F.col(v).alias("code")) for v in variables])
     long = persons.select("serialno", "sporder", "year", F.inline(items)).where(F.col("code").isNotNull())
     labels = code_values.where(F.col("code").isNotNull()).groupBy(
-        "year", F.col("var_code").alias("variable"), "code").agg(F.first(F.trim("val_label")).alias("label"))
+        "year", F.col("var_code").alias("variable"), "code").agg(F.first(strip("val_label")).alias("label"))
     return long.join(labels, ["year", "variable", "code"], "left") \
         .select("serialno", "sporder", "year", "variable", "code", "label")

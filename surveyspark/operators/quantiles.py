@@ -18,7 +18,7 @@ from ..functions.semantics import col
 BUCKETS_PER_E = 1024
 
 
-def _bucket(v: Column) -> Column:
+def value_bucket(v: Column) -> Column:
     """Number that never falls when ``v`` grows: 1024 buckets for each factor of e."""
     return F.signum(v) * F.floor(F.log1p(F.abs(v)) * BUCKETS_PER_E)
 
@@ -49,7 +49,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
     # Without weights, both uses of ``values`` below need the same columns, so Spark computes it once.
     amount = "_n" if weight is None else "_w"
     values = df.select(*keys, col(value).cast("double").alias("_v"), *([] if weight is None else [col(weight).alias("_w")])) \
-        .groupBy(*keys, _bucket(F.col("_v")).alias("_b"), "_v") \
+        .groupBy(*keys, value_bucket(F.col("_v")).alias("_b"), "_v") \
         .agg(F.count(F.lit(1)).alias("_n"), *([] if weight is None else [F.sum("_w").alias("_w")]))
     cell = Window.partitionBy(*keys)
     before = F.col("_before")

@@ -247,6 +247,11 @@ def occupation_controlled_ratio(spark, base_dir):
     return work.occupation_controlled_ratio(classify(person_frame(spark, base_dir, ["occp"])))
 
 
+def wage_gap_decomposition(spark, base_dir):
+    """Wage gaps between groups, split into different cells and different pay within cells."""
+    return work.wage_gap_decomposition(person_frame(spark, base_dir, ["occp", "wagp", "pwgtp"], ranks=False))
+
+
 def demographic_controls(spark, base_dir, maps=None):
     """Control categories of every current person; ``maps`` replaces the recode maps."""
     persons = current_persons(spark, base_dir, None if maps else ["year", "hisp", "rac1p", "povpip", "lanx", "eng", "agep"])

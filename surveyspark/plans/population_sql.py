@@ -61,14 +61,16 @@ SELECT year, sector, count(*) AS n, median(wagp) AS median_wage, any_value(m) AS
   median(wagp) - any_value(m) AS premium, 100 * (median(wagp) - any_value(m)) / any_value(m) AS premium_pct
 FROM rows_ JOIN overall USING (year) WHERE sector IS NOT NULL GROUP BY year, sector HAVING count(*) >= 30"""
 
-OCCUPATION_CONTROLLED_RATIO = f"""{ANALYSIS_FRAME_CTES},
-occ AS (SELECT *, CASE WHEN occp IS NULL OR occp = '' THEN 'Not_Working_No_Occupation'
+OCCUPATION = """CASE WHEN occp IS NULL OR occp = '' THEN 'Not_Working_No_Occupation'
     WHEN substr(occp, 1, 2) IN ('11', '13', '15', '17', '19') THEN 'Management_Professional_STEM'
     WHEN substr(occp, 1, 2) IN ('21', '23', '25', '27', '29') THEN 'Professional_Social_Services'
     WHEN substr(occp, 1, 2) IN ('31', '33', '35', '37', '39') THEN 'Service_Occupations'
     WHEN substr(occp, 1, 2) IN ('41', '43', '45', '47', '49') THEN 'Sales_Office_Construction'
     WHEN substr(occp, 1, 2) IN ('51', '53') THEN 'Production_Transportation'
-    ELSE 'Other_Occupation_Categories' END AS occupation FROM classified),
+    ELSE 'Other_Occupation_Categories' END"""
+
+OCCUPATION_CONTROLLED_RATIO = f"""{ANALYSIS_FRAME_CTES},
+occ AS (SELECT *, {OCCUPATION} AS occupation FROM classified),
 grp AS (SELECT year, occupation, group_label, median(per_capita_income) FILTER (WHERE level = 'high') AS h,
           median(per_capita_income) FILTER (WHERE level = 'low') AS l FROM occ GROUP BY ALL),
 res AS (SELECT year, occupation, count(h)::INTEGER AS groups_high, (count(*) FILTER (WHERE h > l))::INTEGER AS groups_paired,
@@ -77,6 +79,25 @@ SELECT year, occupation, groups_high, groups_paired, between_range, CASE WHEN gr
   CASE WHEN groups_paired >= 2 THEN g / nullif(between_range, 0) END AS ratio
 FROM res WHERE groups_high >= 2"""
 
+WAGE_GAP_DECOMPOSITION = f"""{ANALYSIS_FRAME_CTES},
+cells AS (SELECT year, group_label, {OCCUPATION} AS o, age_band AS a, has_bachelors AS b, has_graduate AS g,
+            sum(pwgtp) AS w, sum(pwgtp * wagp) / sum(pwgtp) AS m
+          FROM frame WHERE wagp > 0 AND pwgtp > 0 GROUP BY ALL),
+pairs AS (SELECT * FROM (VALUES ('white_minus_black', 'White (Non-Hispanic)', 'Black (Non-Hispanic)'),
+  ('white_minus_hispanic', 'White (Non-Hispanic)', 'Hispanic (Any Race)'),
+  ('asian_minus_white', 'Asian (Non-Hispanic)', 'White (Non-Hispanic)')) v(pair, g1, g2)),
+whole AS (SELECT year, group_label, sum(w) AS t, sum(w * m) / sum(w) AS mean FROM cells GROUP BY ALL),
+both_ AS (SELECT c.year, pair, c.w AS w1, d.w AS w2, c.m AS m1, d.m AS m2 FROM pairs JOIN cells c ON c.group_label = g1
+          JOIN cells d ON d.group_label = g2 AND (d.year, d.o, d.a, d.b, d.g) = (c.year, c.o, c.a, c.b, c.g)),
+shares AS (SELECT *, w1 / sum(w1) OVER (PARTITION BY year, pair) AS s1, w2 / sum(w2) OVER (PARTITION BY year, pair) AS s2
+           FROM both_),
+split AS (SELECT year, pair, sum(w1) AS c1, sum(w2) AS c2, sum(s1 * m1) - sum(s2 * m2) AS gap,
+            sum((s1 - s2) * (m1 + m2) / 2) AS composition, sum((m1 - m2) * (s1 + s2) / 2) AS within_ FROM shares GROUP BY ALL)
+SELECT x.year, p.pair, x.mean - y.mean AS raw_gap, coalesce(c1 / x.t, 0) AS covered_first, coalesce(c2 / y.t, 0) AS covered_second,
+  gap, composition, within_ AS "within"
+FROM pairs p JOIN whole x ON x.group_label = g1 JOIN whole y ON y.group_label = g2 AND y.year = x.year
+LEFT JOIN split s ON s.year = x.year AND s.pair = p.pair"""
+
 DEMOGRAPHIC_CONTROLS = f"""WITH {CURRENT_PERSONS.strip()},
 num AS (SELECT *, TRY_CAST(hisp AS INTEGER) AS h, TRY_CAST(rac1p AS INTEGER) AS r, TRY_CAST(lanx AS INTEGER) AS x,
           TRY_CAST(eng AS INTEGER) AS e FROM cur)
@@ -128,6 +149,7 @@ POPULATION_ORACLES = {
     "replicate_weight_ratio_se": REPLICATE_WEIGHT_RATIO_SE,
     "industry_wage_premium": INDUSTRY_WAGE_PREMIUM,
     "occupation_controlled_ratio": OCCUPATION_CONTROLLED_RATIO,
+    "wage_gap_decomposition": WAGE_GAP_DECOMPOSITION,
     "demographic_controls": DEMOGRAPHIC_CONTROLS,
     "multi_year_extract": MULTI_YEAR_EXTRACT,
     "housing_affordability": HOUSING_AFFORDABILITY,

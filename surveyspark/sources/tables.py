@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.semantics import strip
 from .schemas import (ESTIMATE_KEY, ESTIMATE_ORDER, HOUSEHOLD_KEY, HOUSEHOLD_ORDER, JOB_KEY, JOB_ORDER,
                       PERSON_KEY, PERSON_ORDER, SCHEMAS)
 
@@ -82,7 +83,7 @@ def clean_estimates(df: DataFrame) -> DataFrame:
     """Current estimate rows with sentinels nulled and the place name trimmed."""
     cur = latest_rows(df, ESTIMATE_KEY, ESTIMATE_ORDER)
     return cur.select(
-        "geoid", F.trim(F.col("name")).alias("name"), "year", "survey", "variable",
+        "geoid", strip("name").alias("name"), "year", "survey", "variable",
         null_not_available(F.col("estimate")).alias("estimate"),
         null_not_available(F.col("moe")).alias("moe"), "fetched_at")
 

@@ -3,14 +3,14 @@
 import pytest
 
 from compare import assert_same, duck
-from surveyspark.plans import jobs, longitudinal, person, records
+from surveyspark.plans import areas, jobs, longitudinal, person, records
 from surveyspark.plans.sql import oracle_queries
 
 ORACLES = oracle_queries()
 
 
 def _fn(name):
-    for mod in (person, records, longitudinal, jobs):
+    for mod in (person, records, longitudinal, jobs, areas):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
@@ -35,7 +35,8 @@ ODD = ["analysis_frame", "within_between_ratio", "threshold_sweep", "group_profi
        "commuting_flows", "job_to_job_flows", "establishment_dynamics", "workforce_indicators",
        "weighted_group_rates", "replicate_weight_ratio_se", "industry_wage_premium", "occupation_controlled_ratio",
        "demographic_controls", "multi_year_extract", "housing_affordability", "estimate_change_significance",
-       "place_series_export", "jobless_spells", "new_hire_earnings", "similar_place_ranking"]
+       "place_series_export", "jobless_spells", "new_hire_earnings", "similar_place_ranking",
+       "area_income_inequality", "industry_specialization", "area_master_dataset", "wage_gap_decomposition"]
 
 
 @pytest.mark.parametrize("name", ODD)
