@@ -263,6 +263,34 @@ def test_license_names_tags_and_notices_in_sentences(spark):
     assert all(r["differences"] == [] for r in rows)
 
 
+def test_compression_chooses_the_license():
+    block = "Available under the MIT License or the Apache License, Version 2.0"
+    judge = lambda size: [x[0] for x in licenses.judge(block, licenses.TEMPLATES, 0.75, size)]
+    assert sorted(judge(licenses.packed_size)) == ["Apache-2.0", "MIT"]
+    assert judge(lambda data, template="": 100) == []  # a reader who gains nothing knows no license
+    only_mit = lambda data, template="": 100 - ("MIT License" in template and b"MIT" in data)
+    assert judge(only_mit) == ["MIT"]
+
+
+def test_license_versions_and_wording():
+    found = lambda block: [(x[0], x[2]) for x in licenses.judge(block, licenses.TEMPLATES, 0.75)]
+    notice = licenses.TEMPLATES["GPL-3.0"].notice
+    assert found(notice) == [("GPL-3.0", [])]
+    assert found(notice.replace("version 3", "version 2")) == [("GPL-2.0", [])]
+    assert found(notice.replace("redistribute it", "share it")) == [("GPL-3.0", ["-redistribute", "+share"])]
+    assert found("GPL") == [("GPL", [])] and found("licensed GPLv3") == [("GPL-3.0", [])]
+    assert found("CC BY-NC-SA 4.0") == [("CC-BY-NC-SA-4.0", [])]
+
+
+def test_licenses_in_long_sentences_and_beside_null_ids(spark):
+    long = "word " * 20_000 + "under the MIT License " + "word " * 20_000 + "and CC BY 4.0 " + "word " * 900
+    rows = [(None, "MIT License"), (2**53 + 1, "MIT License"), (1, long), (1, "MIT License")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"] or 0, r["license"]) for r in got) == [
+        (0, "MIT"), (1, "CC-BY-4.0"), (1, "MIT"), (1, "MIT"), (2**53 + 1, "MIT")]
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: junk repeats words or marks, toxic ones hold insults, one of them invented."""
