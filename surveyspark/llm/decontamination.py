@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.rows import map_by_id
 from surveyspark.llm.words import mix, ramp, slices, windows
 
 TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]|[%$€£°]")
@@ -144,9 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``block_rows`` items, each a table small enough for every task; more items take more passes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, "
-              f"item {benchmark.schema[item_col].dataType.simpleString()}, tokens int, share double, reworded boolean")
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
+    items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     blocks = max(1, -(-items.count() // block_rows))
     out = None
     for block in range(blocks):
@@ -160,9 +159,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     found += [(batch["id"].iloc[a + i], *leak) for i, *leak in _compare(texts[a:b], known, run)]
                 yield pd.DataFrame(found, columns=["id", "item", "tokens", "share", "reworded"])
 
-        found = rows.mapInPandas(leaks, schema)
+        found = map_by_id(rows, leaks, "item string, tokens int, share double, reworded boolean")
         out = found if out is None else out.union(found)
-    return out.toDF(id_col, "item_id", "tokens", "share", "reworded")
+    return out.withColumn("item", F.col("item").cast(benchmark.schema[item_col].dataType)).toDF(id_col, "item_id", "tokens", "share", "reworded")
 
 
 def _stretches(marks: np.ndarray) -> list[tuple[int, int]]:

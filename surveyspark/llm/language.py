@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyspark.llm.rows import map_by_id
 from surveyspark.llm.words import ramp, slices
 
 _OTHER = re.compile(r"[\W\d_]+")
@@ -152,5 +153,4 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
                 yield out
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(predicted, f"id {kind}, lang string, score double").toDF(id_col, "lang_pred", "score")
+    return map_by_id(rows, predicted, "lang string, score double").toDF(id_col, "lang_pred", "score")

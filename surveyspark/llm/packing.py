@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.rows import map_by_id
 from surveyspark.llm.running import running_totals
 from surveyspark.session import Workspace
 
@@ -60,8 +61,7 @@ def sequences(docs: DataFrame, context: int, id_col: str, text_col: str) -> Data
             yield pd.DataFrame(out, columns=["id", "piece", "start", "end", "tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(cut, f"id {kind}, piece int, start int, end int, tokens int")
+    return map_by_id(rows, cut, "piece int, start int, end int, tokens int")
 
 
 def pack(docs: DataFrame, context: int = 2048, batch_tokens: int = 65_536, buckets: int = 16,

@@ -343,6 +343,17 @@ def test_insults_that_clean_texts_hold_by_chance(spark):
     assert wrong.count() == 0
 
 
+def test_large_ids_beside_null_ids_stay_exact(spark):
+    large = 2**53 + 1
+    item = "Each week Tom buys three red apples and two green pears at the old market hall"
+    docs = spark.createDataFrame([(None, item), (large, item)], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(None, "short one"), (large, item)], "item_id long, text string").coalesce(1)
+    leaks = decontamination.find_leaks(docs, bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(None, large), (large, large)}
+    assert {r["doc_id"] for r in packing.pack(docs).collect()} == {None, large}
+    assert {r["doc_id"] for r in language.identify_language(docs, {"en": item.encode()}).collect()} == {None, large}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(9)
     vocabulary = {"xa": WORDS[:140], "xb": WORDS[140:280], "xc": WORDS[280:]}  # made-up languages
