@@ -114,6 +114,11 @@ def _plain(text: str) -> tuple[str, ...]:
     return tuple(w for w, _, _ in _words(text))
 
 
+@lru_cache(8)
+def _beginnings(names: tuple[str, ...]) -> frozenset[tuple[str, ...]]:
+    return frozenset(_plain(name)[:n] for name in names for n in range(2, len(_plain(name)) + 1))
+
+
 def name_places(words: list[tuple[str, int, int]], name: str, others: frozenset[tuple[str, ...]]) -> list[tuple[int, int]]:
     """Where ``name`` stands among ``words``, unless the next word makes it the beginning of one of ``others``."""
     wanted = _plain(name)
@@ -130,6 +135,8 @@ def notice_place(words: list[tuple[str, int, int]], notice: str, least: float) -
     no number may: it tells versions apart.
     """
     here, there = [w for w, _, _ in words], _plain(notice)
+    if len(set(there).intersection(here)) < _LEAST_SHARED // 2:  # most blocks share next to nothing
+        return None
     steps = SequenceMatcher(None, there, here, autojunk=False).get_opcodes()
     same = [i for i, step in enumerate(steps) if step[0] == "equal"]
     best, span = 0, None
@@ -169,7 +176,7 @@ def judge(block: str, templates: dict[str, Template], least: float, size: Size =
     A license whose template does not make the block smaller is no candidate. An SPDX tag that no template
     names stands for itself.
     """
-    others = frozenset(_plain(name)[:n] for t in templates.values() for name in t.names for n in range(2, len(_plain(name)) + 1))
+    others = _beginnings(tuple(name for t in templates.values() for name in t.names))
     found: dict[str, tuple[str, float, list[str]]] = {}
     for piece in _tags_apart(block):
         left, tag = dict(templates), _TAG.match(piece)
