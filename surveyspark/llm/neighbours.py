@@ -57,7 +57,9 @@ def build_index(vectors: DataFrame, ws: Workspace, id_col: str = "vec_id", vecto
     distinct = ws.table(rows.withColumn("nth", nth).where(F.col("nth") <= copies)
                         .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
     count = -(-distinct.count() // block_rows)
-    chosen = distinct.orderBy(F.xxhash64(F.col("ids")[0]), F.col("ids")[0]).limit(pivots).toPandas()["vector"]
+    order = [F.xxhash64(F.col("ids")[0]), F.col("ids")[0]]
+    # written first: a collected top list brings this many vectors from every task to the driver
+    chosen = ws.table(distinct.orderBy(*order).limit(pivots)).orderBy(*order).toPandas()["vector"]
     points = np.stack(chosen) if len(chosen) else np.zeros((0, 0))
     depth = min(prefix, len(points))
 
@@ -96,7 +98,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, id_col: str
     packed = (rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(groups, 1))).alias("group"))
               .agg(F.collect_list("id").alias("queries"), F.flatten(F.collect_list("vector")).alias("wanted")))
     pairs = (packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(index.count - 1, 0)))))
-             .join(index.blocks, "block"))
+             .hint("merge").join(index.blocks, "block"))  # a broadcast would hold the queries once for every block
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -118,6 +118,16 @@ def test_nearest_vectors(spark):
     assert {r["query_id"] for r in got} == set(range(3, 600, 20))
 
 
+def test_vector_queries_are_not_gathered_on_the_driver(spark, capsys):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<float>")
+    with Workspace(spark) as ws:
+        index = neighbours.build_index(table, ws, pivots=4, block_rows=10)
+        found = neighbours.search(index, table)
+        found.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert found.count() == 400
+
+
 def test_leaks_of_copied_and_reworded_questions(spark):
     rng = random.Random(3)
     item = "Each week Alice buys 12 apples and Bob buys 7 pears, so how many more apples than pears has Alice after 5 weeks?"
