@@ -74,6 +74,41 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column, out:
                         (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * share).alias(out))
 
 
+def medians_by_weights(df: DataFrame, keys: Sequence[str], value: str, weights: str, sets: int) -> DataFrame:
+    """(keys, weight_set, med) per cell: the weighted median of ``value`` under each of ``sets`` sets of weights.
+
+    ``weights`` is an array with one weight (above 0, or null) for each set, numbered from 0. The running totals of
+    all sets stand side by side, so that only rows of the few buckets that hold a median are repeated for each set.
+    """
+    keys = list(keys)
+    values = df.select(*keys, value_bucket(F.col(value)).alias("_b"), F.col(value).cast("double").alias("_v"),
+                       F.col(weights).alias("_ws")).where(F.col("_v").isNotNull())
+    cell = Window.partitionBy(*keys)
+    earlier = cell.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0.0)
+    buckets = values.groupBy(*keys, "_b").agg(
+        *[F.coalesce(F.sum(F.get("_ws", F.lit(i))), none).alias(f"_in{i}") for i in range(sets)])
+    totals = buckets.select(*keys, "_b", F.array(*[F.struct(
+        F.lit(i).alias("set"), F.col(f"_in{i}").alias("own"), F.sum(f"_in{i}").over(cell).alias("total"),
+        F.coalesce(F.sum(f"_in{i}").over(earlier), none).alias("before")) for i in range(sets)]).alias("_sums"))
+
+    def holds_middle(x: Column) -> Column:
+        before, after, total = x["before"] * 2, (x["before"] + x["own"]) * 2, x["total"]
+        return ((after >= total) & (before < total)) | ((after > total) & (before <= total))
+
+    middle = totals.select(*[F.col(k).alias(f"_{k}") for k in [*keys, "_b"]],
+                           F.explode(F.filter("_sums", holds_middle)).alias("_sum"))
+    inside = Window.partitionBy(*keys, "weight_set", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    # one or two buckets for each cell and set of weights
+    found = values.join(F.broadcast(middle), _same(values, middle, [*keys, "_b"])) \
+        .select(*keys, "_b", "_v", F.col("_sum.set").alias("weight_set"), F.col("_sum.total").alias("_total"),
+                F.col("_sum.before").alias("_before"), F.get("_ws", F.col("_sum.set")).alias("_w")).where("_w > 0") \
+        .withColumn("_upto", (F.col("_before") + F.sum("_w").over(inside)) * 2) \
+        .groupBy(*keys, "weight_set").agg(F.min(F.when(F.col("_upto") >= F.col("_total"), F.col("_v"))).alias("_lo"),
+                                          F.min(F.when(F.col("_upto") > F.col("_total"), F.col("_v"))).alias("_hi"))
+    return found.select(*keys, "weight_set", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5).alias("med"))
+
+
 class MedianOf:
     """An exact median (or ``p`` quantile) among the columns of ``agg_with_medians``."""
 

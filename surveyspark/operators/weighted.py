@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.semantics import safe_div
 from .gaps import OUTCOME, ratio_from_cells
 from .households import N_REPLICATES, REPLICATE_FACTOR, Z90
-from .quantiles import MedianOf, agg_with_medians, exact_medians
+from .quantiles import MedianOf, agg_with_medians, medians_by_weights
 
 
 def weighted_group_rates(frame: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def replicate_weight_ratio_se(rows: DataFrame, households: DataFrame, n_rep: int
     """The within/between ratio of classified ``rows`` under household weights, with its standard error
     from the replicate weights.
 
-    People of a cell with equal incomes are added up under all weights at once, so only different
-    incomes, not people, are repeated for each set of weights.
+    People of a cell with equal incomes are added up under all weights at once, and the
+    medians of all sets of weights are found side by side.
     """
     h = households.select("serialno", "wgtp", "rep_weights")
     weight = F.col("wgtp")
@@ -37,9 +37,9 @@ def replicate_weight_ratio_se(rows: DataFrame, households: DataFrame, n_rep: int
     sums = rows.select("serialno", "year", "group_label", "level", OUTCOME).join(h, "serialno") \
         .groupBy("year", "group_label", "level", OUTCOME).agg(
             F.count_if(weight > 0).alias("people"), *[F.sum(F.when(x > 0, x)).alias(f"w{i}") for i, x in enumerate(sets)])
-    tall = sums.select("year", "group_label", "level", OUTCOME, "people",
-                       F.posexplode(F.array(*[f"w{i}" for i in range(n_rep + 1)])).alias("replicate", "w"))
-    cells = exact_medians(tall.where("w > 0"), ["year", "replicate", "group_label", "level"], OUTCOME, weight="w")
+    tagged = sums.withColumn("weights", F.array(*[f"w{i}" for i in range(n_rep + 1)]))
+    cells = medians_by_weights(tagged, ["year", "group_label", "level"], OUTCOME, "weights", n_rep + 1) \
+        .withColumnRenamed("weight_set", "replicate").withColumn("n", F.lit(None).cast("long"))
     ratios = ratio_from_cells(cells, ["year", "replicate"])
     full = ratios.where("replicate = 0").select("year", "between_range", "avg_within_gap", "ratio")
     people = sums.groupBy("year").agg(F.sum("people").alias("n_rows"))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from surveyspark.operators.quantiles import exact_medians
+from surveyspark.operators.quantiles import exact_medians, medians_by_weights
 
 # small invented rows: ties, even and odd cells, NULL values, a NULL key and an all-NULL cell
 ROWS = [("a", 1, 5.0), ("a", 1, 1.0), ("a", 1, 3.0), ("a", 1, 3.0),
@@ -82,3 +82,18 @@ def test_hot_key_median_and_ntile_match_pandas(spark):
     merged = ranked.merge(pdf, on=["k", "id"], suffixes=("", "_exp"))
     assert len(merged) == 30000
     assert (merged["_rank"] == merged["rank"]).all() and (merged["dec"] == merged["dec_exp"]).all()
+
+
+def test_medians_under_many_weights_repeat_only_middle_rows(spark, capsys):
+    rng = np.random.default_rng(3)
+    rows = [(None if i % 3 else "a", float(v), [float(w) or None for w in rng.integers(0, 4, 5)] + [None])
+            for i, v in enumerate(rng.integers(-50, 90_000, 300))]
+    df = spark.createDataFrame(rows, "k string, v double, w array<double>")
+    found = medians_by_weights(df, ["k"], "v", "w", 6)
+    want = {(r["k"], i): r["med"] for i in range(6) for r in exact_medians(
+        df.withColumn("x", F.col("w")[i]).where("x > 0"), ["k"], "v", weight="x").collect()}
+    assert len(want) == 10
+    assert {(r["k"], r["weight_set"]): r["med"] for r in found.collect()} == want
+    found.explain()
+    generated = [line for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
+    assert generated and all("filter(" in line for line in generated)
