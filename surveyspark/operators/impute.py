@@ -9,9 +9,8 @@ One PMM step for a target column:
    per-(year, imputation, group) sufficient statistics (a small table), then draw perturbed
    coefficients (normal draw around the estimate, residual variance from a chi-square draw);
 2. predict with the estimate for observed rows and with the draw for missing rows;
-3. rank predictions per (year, imputation) with the distributed exact rank: every row, then
-   observed and missing rows each among themselves (one pass, two groups per key), so each missing
-   row knows how many observed rows sort below it;
+3. order predictions per (year, imputation) with the distributed exact rank, once; running counts of
+   observed rows tell each row how many of them sort below it;
 4. each missing row takes the observed value of one of the ``donors`` observed rows around its
    position (chosen by a hash of the seed and the row key) through an equi-join on the observed
    rank - no cross join and no per-group collection.
@@ -114,31 +113,23 @@ def pmm_step(rows: DataFrame, target: str, filled: str, x1: str, x2: str, seed:
         .otherwise(F.col("d0") + F.col("d1") * a + F.col("d2") * b)
     scored = scored.withColumn("_pred", F.coalesce(pred, F.lit(0.0))).drop("b0", "b1", "b2", "d0", "d1", "d2")
     order = ["_pred", *TIE_BREAK]
-    bound = MAX_YEARS * copies
-    all_r = rank_within(scored, keys, order, rank_col="_r_all", count_col=None, max_groups=bound)
-    # observed and missing rows ranked among themselves in one pass: they are separate groups
-    sides = rank_within(all_r.withColumn("_obs", is_obs), [*keys, "_obs"], order, rank_col="_r_side",
-                        count_col="_n_side", max_groups=2 * bound)
-    o_r = sides.where(F.col("_obs")).withColumnsRenamed({"_r_side": "_r_obs", "_n_side": "_n_obs"})
-    m_r = sides.where(~F.col("_obs")).withColumnRenamed("_r_side", "_r_mis").drop("_n_side")
-    n_obs = o_r.groupBy(*keys).agg(F.max("_n_obs").alias("_n_obs"))
+    ranked = rank_within(scored.withColumn("_obs", is_obs), keys, order, rank_col=None, count_col=None,
+                         max_groups=MAX_YEARS * copies, counted="_obs")
+    o_r, m_r = ranked.where("_obs"), ranked.where("not _obs")
     u = hash_uniform(seed, F.lit(salt), "imputation", *TIE_BREAK)
-    below = F.col("_r_all") - F.col("_r_mis")
-    idx = below - donors // 2 + F.floor(u * donors).cast("long")
-    idx = F.greatest(F.lit(0), F.least(idx, F.col("_n_obs") - 1))
-    # n_obs has years x copies rows; a key without observed rows keeps its current fill
-    missing = m_r.join(F.broadcast(n_obs), keys, "left").withColumn("_at", idx)
+    idx = F.col("_before") - donors // 2 + F.floor(u * donors).cast("long")
+    # a key without observed rows keeps its current fill
+    missing = m_r.withColumn("_at", F.greatest(F.lit(0), F.least(idx, F.col("_total") - 1))).drop("_pred", "_before", "_total")
     # observed rows with the nearest prediction are all equally good donors: draw among every one of them
-    tied = o_r.groupBy(*keys, "_pred").agg(F.min("_r_obs").alias("_low"), F.max("_r_obs").alias("_high"))
-    nearest = o_r.select(*keys, "_pred", F.col("_r_obs").alias("_at")).join(tied, [*keys, "_pred"]).drop("_pred")
+    nearest = o_r.select(*keys, F.col("_before").alias("_at"), "_pred")
+    tied = o_r.groupBy(*keys, "_pred").agg(F.min("_before").alias("_low"), F.max("_before").alias("_high"))
     again = hash_uniform(seed + 1, F.lit(salt), "imputation", *TIE_BREAK)
-    missing = missing.join(nearest, [*keys, "_at"], "left").withColumn(
+    missing = missing.join(nearest, [*keys, "_at"], "left").join(tied, [*keys, "_pred"], "left").withColumn(
         "_at", F.col("_low") + F.floor(again * (F.col("_high") - F.col("_low") + 1)).cast("long")).drop("_low", "_high")
-    donor_vals = o_r.select(*keys, F.col("_r_obs").alias("_at"), F.col(target).alias("_donor"))
+    donor_vals = o_r.select(*keys, F.col("_before").alias("_at"), F.col(target).alias("_donor"))
     filled_missing = missing.join(donor_vals, [*keys, "_at"], "left") \
-        .withColumn(filled, F.coalesce(F.col("_donor"), F.col(filled))) \
-        .drop("_donor", "_at", "_n_obs", "_r_mis", "_r_all", "_pred", "_obs")
-    kept = o_r.withColumn(filled, F.col(target)).drop("_r_obs", "_n_obs", "_r_all", "_pred", "_obs")
+        .withColumn(filled, F.coalesce(F.col("_donor"), F.col(filled))).select(*rows.columns)
+    kept = o_r.withColumn(filled, F.col(target)).select(*rows.columns)
     out = kept.unionByName(filled_missing)
     return Workspace(rows.sparkSession).result(out)
 

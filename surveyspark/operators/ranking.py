@@ -23,10 +23,13 @@ Rows with a NULL order value get NULL buckets and no rank.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import Workspace
 
@@ -51,14 +54,28 @@ def ntile_bucket(rank0: Column, n: Column, k: int) -> Column:
         .otherwise(m + F.floor((rank0 - big) / q) + 1).cast("int")
 
 
+def _running_count(column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``_seen``: in how many earlier rows of the task ``column`` is true."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            flags = batch.column(column).to_numpy(zero_copy_only=False).astype(np.int64)
+            before = np.cumsum(flags) - flags + seen
+            seen += int(flags.sum())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before)], [*batch.schema.names, "_seen"])
+    return count
+
+
 def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str | Column],
                 tiles: Mapping[str, int] | None = None, rank_col: str | None = "_rank",
                 count_col: str | None = "_n", num_partitions: int | None = None,
-                max_groups: int | None = None) -> DataFrame:
+                max_groups: int | None = None, counted: str | None = None) -> DataFrame:
     """Add exact per-group 0-based rank, group size and NTILE columns.
 
     ``order_cols`` may be names or ascending/descending Column sort expressions. ``max_groups``
-    is an upper bound on the number of distinct ``partition_cols`` values, when known.
+    is an upper bound on the number of distinct ``partition_cols`` values, when known. ``counted``
+    names a boolean column without nulls: ``_before`` tells how many rows that have it come earlier in
+    the group, ``_total`` how many the group has.
     """
     spark = df.sparkSession
     tiles = dict(tiles or {})
@@ -78,17 +95,22 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     ranged = df.repartitionByRange(num_partitions, *sort_key) if num_partitions \
         else df.repartitionByRange(*sort_key)
     ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id())
+    if counted:
+        ranged = ranged.mapInArrow(_running_count(counted), T.StructType([*ranged.schema, T.StructField("_seen", T.LongType())]))
     path = Workspace(spark).folder()
     ranged.write.mode("append").parquet(path)
     ids = spark.read.parquet(path)
     ids = ids.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))).drop("_mid")
-    stats = ids.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+    more = [F.count_if(counted).alias("_hits"), F.min("_seen").alias("_first_seen")] if counted else []
+    stats = ids.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"), *more)
     grp = Window.partitionBy(*part) if part else Window.partitionBy()
-    stats = stats.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(grp.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))) \
+    earlier = grp.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))) \
         .withColumn("_grp_n", F.sum("_cnt").over(grp)).drop("_cnt")
+    if counted:
+        stats = stats.withColumns({"_hits_off": F.coalesce(F.sum("_hits").over(earlier), F.lit(0)) - F.col("_first_seen"),
+                                   "_grp_hits": F.sum("_hits").over(grp)})
     # the offsets table has one row per (partition, group) pair: at most files + groups - 1 rows.
     # With a caller-stated bound on the number of groups it is broadcast; otherwise AQE picks the
     # join from the measured size at run time.
@@ -97,7 +119,8 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     right = F.broadcast(stats) if small else stats
     cond = [ids["_pid"] == right["_pid"]] + [ids[c].eqNullSafe(right[c]) for c in part]
     joined = ids.join(right, cond, "inner").select(
-        ids["*"], right["_off"], right["_first"], right["_grp_n"])
+        ids["*"], right["_off"], right["_first"], right["_grp_n"],
+        *([right["_hits_off"], right["_grp_hits"]] if counted else []))
     rank0 = F.col("_off") + F.col("_pos") - F.col("_first")
     out = joined.withColumn("_r0", rank0)
     ranks = {name: ntile_bucket(F.col("_r0"), F.col("_grp_n"), k) for name, k in tiles.items()}
@@ -105,6 +128,8 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
         ranks[rank_col] = F.col("_r0")
     if count_col:
         ranks[count_col] = F.col("_grp_n")
+    if counted:
+        ranks |= {"_before": F.col("_hits_off") + F.col("_seen"), "_total": F.col("_grp_hits")}
     if order_names:
         ranks = {name: F.when(F.col("_known"), value) for name, value in ranks.items()}
     return out.select(*[c for c in returned if c not in ranks], *[value.alias(name) for name, value in ranks.items()])

@@ -97,3 +97,27 @@ def test_medians_under_many_weights_repeat_only_middle_rows(spark, capsys):
     found.explain()
     generated = [line for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
     assert generated and all("filter(" in line for line in generated)
+
+
+def test_rank_counts_marked_rows_before_each_row(spark):
+    from surveyspark.operators.ranking import rank_within
+    df = spark.range(5000).selectExpr("id % 3 k", "hash(id) v", "id", "id % 7 < 4 marked").repartition(6)
+    got = rank_within(df, ["k"], ["v", "id"], counted="marked", num_partitions=5).toPandas()
+    got = got.sort_values(["k", "v", "id"], ignore_index=True)
+    marks = got["marked"].astype(int).groupby(got["k"])
+    assert (got["_before"] == marks.cumsum() - got["marked"]).all()
+    assert (got["_total"] == marks.transform("sum")).all()
+
+
+def test_imputation_orders_rows_once_a_step(spark, monkeypatch):
+    from surveyspark.operators import impute
+    calls = []
+    rank = impute.rank_within
+    monkeypatch.setattr(impute, "rank_within", lambda *a, **k: calls.append(a) or rank(*a, **k))
+    rows = spark.range(60).selectExpr(
+        "string(id) serialno", "'1' sporder", "2015 year", "1 imputation", "'a' group_label", "double(id % 9) x", "1.0 z",
+        "if(id % 5 = 0, null, double(id)) y", "0.0 filled")
+    done = impute.pmm_step(rows, "y", "filled", "x", "z", seed=1, salt=0).collect()
+    assert len(calls) == 1
+    known = {r["y"] for r in done if r["y"] is not None}
+    assert len(done) == 60 and all(r["filled"] == r["y"] if r["y"] is not None else r["filled"] in known for r in done)
