@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import Workspace
+from .quantiles import value_bucket
 
 _POS_MASK = (1 << 33) - 1
 # the per-(partition, group) offsets table is broadcast only below this many rows
@@ -69,18 +70,21 @@ def _running_count(column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str | Column],
                 tiles: Mapping[str, int] | None = None, rank_col: str | None = "_rank",
                 count_col: str | None = "_n", num_partitions: int | None = None,
-                max_groups: int | None = None, counted: str | None = None) -> DataFrame:
+                max_groups: int | None = None, counted: str | None = None, only_order: Sequence[str] = (),
+                scan: tuple[Callable, Sequence[T.StructField]] | None = None) -> DataFrame:
     """Add exact per-group 0-based rank, group size and NTILE columns.
 
     ``order_cols`` may be names or ascending/descending Column sort expressions. ``max_groups``
     is an upper bound on the number of distinct ``partition_cols`` values, when known. ``counted``
     names a boolean column without nulls: ``_before`` tells how many rows that have it come earlier in
-    the group, ``_total`` how many the group has.
+    the group, ``_total`` how many the group has. Columns in ``only_order`` are dropped once the rows are in order.
+    ``scan`` is a function over the ordered Arrow batches of a task, for use with ``counted``, and the columns that it
+    adds at the end; it keeps every row in its place. It also sees ``_known``, false for rows without an order value.
     """
     spark = df.sparkSession
     tiles = dict(tiles or {})
     part = list(partition_cols)
-    returned = df.columns
+    returned = [c for c in df.columns if c not in only_order] + [f.name for f in (scan[1] if scan else [])]
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     order_names = [c for c in order_cols if isinstance(c, str)]
     not_null = F.lit(True)
@@ -94,9 +98,12 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     sort_key = [F.col(c) for c in part] + order_exprs
     ranged = df.repartitionByRange(num_partitions, *sort_key) if num_partitions \
         else df.repartitionByRange(*sort_key)
-    ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id())
+    ranged = ranged.sortWithinPartitions(*sort_key).withColumn("_mid", F.monotonically_increasing_id()).drop(*only_order)
     if counted:
-        ranged = ranged.mapInArrow(_running_count(counted), T.StructType([*ranged.schema, T.StructField("_seen", T.LongType())]))
+        count = _running_count(counted)
+        see, fields = scan or (iter, [])
+        ranged = ranged.mapInArrow(lambda batches: see(count(batches)), T.StructType(
+            [*ranged.schema, T.StructField("_seen", T.LongType()), *fields]))
     path = Workspace(spark).folder()
     ranged.write.mode("append").parquet(path)
     ids = spark.read.parquet(path)
@@ -135,6 +142,41 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     return out.select(*[c for c in returned if c not in ranks], *[value.alias(name) for name, value in ranks.items()])
 
 
+def tiles_within(df: DataFrame, partition_cols: Sequence[str], value: str, ties: Sequence[str], k: int,
+                 tile_col: str) -> DataFrame:
+    """``df`` with the SQL ``NTILE(k)`` of each row by (``value``, ``ties``) within its group, null without an order value.
+
+    Only the first row of each tile has to be known. Counts in narrow buckets of ``value`` (a number) tell which
+    buckets hold these rows; only rows of these buckets are put in order. ``df`` is read several times.
+    """
+    part, order = list(partition_cols), [value, *ties]
+    known = F.lit(True)
+    for c in order:
+        known = known & F.col(c).isNotNull()
+    same = lambda a, b, names: [a[c].eqNullSafe(b[f"_of_{c}"]) for c in names]
+    rows = df.where(known).select(*part, *order, value_bucket(F.col(value).cast("double")).alias("_bucket"))
+    group = Window.partitionBy(*part)
+    n, before = F.col("_n"), F.col("_before")
+    first_rows = F.array(*[F.floor(n / k) * j + F.least(F.lit(j), n % k) for j in range(1, k)])
+    starts = rows.groupBy(*part, "_bucket").agg(F.count("*").alias("_in")).withColumns({
+        "_n": F.sum("_in").over(group),
+        "_before": F.sum("_in").over(group.orderBy("_bucket")) - F.col("_in")}).select(
+            *[F.col(c).alias(f"_of_{c}") for c in [*part, "_bucket"]],
+            F.filter(first_rows, lambda at: (at >= before) & (at < before + F.col("_in"))).alias("_ats"), "_before") \
+        .where(F.size("_ats") > 0)
+    # at most k - 1 buckets for each group
+    held = rows.join(F.broadcast(starts), same(rows, starts, [*part, "_bucket"])).select(*rows.columns, "_ats", "_before")
+    ranked = rank_within(held, [*part, "_bucket"], order, count_col=None)
+    cuts = ranked.where(F.array_contains("_ats", F.col("_rank") + before)) \
+        .groupBy(*[F.col(c).alias(f"_of_{c}") for c in part]).agg(F.collect_list(F.struct(*order)).alias("_cuts"))
+    tile = F.lit(1)
+    for j in range(k - 1):
+        cut = F.get("_cuts", F.lit(j))
+        tile = tile + F.when((cut[value] < F.col(value)) | ((cut[value] == F.col(value)) & (cut <= F.struct(*order))), 1).otherwise(0)
+    return df.join(F.broadcast(cuts), same(df, cuts, part), "left") \
+        .select(*[c for c in df.columns if c != tile_col], F.when(known, tile).cast("int").alias(tile_col))
+
+
 def value_at_ranks(ranked: DataFrame, partition_cols: Sequence[str], value_col: str,
                    probs: Sequence[float], rank_col: str = "_rank", count_col: str = "_n",
                    prob_col: str = "p", out_col: str = "q") -> DataFrame:

@@ -121,3 +121,49 @@ def test_imputation_orders_rows_once_a_step(spark, monkeypatch):
     assert len(calls) == 1
     known = {r["y"] for r in done if r["y"] is not None}
     assert len(done) == 60 and all(r["filled"] == r["y"] if r["y"] is not None else r["filled"] in known for r in done)
+
+
+def test_imputation_writes_only_filled_rows(spark, monkeypatch):
+    from surveyspark.operators import impute
+    written = []
+    result = impute.Workspace.result
+    monkeypatch.setattr(impute.Workspace, "result", lambda ws, df: written.append(result(ws, df)) or written[-1])
+    rows = spark.range(60).selectExpr(
+        "string(id) serialno", "'1' sporder", "2015 year", "1 imputation", "'a' group_label", "double(id % 9) x", "1.0 z",
+        "if(id % 5 = 0, null, double(id)) y", "0.0 filled")
+    assert impute.pmm_step(rows, "y", "filled", "x", "z", seed=1, salt=0).count() == 60
+    assert [df.count() for df in written] == [12]
+
+
+@pytest.mark.parametrize("x", ["double(id % 4)", "double(hash(id) % 1000)", "1.0D"])
+def test_donors_do_not_depend_on_blocks(spark, monkeypatch, x):
+    from surveyspark.operators import impute
+    # made-up rows with few, many and no different predictions; one year has no known value
+    rows = spark.range(600).selectExpr(
+        "string(id) serialno", "'1' sporder", "int(2015 + id % 3) year", "int(id % 2) imputation", "'a' group_label",
+        f"{x} x", "double(id % 2) z", "if(id % 5 = 0 or id % 3 = 2, null, double(id)) y", "-1.0D filled")
+
+    def filled():
+        done = impute.pmm_step(rows, "y", "filled", "x", "z", seed=1, salt=0)
+        return {r["serialno"]: r["filled"] for r in done.collect()}
+
+    whole = filled()
+    assert len(whole) == 600 and all((v == -1) == (int(k) % 3 == 2) for k, v in whole.items())
+    monkeypatch.setattr(impute, "BLOCK_ROWS", 1)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        for size in (1, 7, 40):
+            spark.conf.set(batch, size)
+            assert filled() == whole
+    finally:
+        spark.conf.set(batch, before)
+
+
+def test_tiles_from_their_first_rows_match_ntile(spark):
+    from surveyspark.operators.ranking import tiles_within
+    df = spark.range(3000).selectExpr(
+        "if(id < 7, 9, id % 3) k", "if(id % 50 = 0, null, double(hash(id) % if(id % 3 = 0, 3, 500))) v", "string(id) id")
+    got = {r["id"]: r["tile"] for r in tiles_within(df, ["k"], "v", ["id"], 10, "tile").collect()}
+    want = df.where("v is not null").selectExpr("id", "ntile(10) over (partition by k order by v, id) tile").collect()
+    assert len(got) == 3000 and {i: t for i, t in got.items() if t is not None} == {r["id"]: r["tile"] for r in want}
