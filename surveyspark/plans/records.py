validate_person_codes: bring current persons together once

Symptom: checking person codes shuffled about 20 times the bytes it read, and read the landed records three times.
Evidence: the current persons were worked out three times, for the wrong values, for the valid rows and for the persons to leave out of these; each time all columns were shuffled (203 MB for 31 MB of records).
Fix: the current persons are persisted on the executors' disks until both tables are written. They stay dealt out by person, so leaving out those with wrong values needs no further shuffle. The cache is dropped afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1291 -> 1352 s, shuffle 6.23 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 3.73 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6086 -> 6063 s, shuffle 37.40 -> 12.47 GB, spill 18.42 -> 6.24 GB, read 5.53 -> 22.30 GB, longest task 44 -> 71 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1278 -> 1242 s, shuffle 6.21 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 3.72 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from ..operators import catalog, codebook, households, quality, weighted
@@ -128,10 +129,15 @@ def validate_person_codes(spark, base_dir, root=None):
     """Write valid person records to ``root``/valid and every wrong value of the others to
     ``root``/quarantine (default: a new folder); returns the wrong values."""
     root = root or scratch_path(spark, "validated", "person_records")
-    invalid, valid = quality.validate_person_codes(current_persons(spark, base_dir),
-                                                   read_table(spark, base_dir, "code_values"))
-    invalid.write.parquet(f"{root}/quarantine")
-    valid.write.parquet(f"{root}/valid")
+    # kept on the executors' disks until both tables are written, still dealt out by person: neither the second table
+    # nor the search for persons without a wrong value shuffles them again
+    persons = current_persons(spark, base_dir).persist(StorageLevel.DISK_ONLY)
+    try:
+        invalid, valid = quality.validate_person_codes(persons, read_table(spark, base_dir, "code_values"))
+        invalid.write.parquet(f"{root}/quarantine")
+        valid.write.parquet(f"{root}/valid")
+    finally:
+        persons.unpersist()
     return spark.read.schema(invalid.schema).parquet(f"{root}/quarantine") \
         .select("serialno", "sporder", "year", "variable", "value")
 

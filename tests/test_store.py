@@ -1,9 +1,12 @@
 """Upsert merges are idempotent, order-free and safe to stop; streams resume; snapshots are reused."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.plans import records
+from surveyspark.sources.schemas import CODE_VALUES_SCHEMA
 from surveyspark.sources.store import merge_into, read_current, snapshot, unused_folders
 from surveyspark.sources.tables import read_table
 
@@ -107,6 +110,33 @@ def test_valid_and_wrong_persons_are_all_written(spark, sf0001, tmp_path):
                                                           .select(everybody.columns))
 
 
+def test_persons_are_brought_together_once_for_both_tables(spark, tmp_path, monkeypatch):
+    # made-up persons: b has a wrong code, c a corrected one and a repeated landing, the last one lacks a part of its key
+    columns = "serialno string, sporder string, year int, sex string, agep double, landed_at timestamp, batch_id long"
+    day, later = datetime(2021, 1, 1), datetime(2021, 2, 1)
+    landed = [("a", "1", 2020, "1", 40.0, day, 1), ("b", "1", 2020, "7", 120.0, day, 1), ("c", "1", 2020, "7", 30.0, day, 1),
+              ("c", "1", 2020, "2", 30.0, later, 2), ("c", "1", 2020, "2", 30.0, later, 2), ("d", None, 2020, "7", None, day, 1)]
+    spark.createDataFrame(landed, columns).write.parquet(str(tmp_path / "person_records.parquet"))
+    codes = [(2020, "SEX", "", "C", "1", None, None, ""), (2020, "SEX", "", "C", "2", None, None, ""),
+             (2020, "AGEP", "", "N", None, 0.0, 99.0, "")]
+    spark.createDataFrame(codes, CODE_VALUES_SCHEMA).write.parquet(str(tmp_path / "code_values.parquet"))
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(sex):
+        made.add(1)
+        return sex
+    plain = records.current_persons
+    monkeypatch.setattr(records, "current_persons", lambda *args: plain(*args).withColumn("sex", counted("sex")))
+    wrong = records.validate_person_codes(spark, str(tmp_path), str(tmp_path / "out"))
+    assert _rows(wrong.select("serialno", "variable", "value")) == [
+        "Row(serialno='b', variable='AGEP', value='120')", "Row(serialno='b', variable='SEX', value='7')",
+        "Row(serialno='d', variable='SEX', value='7')"]
+    # no person is lost: one without a whole key can't be found again from its wrong values, so its row stays
+    assert sorted(r["serialno"] for r in spark.read.parquet(str(tmp_path / "out" / "valid")).collect()) == ["a", "c", "d"]
+    assert made.value == 4
+
+
 def test_microdata_snapshot_is_stored_once(spark, sf0001, tmp_path):
     a = records.microdata_snapshot(spark, sf0001, str(tmp_path))
     b = records.microdata_snapshot(spark, sf0001, str(tmp_path))
