person_record_history: put landings in their place before numbering versions

Symptom: merging deliveries into the history shuffled about 28 times the bytes it read.
Evidence: all columns were shuffled three times: to drop repeated landings, to bring a person's landings together (453 MB, as neighbours were scattered), and to lay out the files. Finding the ranges of the last shuffle numbered all versions once more. The sort also held every value twice.
Fix: if no person changes year or state, which a pass over four columns shows, the shuffle that lays out the files comes before the numbering and serves both. Otherwise the former plan is used. Columns are compared with those of the landing before one by one, not as a struct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 1052 s, shuffle 8.79 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.44 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4947 -> 4603 s, shuffle 52.93 -> 25.83 GB, spill 6.49 -> 6.49 GB, read 2.62 -> 2.57 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1131 -> 1054 s, shuffle 8.77 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.44 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -52,7 +52,7 @@ def person_record_history(spark, base_dir, table=None):
     """Add the landed person records to the history at ``table`` (default: a new one); returns every version."""
     table = table or scratch_path(spark, "history", "person_records")
     landed, part = read_table(spark, base_dir, "person_records"), ["year", "state"]
-    merge_history(spark, table, landed, S.PERSON_KEY, S.PERSON_ORDER, part)
+    merge_history(spark, table, landed, S.PERSON_KEY, S.PERSON_ORDER, part, from_files=True)
     return read_history(spark, table, landed.schema, part).select(
         "serialno", "sporder", "version", "year", "batch_id", F.col("landed_at").alias("valid_from"), "valid_to", "changed", "wagp")
 

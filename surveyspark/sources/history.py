@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,20 +16,24 @@ from .tables import latest_rows
 ADDED = {"version_number": "int", "valid_to": "timestamp", "changed": "array<string>"}
 
 
-def number_versions(landings: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_versions(landings: DataFrame, key: Sequence[str], order: Sequence[str], fixed: Sequence[str] = (),
+                    place: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Landings with the version that each opens, when that ends, and what it changed; ``order`` starts with the time.
 
     A landing opens a version unless all its values equal those of the landing before. Others keep no version, but stay:
     a delivery that arrives late can still set them apart.
+
+    ``place`` may deal out the landings, without their repetitions, by the key and by columns that are ``fixed`` for a key.
     """
     key, order = list(key), list(order)
     values = sorted(c for c in landings.columns if c not in (*key, *order, *ADDED))
-    rows = latest_rows(landings.drop(*ADDED), [*key, order[1]], [order[0]])
-    record = Window.partitionBy(*key).orderBy(*order)
-    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
-    rows = rows.withColumn("_before", F.lag(F.struct(*values)).over(record))
-    rows = rows.withColumn("changed", F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(changed)) \
-        .withColumn("_opens", F.col("_before").isNull() | (F.size("changed") > 0))
+    rows = place(latest_rows(landings.drop(*ADDED), [*key, order[1]], [order[0]]))
+    record = Window.partitionBy(*fixed, *key).orderBy(*order)
+    # one lag for each column: a struct of them all would be sorted beside the columns and double the memory of the sort
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(record)), F.lit(c)) for c in values]))
+    rows = rows.withColumns({"_first": F.row_number().over(record) == 1, "changed": changed})
+    rows = rows.withColumn("changed", F.when(F.col("_first"), F.array().cast("array<string>")).otherwise(F.col("changed"))) \
+        .withColumn("_opens", F.col("_first") | (F.size("changed") > 0))
     later = F.min(F.when(F.col("_opens"), F.col(order[0]))).over(record.rowsBetween(1, Window.unboundedFollowing))
     return rows.withColumns({
         "version_number": F.when(F.col("_opens"), F.count_if("_opens").over(record)).cast("int"),
@@ -37,9 +41,13 @@ def number_versions(landings: DataFrame, key: Sequence[str], order: Sequence[str
 
 
 def merge_history(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
-                  partition_cols: Sequence[str]) -> None:
-    """Add deliveries to the history at ``table_path``; any order, split or repetition gives the same rows."""
-    merge_into(spark, table_path, batch, key, order, partition_cols, lambda rows: number_versions(rows, key, order))
+                  partition_cols: Sequence[str], from_files: bool = False) -> None:
+    """Add deliveries to the history at ``table_path``; any order, split or repetition gives the same rows.
+
+    ``from_files`` says that the batch is read straight from files, see ``merge_into``.
+    """
+    merge_into(spark, table_path, batch, key, order, partition_cols,
+               lambda rows, **layout: number_versions(rows, key, order, **layout), from_files)
 
 
 def read_history(spark: SparkSession, table_path: str, schema: T.StructType, partition_cols: Sequence[str],

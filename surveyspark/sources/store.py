@@ -126,15 +126,25 @@ def _folder_values(folder: str) -> tuple[str, ...]:
     return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
 
 
+def _keys_stay(rows: DataFrame, key: Sequence[str], part: Sequence[str]) -> bool:
+    """Whether every key has all its rows in one partition. Only these columns are read and shuffled."""
+    place = F.struct(*part)
+    return rows.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").isEmpty()
+
+
 def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
-               partition_cols: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+               partition_cols: Sequence[str], combine: Callable[..., DataFrame] | None = None, from_files: bool = False) -> None:
     """Merge ``batch`` into the table at ``table_path``, which is made if it does not exist.
 
     ``combine`` turns old and new rows of the touched partitions into what is stored, and may add columns, which it gets
     back as null for new rows; by default, the current row of each key is kept.
+
+    ``from_files`` says that the batch is read straight from files, so that a look at its keys costs little. If they stay in
+    their partitions, ``combine`` also gets ``fixed``, the partition columns, and ``place``, which shuffles rows to where they
+    are stored. What it groups by ``fixed`` and the key after that needs no shuffle of its own.
     """
     part = list(partition_cols)
-    combine = combine or (lambda rows: latest_rows(rows, key, order))
+    combine = combine or (lambda rows, fixed=(), place=lambda found: found: place(latest_rows(rows, key, order)))
     state = (_states(spark, table_path, len(part), 1) or [{}])[0]
     rows = batch
     if state:
@@ -144,9 +154,13 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
         if old:
             rows = _read(spark, table_path, combine(batch).schema, old).unionByName(batch, allowMissingColumns=True)
     version = f"{VERSION}={max((_number(d) for d in list_dirs(spark, table_path) if d.startswith(VERSION)), default=0) + 1}"
-    # neighbours in (partition, key) order share a task: few files each, and a large partition has many tasks
-    combine(rows).repartitionByRange(*part, *key).sortWithinPartitions(*part) \
-        .write.partitionBy(*part).parquet(f"{table_path}/{version}")
+
+    def place(found: DataFrame) -> DataFrame:
+        # neighbours in (partition, key) order share a task: few files each, and a large partition has many tasks
+        return found.repartitionByRange(*part, *key)
+    stay = from_files and _keys_stay(rows, key, part)
+    stored = combine(rows, fixed=[c for c in part if c not in key], place=place) if stay else place(combine(rows))
+    stored.sortWithinPartitions(*part).write.partitionBy(*part).parquet(f"{table_path}/{version}")
     made = _partitions(spark, table_path, version, len(part))
     _written.setdefault(table_path, set()).update(f"{version}/{p}" for p in made)
     _publish(spark, table_path, state | dict.fromkeys(made, version))
