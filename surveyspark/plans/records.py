ingest_person_records: find current persons in the shuffle that lays out the table

Symptom: landing person records shuffled about 13 times the bytes it read, and read even more back.
Evidence: all columns were shuffled once to find the current row of each person and once more to lay out the files by year and state. The search for the ranges of the second shuffle read the first one twice.
Fix: rows go straight to their place in the table, and the current row of each person is picked there. A pass over the key, year and state first makes sure that no person changes year or state or has more than 1000 rows. Otherwise rows are reduced before they are laid out, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 848 -> 578 s, shuffle 4.01 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.98 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 285 MB; at 6 GB of input CPU 3117 -> 2827 s, shuffle 24.20 -> 11.72 GB, spill 5.55 -> 0.00 GB, read 4.01 -> 5.80 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 1476 -> 671 MB; with hot keys, at 1 GB of input CPU 824 -> 802 s, shuffle 4.01 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.98 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 252 MB.

@@ -24,15 +24,16 @@ PERSON_STREAM_COLUMNS = ["serialno", "sporder", "year", "state", "puma", "pwgtp"
                          "batch_id"]
 
 
-def land(spark, landed, table, key, order, partition_cols):
-    merge_into(spark, table, landed, key, order, partition_cols)
+def land(spark, landed, table, key, order, partition_cols, from_files=False):
+    merge_into(spark, table, landed, key, order, partition_cols, from_files=from_files)
     return read_current(spark, table, landed.schema, partition_cols)
 
 
 def ingest_person_records(spark, base_dir, table=None):
     """Merge the landed person records into the current table at ``table`` (default: a new one)."""
     return land(spark, read_table(spark, base_dir, "person_records"),
-                table or scratch_path(spark, "current", "person_records"), S.PERSON_KEY, S.PERSON_ORDER, ["year", "state"])
+                table or scratch_path(spark, "current", "person_records"), S.PERSON_KEY, S.PERSON_ORDER, ["year", "state"],
+                from_files=True)
 
 
 def ingest_household_records(spark, base_dir, table=None):

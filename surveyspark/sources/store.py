@@ -27,6 +27,7 @@ from .tables import latest_rows
 VERSION = "version"
 MANIFESTS = "_manifests"
 KEPT = 2  # states of a table that stay readable
+FEW = 1000  # rows of one key that burden no task
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # partition folders that this process wrote, by table
@@ -126,10 +127,14 @@ def _folder_values(folder: str) -> tuple[str, ...]:
     return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
 
 
-def _keys_stay(rows: DataFrame, key: Sequence[str], part: Sequence[str]) -> bool:
-    """Whether every key has all its rows in one partition. Only these columns are read and shuffled."""
+def _keys_stay(rows: DataFrame, key: Sequence[str], part: Sequence[str], most: int | None) -> bool:
+    """Whether every key has all its rows in one partition, and at most ``most`` of them (None: any number).
+
+    Only these columns are read and shuffled.
+    """
     place = F.struct(*part)
-    return rows.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").isEmpty()
+    keys = rows.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+    return keys.where((F.col("first") != F.col("last")) | (F.col("n") > most if most else F.lit(False))).isEmpty()
 
 
 def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -144,7 +149,9 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
     are stored. What it groups by ``fixed`` and the key after that needs no shuffle of its own.
     """
     part = list(partition_cols)
-    combine = combine or (lambda rows, fixed=(), place=lambda found: found: place(latest_rows(rows, key, order)))
+    # current rows are found after the shuffle to their place; a key with many rows is better reduced before any shuffle
+    most = None if combine else FEW
+    combine = combine or (lambda rows, fixed=(), place=lambda found: found: latest_rows(place(rows), [*fixed, *key], order))
     state = (_states(spark, table_path, len(part), 1) or [{}])[0]
     rows = batch
     if state:
@@ -158,7 +165,7 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: Sequ
     def place(found: DataFrame) -> DataFrame:
         # neighbours in (partition, key) order share a task: few files each, and a large partition has many tasks
         return found.repartitionByRange(*part, *key)
-    stay = from_files and _keys_stay(rows, key, part)
+    stay = from_files and _keys_stay(rows, key, part, most)
     stored = combine(rows, fixed=[c for c in part if c not in key], place=place) if stay else place(combine(rows))
     stored.sortWithinPartitions(*part).write.partitionBy(*part).parquet(f"{table_path}/{version}")
     made = _partitions(spark, table_path, version, len(part))

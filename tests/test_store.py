@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.plans import records
+from surveyspark.sources import store
 from surveyspark.sources.schemas import CODE_VALUES_SCHEMA
 from surveyspark.sources.store import merge_into, read_current, snapshot, unused_folders
 from surveyspark.sources.tables import read_table
@@ -40,6 +41,31 @@ def test_merge_replay_order_and_stop(spark, tmp_path):
     assert _table(spark, str(tmp_path / "t1")) == expected
 
 
+@pytest.mark.parametrize("case, shuffle", [("usual", "range"), ("a key changes its year", "hash"), ("a key with many rows", "hash")])
+def test_current_rows_from_files(spark, tmp_path, monkeypatch, case, shuffle):
+    # made-up deliveries: corrected, repeated, without a key, without a year
+    rows = [("a", 2020, 1.0, 1), ("a", 2020, 9.0, 2), ("a", 2020, 9.0, 2), ("b", 2021, None, 1), ("b", 2021, 2.0, 1),
+            (None, 2020, 3.0, 1), (None, 2020, 4.0, 2), ("c", None, 5.0, 1)]
+    expected = {("a", 2020, 9.0, 2), ("b", 2021, 2.0, 1), (None, 2020, 4.0, 2), ("c", None, 5.0, 1)}
+    if case == "a key changes its year":
+        rows, expected = [*rows, ("c", 2022, 6.0, 2)], expected - {("c", None, 5.0, 1)} | {("c", 2022, 6.0, 2)}
+    if case == "a key with many rows":
+        rows, expected = [*rows, *[("d", 2020, 1.0, i) for i in range(store.FEW + 1)]], expected | {("d", 2020, 1.0, store.FEW)}
+    plans, latest = [], store.latest_rows
+
+    def watched(*args):
+        found = latest(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+    monkeypatch.setattr(store, "latest_rows", watched)
+    path = str(tmp_path / "t")
+    merge_into(spark, path, spark.createDataFrame(rows, SCHEMA), ["k"], ["landed"], ["year"], from_files=True)
+    found = read_current(spark, path, spark.createDataFrame([], SCHEMA).schema, ["year"]).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    # usually, the shuffle that lays out the files is the only one
+    assert plans[-1].count("Exchange ") == 1 and f"Exchange {shuffle}partitioning" in plans[-1]
+
+
 def test_many_small_batches_keep_few_versions(spark, tmp_path):
     path, schema = str(tmp_path / "t"), spark.createDataFrame([], SCHEMA).schema
     merge_into(spark, path, spark.createDataFrame([("z", 1999, 0.0, 0), (None, None, 0.5, 0)], SCHEMA), ["k"], ["landed"], ["year"])
